@@ -12,8 +12,8 @@ BLOCK_ROWS = 1 << 16
 
 
 def number_rows(df: DataFrame, group_cols: Sequence[str], order_col: str, out_col: str,
-                block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Number rows 1..n within each group in ``order_col`` order (a unique long).
+                block_rows: int = BLOCK_ROWS, tie_cols: Sequence[str] = ()) -> DataFrame:
+    """Number rows 1..n within each group in ``order_col`` order (a long), then ``tie_cols``.
 
     A plain ``row_number`` puts a whole group in one task.  Here the order key
     is cut into blocks: rows are counted per block (a partial aggregate), each
@@ -26,7 +26,7 @@ def number_rows(df: DataFrame, group_cols: Sequence[str], order_col: str, out_co
     counts = keyed.groupBy(*group_cols, "__blk").agg(F.count("*").alias("__n"))
     earlier = Window.partitionBy(*group_cols).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(earlier), F.lit(0))).drop("__n")
-    inner = Window.partitionBy(*group_cols, "__blk").orderBy(order_col)
+    inner = Window.partitionBy(*group_cols, "__blk").orderBy(order_col, *tie_cols)
     return (keyed.join(offsets, [*group_cols, "__blk"], "inner")
             .withColumn(out_col, (F.col("__off") + F.row_number().over(inner)).cast("bigint"))
             .drop("__blk", "__off"))
