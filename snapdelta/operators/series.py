@@ -20,7 +20,11 @@ from snapdelta.functions.columns import half_even, thumbnail_url
 from snapdelta.operators.joins import lookup_join
 from snapdelta.sources.snapshots import COUNTERS, SERIES_KEY
 
-BY_DAY = Window.partitionBy(*SERIES_KEY).orderBy("view_date")
+
+
+def by_day() -> Window:
+    """A video's snapshot rows in date order."""
+    return Window.partitionBy(*SERIES_KEY).orderBy("view_date")
 
 
 def _d(value: str | dt.date) -> F.Column:
@@ -35,15 +39,15 @@ def add_counter_diffs(snaps: DataFrame, counters: list[str] = COUNTERS) -> DataF
     """
     out = snaps
     for c in counters:
-        out = out.withColumn(f"{c}_diff", F.col(c) - F.lag(c).over(BY_DAY))
+        out = out.withColumn(f"{c}_diff", F.col(c) - F.lag(c).over(by_day()))
     return out
 
 
 def add_gap_aware_diff(snaps: DataFrame) -> DataFrame:
     """Add ``view_diff`` and ``diff_days``, the days since the previous snapshot."""
     return (snaps
-            .withColumn("view_diff", F.col("view_count") - F.lag("view_count").over(BY_DAY))
-            .withColumn("diff_days", F.datediff("view_date", F.lag("view_date").over(BY_DAY))))
+            .withColumn("view_diff", F.col("view_count") - F.lag("view_count").over(by_day()))
+            .withColumn("diff_days", F.datediff("view_date", F.lag("view_date").over(by_day()))))
 
 
 def add_calendar_day_diff(snaps: DataFrame) -> DataFrame:
@@ -52,8 +56,8 @@ def add_calendar_day_diff(snaps: DataFrame) -> DataFrame:
     The previous row is the previous calendar day exactly when its date is one
     less, so a lag replaces a self-join on ``view_date - 1``.
     """
-    prev_date = F.lag("view_date").over(BY_DAY)
-    prev_views = F.lag("view_count").over(BY_DAY)
+    prev_date = F.lag("view_date").over(by_day())
+    prev_views = F.lag("view_count").over(by_day())
     prev = F.when(prev_date == F.date_sub("view_date", 1), prev_views)
     return (snaps.withColumn("prev_views", F.coalesce(prev, F.lit(0)).cast("bigint"))
             .withColumn("daily_views", F.col("view_count") - F.col("prev_views")))
@@ -136,7 +140,7 @@ def recent_growth(diffs: DataFrame, n_days: int = 3) -> DataFrame:
     latest = channel_latest_dates(diffs)
     kept = lookup_join(diffs, latest, ["channel"], "inner").where(
         F.col("view_date") >= F.date_sub("latest_date", n_days - 1))
-    prev = F.lag("view_count_diff").over(BY_DAY)
+    prev = F.lag("view_count_diff").over(by_day())
     out = (kept.withColumn("prev_diff", prev)
            .withColumn("diff_delta", F.col("view_count_diff") - F.col("prev_diff")))
     pct = F.try_divide(F.col("diff_delta"), F.col("prev_diff")) * F.lit(100.0)
@@ -155,12 +159,12 @@ def interpolate_gaps(diffs: DataFrame, value_col: str = "view_count_diff") -> Da
     v = F.col(value_col).cast("double")
     base = diffs.select(*SERIES_KEY, "view_date", v.alias("v"))
     actual = F.when(F.col("v").isNotNull(), F.struct(F.col("view_date").alias("d"), F.col("v").alias("x")))
-    upto = BY_DAY.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = BY_DAY.rowsBetween(1, Window.unboundedFollowing)
+    upto = by_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = by_day().rowsBetween(1, Window.unboundedFollowing)
     rows = (base.withColumn("a", actual)
             .withColumn("prev_a", F.last("a", ignorenulls=True).over(upto))
             .withColumn("next_a", F.first("a", ignorenulls=True).over(after))
-            .withColumn("next_date", F.lead("view_date").over(BY_DAY)))
+            .withColumn("next_date", F.lead("view_date").over(by_day())))
     last_day = F.coalesce(F.date_sub("next_date", 1), F.col("view_date"))
     days = rows.withColumn("day", F.explode(F.sequence("view_date", last_day)))
     is_actual = (F.col("day") == F.col("view_date")) & F.col("v").isNotNull()

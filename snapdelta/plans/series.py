@@ -163,3 +163,171 @@ def period_rollup(spark: SparkSession, root: str, start: str = "2026-01-01", end
         F.sum("like_count").alias("sum_likes"), F.sum("comment_count").alias("sum_comments"),
     ).select("channel", F.col("iso_year").cast("int"), F.col("iso_week").cast("int"), "week_start",
              "sum_views", "sum_view_diff", "sum_likes", "sum_comments")
+
+
+# Reference SQL (DuckDB) over the landed tables, used to test the plans above.
+CANONICAL_SNAPSHOTS_SQL = """
+WITH filled AS (
+  SELECT source_file,
+         coalesce(channel, split_part(source_file, '/', 1)) AS channel,
+         video_id, view_count, like_count, comment_count, video_url,
+         CASE WHEN view_date IS NULL
+              THEN CASE WHEN regexp_matches(source_file, '[0-9]{8}\\.csv$')
+                        THEN try_strptime(regexp_extract(source_file, '([0-9]{8})\\.csv$', 1), '%Y%m%d')::DATE END
+              WHEN regexp_full_match(view_date, '[0-9]{8}') THEN try_strptime(view_date, '%Y%m%d')::DATE
+         END AS view_date
+  FROM video_stats)
+SELECT channel, video_id, view_count, like_count, comment_count, video_url, view_date
+FROM filled WHERE view_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY channel, video_id, view_date
+  ORDER BY source_file DESC, view_count DESC NULLS LAST, like_count DESC NULLS LAST,
+           comment_count DESC NULLS LAST, video_url DESC NULLS LAST) = 1
+"""
+
+_SNAPS = "WITH snaps AS (" + CANONICAL_SNAPSHOTS_SQL + ")\n"
+
+COUNTER_DIFFS_SQL = _SNAPS + """
+SELECT channel, video_id, view_date, view_count, like_count, comment_count,
+  view_count - lag(view_count) OVER w AS view_count_diff,
+  like_count - lag(like_count) OVER w AS like_count_diff,
+  comment_count - lag(comment_count) OVER w AS comment_count_diff
+FROM snaps WINDOW w AS (PARTITION BY channel, video_id ORDER BY view_date)
+"""
+
+GAP_AWARE_DIFF_SQL = _SNAPS + """
+SELECT *, view_count - lag(view_count) OVER w AS view_diff,
+  CAST(view_date - lag(view_date) OVER w AS INTEGER) AS diff_days
+FROM snaps WINDOW w AS (PARTITION BY channel, video_id ORDER BY view_date)
+"""
+
+CALENDAR_DAY_DIFF_SQL = _SNAPS + """
+SELECT a.channel, a.video_id, a.view_date, a.view_count,
+  coalesce(b.view_count, 0) AS prev_views, a.view_count - coalesce(b.view_count, 0) AS daily_views
+FROM snaps a LEFT JOIN snaps b
+  ON a.channel = b.channel AND a.video_id = b.video_id AND b.view_date = a.view_date - INTERVAL 1 DAY
+"""
+
+DIFF_ANOMALIES_SQL = "SELECT * FROM (" + GAP_AWARE_DIFF_SQL + ") WHERE view_diff < 0 OR diff_days > 2"
+
+HISTORY_SLICE_SQL = ("SELECT * FROM (" + GAP_AWARE_DIFF_SQL +
+                     ") WHERE view_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31'")
+
+VIDEO_TREND_SQL = ("SELECT channel, video_id, view_date, view_count, view_count_diff, 1000000 - view_count AS "
+                   "views_to_target FROM (" + COUNTER_DIFFS_SQL + ") WHERE year(view_date) = 2026")
+
+LOAD_RECONCILIATION_SQL = _SNAPS + """
+SELECT channel, 'day' AS grain, strftime(view_date, '%Y-%m-%d') AS period, count(*) AS rows,
+       count(DISTINCT video_id) AS videos, view_date AS latest_date FROM snaps GROUP BY channel, view_date
+UNION ALL
+SELECT channel, 'month', strftime(view_date, '%Y-%m'), count(*), count(DISTINCT video_id), max(view_date)
+FROM snaps GROUP BY channel, strftime(view_date, '%Y-%m')
+UNION ALL
+SELECT channel, 'all', 'all', count(*), count(DISTINCT video_id), max(view_date) FROM snaps GROUP BY channel
+"""
+
+LENIENT_SNAPSHOTS_SQL = """
+SELECT video_id, view_count, d AS view_date FROM (
+  SELECT video_id, view_count,
+    coalesce(CASE WHEN regexp_full_match(view_date, '[0-9]{8}') THEN try_strptime(view_date, '%Y%m%d')::DATE END,
+             CASE WHEN regexp_full_match(view_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN try_strptime(view_date, '%Y-%m-%d')::DATE END) AS d
+  FROM video_stats WHERE coalesce(channel, split_part(source_file, '/', 1)) = 'kumoriza_main')
+WHERE d BETWEEN DATE '2025-04-01' AND DATE '2026-03-31' AND view_count IS NOT NULL
+"""
+
+COVERAGE_CHECK_SQL = _SNAPS + """
+SELECT channel, days_present, days_expected,
+  CASE WHEN days_expected > 0 THEN round_even(days_present / days_expected * 100 * 10, 0) / 10 END AS coverage_pct,
+  coalesce(CASE WHEN days_expected > 0 THEN round_even(days_present / days_expected * 100 * 10, 0) / 10 END < 80,
+           false) AS warn
+FROM (SELECT channel,
+        count(DISTINCT view_date) FILTER (WHERE view_date BETWEEN DATE '2025-04-01' AND DATE '2026-03-31')
+          AS days_present,
+        CAST(least(DATE '2026-03-31', max(view_date)) - DATE '2025-04-01' + 1 AS BIGINT) AS days_expected
+      FROM snaps GROUP BY channel)
+"""
+
+PERIOD_GAINS_SQL = _SNAPS + """
+, inwin AS (SELECT * FROM snaps
+  WHERE view_date BETWEEN DATE '2025-07-01' AND DATE '2026-03-31' AND view_count IS NOT NULL),
+b AS (SELECT channel, video_id, min(view_date) AS first_date, max(view_date) AS last_date
+      FROM inwin GROUP BY channel, video_id)
+SELECT b.channel, b.video_id, first_date, last_date, s.view_count AS views_start, e.view_count AS views_end,
+  e.view_count - s.view_count AS views_gained, CAST(last_date - first_date AS INTEGER) AS days_covered,
+  CASE WHEN e.view_count <> 0
+       THEN round_even((e.view_count - s.view_count) / e.view_count * 100 * 10, 0) / 10 END AS gain_share_pct,
+  'https://img.youtube.com/vi/' || b.video_id || '/hqdefault.jpg' AS thumbnail_url
+FROM b JOIN inwin s ON s.channel = b.channel AND s.video_id = b.video_id AND s.view_date = b.first_date
+       JOIN inwin e ON e.channel = b.channel AND e.video_id = b.video_id AND e.view_date = b.last_date
+"""
+
+BASELINE_INCREASE_SQL = """
+WITH d AS (""" + COUNTER_DIFFS_SQL + """)
+SELECT channel, video_id,
+  coalesce(avg(view_count_diff) FILTER (WHERE view_count_diff > 0), 0) AS mean_daily_increase,
+  coalesce(median(view_count_diff) FILTER (WHERE view_count_diff > 0), 0) AS median_daily_increase
+FROM d GROUP BY channel, video_id
+"""
+
+LAST_COMPLETE_MONTH_SQL = _SNAPS + """
+SELECT channel, max(view_date) AS latest_date,
+  CAST(date_trunc('month', max(view_date)) - INTERVAL 1 MONTH AS DATE) AS month_start,
+  CAST(date_trunc('month', max(view_date)) - INTERVAL 1 DAY AS DATE) AS month_end
+FROM snaps GROUP BY channel
+"""
+
+MONTHLY_GAINS_SQL = """
+WITH d AS (""" + COUNTER_DIFFS_SQL + """),
+m AS (SELECT channel, CAST(date_trunc('month', max(view_date)) - INTERVAL 1 MONTH AS DATE) AS month_start,
+        CAST(date_trunc('month', max(view_date)) - INTERVAL 1 DAY AS DATE) AS month_end
+      FROM d GROUP BY channel)
+SELECT d.channel, d.video_id, m.month_start, CAST(coalesce(sum(view_count_diff), 0) AS BIGINT) AS view_gain,
+  CAST(coalesce(sum(like_count_diff), 0) AS BIGINT) AS like_gain,
+  CAST(coalesce(sum(comment_count_diff), 0) AS BIGINT) AS comment_gain
+FROM d JOIN m ON d.channel = m.channel AND d.view_date BETWEEN m.month_start AND m.month_end
+GROUP BY d.channel, d.video_id, m.month_start
+"""
+
+RECENT_GROWTH_SQL = """
+WITH d AS (""" + COUNTER_DIFFS_SQL + """),
+k AS (SELECT d.* FROM d JOIN (SELECT channel, max(view_date) AS latest FROM d GROUP BY channel) l
+      ON d.channel = l.channel AND d.view_date >= l.latest - INTERVAL 2 DAY),
+p AS (SELECT *, lag(view_count_diff) OVER (PARTITION BY channel, video_id ORDER BY view_date) AS prev_diff FROM k)
+SELECT channel, video_id, view_date, view_count, view_count_diff, view_count_diff - prev_diff AS diff_delta,
+  CASE WHEN prev_diff <> 0
+       THEN round_even((view_count_diff - prev_diff) / prev_diff * 100 * 10, 0) / 10 END AS diff_delta_pct
+FROM p
+"""
+
+PERIOD_ROLLUP_SQL = """
+WITH g AS (""" + GAP_AWARE_DIFF_SQL + """)
+SELECT channel, CAST(isoyear(view_date) AS INTEGER) AS iso_year, CAST(weekofyear(view_date) AS INTEGER) AS iso_week,
+  CAST(date_trunc('week', view_date) AS DATE) AS week_start,
+  CAST(sum(view_count) AS BIGINT) AS sum_views, CAST(sum(view_diff) AS BIGINT) AS sum_view_diff,
+  CAST(sum(like_count) AS BIGINT) AS sum_likes, CAST(sum(comment_count) AS BIGINT) AS sum_comments
+FROM g WHERE view_date BETWEEN DATE '2026-01-01' AND DATE '2026-03-31'
+GROUP BY ALL
+"""
+
+INTERPOLATE_GAPS_SQL = """
+WITH d AS (""" + COUNTER_DIFFS_SQL + """),
+span AS (SELECT channel, video_id, min(view_date) AS lo, max(view_date) AS hi FROM d GROUP BY channel, video_id),
+days AS (SELECT channel, video_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS view_date
+         FROM span),
+act AS (SELECT channel, video_id, view_date, CAST(view_count_diff AS DOUBLE) AS v FROM d
+        WHERE view_count_diff IS NOT NULL),
+j AS (SELECT days.channel, days.video_id, days.view_date, act.v,
+        (SELECT max(a.view_date) FROM act a WHERE a.channel = days.channel AND a.video_id = days.video_id
+           AND a.view_date <= days.view_date) AS pd,
+        (SELECT min(a.view_date) FROM act a WHERE a.channel = days.channel AND a.video_id = days.video_id
+           AND a.view_date >= days.view_date) AS nd
+      FROM days LEFT JOIN act USING (channel, video_id, view_date))
+SELECT j.channel, j.video_id, j.view_date,
+  CASE WHEN j.v IS NOT NULL THEN j.v
+       WHEN pd IS NULL THEN NULL
+       WHEN nd IS NULL THEN pa.v
+       ELSE pa.v + (na.v - pa.v) * (j.view_date - pd) / (nd - pd) END AS value,
+  CASE WHEN j.v IS NOT NULL THEN 'actual' ELSE 'estimated' END AS data_type
+FROM j LEFT JOIN act pa ON pa.channel = j.channel AND pa.video_id = j.video_id AND pa.view_date = j.pd
+       LEFT JOIN act na ON na.channel = j.channel AND na.video_id = j.video_id AND na.view_date = j.nd
+"""
