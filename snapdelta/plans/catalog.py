@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from snapdelta.operators import cohort, genres, uploads
 from snapdelta.operators.joins import top_n_per_group
 from snapdelta.operators.series import period_gains as _period_gains
+from snapdelta.plans import series
 from snapdelta.plans.series import coverage_check, snapshots
 from snapdelta.sinks.files import write_csv_report
 from snapdelta.sources import catalog
@@ -197,3 +198,89 @@ def dataset_totals(spark: SparkSession, root: str) -> DataFrame:
         out = out.join(part, "channel", "left")
     cols = ["videos", "shorts", "playlists", "playlist_rows", "playlist_videos", "top_comments", "replies"]
     return out.select("channel", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+
+
+# Reference SQL (DuckDB) over the landed tables, used to test the plans above.
+VIDEO_MASTER_SQL = """
+WITH r AS (SELECT * FROM uploads QUALIFY row_number() OVER (PARTITION BY video_id
+    ORDER BY fetched_at DESC, title DESC, published_at DESC NULLS LAST, duration_iso DESC NULLS LAST,
+             channel DESC NULLS LAST, available DESC NULLS LAST) = 1),
+d AS (SELECT *, CASE WHEN duration_iso IS NULL OR duration_iso = '' THEN NULL ELSE
+        coalesce(try_cast(regexp_extract(duration_iso, '([0-9]+)H', 1) AS BIGINT), 0) * 3600
+      + coalesce(try_cast(regexp_extract(duration_iso, '([0-9]+)M', 1) AS BIGINT), 0) * 60
+      + coalesce(try_cast(regexp_extract(duration_iso, '([0-9]+)S', 1) AS BIGINT), 0) END AS duration_sec
+      FROM r)
+SELECT video_id, channel, title, published_at,
+  DATE '1970-01-01' + CAST(floor((epoch(published_at) + 32400) / 86400) AS INTEGER) AS published_date,
+  duration_sec, coalesce(duration_sec <= 60, false) AS is_short,
+  CASE WHEN duration_sec IS NULL THEN 'Unknown' WHEN duration_sec <= 60 THEN 'Shorts' ELSE 'Long-form' END
+    AS video_type,
+  tags, available, 'https://img.youtube.com/vi/' || video_id || '/hqdefault.jpg' AS thumbnail_url
+FROM d
+"""
+
+PLAYLIST_MAP_SQL = """
+SELECT i.item_id, i.video_id, i.playlist_id, p.title AS playlist_title,
+  coalesce(p.description, '') AS playlist_description, i.position, p.channel
+FROM playlist_items i JOIN playlists p ON i.playlist_id = p.playlist_id
+"""
+
+_MASTER = "master AS (" + VIDEO_MASTER_SQL + ")"
+
+YEARLY_UPLOADS_SQL = "WITH " + _MASTER + """
+SELECT channel, CAST(year(published_date) AS INTEGER) AS year, count(*) AS uploads FROM master GROUP BY ALL
+"""
+
+MONTHLY_UPLOAD_MIX_SQL = "WITH " + _MASTER + """
+SELECT channel, strftime(published_date, '%Y-%m') AS month, count(*) FILTER (WHERE NOT is_short) AS other,
+  count(*) FILTER (WHERE is_short) AS shorts FROM master GROUP BY ALL
+"""
+
+UPLOAD_CALENDAR_SQL = "WITH " + _MASTER + """
+, days AS (SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS day),
+ch AS (SELECT DISTINCT channel FROM master)
+SELECT ch.channel, days.day, count(m.video_id) AS uploads
+FROM ch CROSS JOIN days LEFT JOIN master m ON m.channel = ch.channel AND m.published_date = days.day
+GROUP BY ALL
+"""
+
+COHORT_RANKING_SQL = "WITH " + _MASTER + ", gains AS (" + series.PERIOD_GAINS_SQL + """)
+SELECT g.channel, CAST(row_number() OVER (PARTITION BY g.channel ORDER BY g.views_gained DESC, g.video_id) AS INTEGER)
+    AS rank_no, g.video_id, m.title, m.published_date, m.video_type, g.views_gained, g.views_end AS total_views,
+  g.gain_share_pct, g.first_date, g.last_date, g.days_covered,
+  'https://www.youtube.com/watch?v=' || g.video_id AS video_url, g.thumbnail_url
+FROM gains g JOIN master m ON g.video_id = m.video_id
+WHERE m.published_date BETWEEN DATE '2025-01-01' AND DATE '2025-06-30'
+QUALIFY rank_no <= 20
+"""
+
+COHORT_MISSING_SQL = "WITH " + _MASTER + ", gains AS (" + series.PERIOD_GAINS_SQL + """)
+SELECT channel, count(*) AS cohort_videos,
+  count(*) FILTER (WHERE video_id IN (SELECT video_id FROM gains)) AS with_stats,
+  count(*) - count(*) FILTER (WHERE video_id IN (SELECT video_id FROM gains)) AS missing
+FROM master WHERE published_date BETWEEN DATE '2025-01-01' AND DATE '2025-06-30' GROUP BY channel
+"""
+
+REDISCOVERED_SQL = "WITH " + _MASTER + ", gains AS (" + series.PERIOD_GAINS_SQL + """)
+SELECT g.channel, CAST(row_number() OVER (PARTITION BY g.channel
+    ORDER BY g.gain_share_pct DESC, g.views_gained DESC, g.video_id) AS INTEGER) AS rank,
+  g.video_id, m.title, g.views_gained, g.views_end, g.gain_share_pct
+FROM gains g JOIN master m ON g.video_id = m.video_id
+WHERE m.published_date BETWEEN DATE '2025-01-01' AND DATE '2025-06-30' AND g.views_end >= 10000
+  AND g.gain_share_pct IS NOT NULL
+QUALIFY rank <= 10
+"""
+
+DATASET_TOTALS_SQL = "WITH " + _MASTER + ", pm AS (" + PLAYLIST_MAP_SQL + """)
+SELECT c.channel,
+  (SELECT count(*) FROM master m WHERE m.channel = c.channel) AS videos,
+  (SELECT count(*) FROM master m WHERE m.channel = c.channel AND m.is_short) AS shorts,
+  (SELECT count(*) FROM playlists p WHERE p.channel = c.channel) AS playlists,
+  (SELECT count(*) FROM pm WHERE pm.channel = c.channel) AS playlist_rows,
+  (SELECT count(DISTINCT video_id) FROM pm WHERE pm.channel = c.channel) AS playlist_videos,
+  (SELECT count(*) FROM video_comments v JOIN master m USING (video_id)
+     WHERE m.channel = c.channel AND NOT v.is_reply) AS top_comments,
+  (SELECT count(*) FROM video_comments v JOIN master m USING (video_id)
+     WHERE m.channel = c.channel AND v.is_reply) AS replies
+FROM channel_list c
+"""

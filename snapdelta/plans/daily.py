@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from snapdelta.operators import daily, series
 from snapdelta.operators.joins import global_top_n, top_n_per_group
-from snapdelta.plans.series import gap_aware_diff, snapshots
+from snapdelta.plans.catalog import VIDEO_MASTER_SQL
+from snapdelta.plans.series import (
+    BASELINE_INCREASE_SQL, CANONICAL_SNAPSHOTS_SQL, GAP_AWARE_DIFF_SQL, MONTHLY_GAINS_SQL, RECENT_GROWTH_SQL,
+    gap_aware_diff, snapshots)
 from snapdelta.sinks.files import write_csv_report
 from snapdelta.sources.catalog import build_video_master
 from snapdelta.sources.snapshots import SNAPSHOT_COLUMNS
@@ -133,3 +136,104 @@ def daily_ranking_report(spark: SparkSession, root: str, top_n: int = 10, out_di
         write_csv_report(report, out_dir, partition_by=["board"],
                          order_by=["board", "channel", "rank"])
     return report
+
+
+# Reference SQL (DuckDB) over the landed tables, used to test the plans above.
+_SNAPS_CTE = "snaps AS (" + CANONICAL_SNAPSHOTS_SQL + ")"
+
+COMMON_DATES_SQL = "WITH " + _SNAPS_CTE + """
+SELECT view_date FROM snaps GROUP BY view_date
+HAVING count(DISTINCT channel) = (SELECT count(DISTINCT channel) FROM snaps)
+"""
+
+
+def _latest_days_sql(n: int) -> str:
+    return "WITH " + _SNAPS_CTE + ", cd AS (" + COMMON_DATES_SQL.replace("WITH " + _SNAPS_CTE, "") + f"""),
+days AS (SELECT view_date, CAST(row_number() OVER (ORDER BY view_date DESC) AS INTEGER) AS day_no FROM cd
+         QUALIFY day_no <= {n})
+SELECT s.*, d.day_no FROM snaps s JOIN days d USING (view_date)
+"""
+
+
+LATEST_COMMON_DAYS_SQL = _latest_days_sql(2)
+
+TWO_DAY_DIFF_SQL = "WITH l AS (" + _latest_days_sql(2) + """)
+SELECT a.channel, a.video_id, b.view_date AS prev_date, a.view_date AS latest_date, b.view_count AS views_prev,
+  a.view_count AS views_latest, a.view_count - b.view_count AS view_diff, a.video_url,
+  CASE WHEN a.video_id = '' THEN NULL ELSE 'https://img.youtube.com/vi/' || a.video_id || '/hqdefault.jpg' END
+    AS thumbnail_url
+FROM l a JOIN l b ON a.channel = b.channel AND a.video_id = b.video_id AND a.day_no = 1 AND b.day_no = 2
+"""
+
+GROWTH_ACCELERATION_SQL = "WITH l AS (" + _latest_days_sql(3) + """)
+SELECT a.channel, a.video_id, a.view_count - b.view_count AS inc_recent, b.view_count - c.view_count AS inc_prior,
+  (a.view_count - b.view_count) - (b.view_count - c.view_count) AS daily_increase_change
+FROM l a JOIN l b ON a.channel = b.channel AND a.video_id = b.video_id AND a.day_no = 1 AND b.day_no = 2
+         JOIN l c ON a.channel = c.channel AND a.video_id = c.video_id AND c.day_no = 3
+"""
+
+SURGE_SCORES_SQL = "WITH t AS (" + TWO_DAY_DIFF_SQL + "), b AS (" + BASELINE_INCREASE_SQL + """),
+m AS (SELECT unnest(['mean', 'median']) AS method)
+SELECT t.channel, t.video_id, m.method, t.view_diff,
+  coalesce(CASE m.method WHEN 'mean' THEN b.mean_daily_increase ELSE b.median_daily_increase END, 0) AS baseline,
+  t.view_diff / (coalesce(CASE m.method WHEN 'mean' THEN b.mean_daily_increase
+                                 ELSE b.median_daily_increase END, 0) + 1) AS score
+FROM t CROSS JOIN m LEFT JOIN b ON t.channel = b.channel AND t.video_id = b.video_id
+"""
+
+ENRICH_VIDEOS_SQL = "WITH t AS (" + TWO_DAY_DIFF_SQL + "), master AS (" + VIDEO_MASTER_SQL + """)
+SELECT t.channel, t.video_id, t.view_diff, t.views_latest, coalesce(m.title, t.video_id) AS title, m.published_at,
+  m.duration_sec,
+  CASE WHEN m.duration_sec IS NULL THEN 'Unknown' WHEN m.duration_sec <= 60 THEN 'Shorts' ELSE 'Long-form' END
+    AS video_type
+FROM t LEFT JOIN master m ON t.video_id = m.video_id
+"""
+
+DAILY_TOP_BY_TYPE_SQL = "WITH e AS (" + ENRICH_VIDEOS_SQL + """),
+cand AS (SELECT * FROM e WHERE view_diff IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY channel ORDER BY view_diff DESC, video_id) <= 40)
+SELECT channel, video_type,
+  CAST(row_number() OVER (PARTITION BY channel, video_type ORDER BY view_diff DESC, video_id) AS INTEGER) AS rank,
+  video_id, title, view_diff, views_latest
+FROM cand WHERE video_type IN ('Shorts', 'Long-form') QUALIFY rank <= 10
+"""
+
+SURGE_TOP_SQL = "WITH s AS (" + SURGE_SCORES_SQL + "), master AS (" + VIDEO_MASTER_SQL + """)
+SELECT s.channel, s.method,
+  CAST(row_number() OVER (PARTITION BY s.channel, s.method ORDER BY s.score DESC, s.video_id) AS INTEGER) AS rank,
+  s.video_id, coalesce(m.title, s.video_id) AS title, s.view_diff, s.baseline, s.score
+FROM s LEFT JOIN master m ON s.video_id = m.video_id WHERE s.score IS NOT NULL QUALIFY rank <= 10
+"""
+
+ACCELERATION_TOP_SQL = "WITH a AS (" + GROWTH_ACCELERATION_SQL + "), master AS (" + VIDEO_MASTER_SQL + """)
+SELECT CAST(row_number() OVER (ORDER BY a.daily_increase_change DESC, a.channel, a.video_id) AS INTEGER) AS rank,
+  a.channel, a.video_id, coalesce(m.title, a.video_id) AS title, a.daily_increase_change, a.inc_recent, a.inc_prior
+FROM a LEFT JOIN master m ON a.video_id = m.video_id WHERE a.daily_increase_change IS NOT NULL QUALIFY rank <= 20
+"""
+
+TOP_MOVERS_SQL = "WITH g AS (" + GAP_AWARE_DIFF_SQL + "), master AS (" + VIDEO_MASTER_SQL + """)
+SELECT CAST(row_number() OVER (ORDER BY g.view_diff DESC, g.channel, g.video_id) AS INTEGER) AS rank,
+  g.channel, g.video_id, m.title, g.view_count, g.view_diff, g.diff_days
+FROM g LEFT JOIN master m ON g.video_id = m.video_id
+WHERE g.view_date = DATE '2026-03-30' AND g.view_diff IS NOT NULL QUALIFY rank <= 20
+"""
+
+RECENT_GROWTH_TOP_SQL = "WITH r AS (" + RECENT_GROWTH_SQL + "), master AS (" + VIDEO_MASTER_SQL + """),
+l AS (SELECT channel, max(view_date) AS latest FROM r GROUP BY channel)
+SELECT r.channel, CAST(row_number() OVER (PARTITION BY r.channel ORDER BY r.diff_delta DESC, r.video_id) AS INTEGER)
+    AS rank, r.video_id, coalesce(m.title, r.video_id) AS title, r.view_count_diff, r.diff_delta, r.diff_delta_pct,
+  CASE WHEN r.diff_delta_pct > 0 THEN 'up' WHEN r.diff_delta_pct < 0 THEN 'down'
+       WHEN r.diff_delta_pct = 0 THEN 'flat' END AS direction
+FROM r JOIN l ON r.channel = l.channel AND r.view_date = l.latest LEFT JOIN master m ON r.video_id = m.video_id
+WHERE r.diff_delta IS NOT NULL QUALIFY rank <= 10
+"""
+
+MONTHLY_TOP_SQL = "WITH g AS (" + MONTHLY_GAINS_SQL + "), master AS (" + VIDEO_MASTER_SQL + """),
+u AS (SELECT channel, video_id, 'views' AS metric, view_gain AS gain FROM g
+      UNION ALL SELECT channel, video_id, 'likes', like_gain FROM g
+      UNION ALL SELECT channel, video_id, 'comments', comment_gain FROM g)
+SELECT u.channel, u.metric,
+  CAST(row_number() OVER (PARTITION BY u.channel, u.metric ORDER BY u.gain DESC, u.video_id) AS INTEGER) AS rank,
+  u.video_id, coalesce(m.title, u.video_id) AS title, u.gain
+FROM u LEFT JOIN master m ON u.video_id = m.video_id QUALIFY rank <= 10
+"""

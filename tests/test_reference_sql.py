@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from snapdelta.plans import series
+from snapdelta.plans import catalog, daily, series
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -28,6 +28,31 @@ CASES = [
     ("interpolate_gaps", series.interpolate_gaps, series.INTERPOLATE_GAPS_SQL),
 ]
 
+CASES += [
+    ("build_video_master", catalog.build_video_master, catalog.VIDEO_MASTER_SQL),
+    ("build_playlist_map", catalog.build_playlist_map, catalog.PLAYLIST_MAP_SQL),
+    ("yearly_uploads", catalog.yearly_uploads, catalog.YEARLY_UPLOADS_SQL),
+    ("monthly_upload_mix", catalog.monthly_upload_mix, catalog.MONTHLY_UPLOAD_MIX_SQL),
+    ("upload_calendar", catalog.upload_calendar, catalog.UPLOAD_CALENDAR_SQL),
+    ("cohort_ranking", catalog.cohort_ranking, catalog.COHORT_RANKING_SQL),
+    ("cohort_missing", catalog.cohort_missing, catalog.COHORT_MISSING_SQL),
+    ("rediscovered", catalog.rediscovered, catalog.REDISCOVERED_SQL),
+    ("dataset_totals", catalog.dataset_totals, catalog.DATASET_TOTALS_SQL),
+    ("common_dates", daily.common_dates, daily.COMMON_DATES_SQL),
+    ("latest_common_days", daily.latest_common_days, daily.LATEST_COMMON_DAYS_SQL),
+    ("two_day_diff", daily.two_day_diff, daily.TWO_DAY_DIFF_SQL),
+    ("growth_acceleration", daily.growth_acceleration, daily.GROWTH_ACCELERATION_SQL),
+    ("surge_scores", daily.surge_scores, daily.SURGE_SCORES_SQL),
+    ("enrich_videos", daily.enrich_videos, daily.ENRICH_VIDEOS_SQL),
+    ("daily_top_by_type", daily.daily_top_by_type, daily.DAILY_TOP_BY_TYPE_SQL),
+    ("surge_top", daily.surge_top, daily.SURGE_TOP_SQL),
+    ("acceleration_top", daily.acceleration_top, daily.ACCELERATION_TOP_SQL),
+    ("top_movers", daily.top_movers, daily.TOP_MOVERS_SQL),
+    ("recent_growth_top", daily.recent_growth_top, daily.RECENT_GROWTH_TOP_SQL),
+    ("monthly_top", daily.monthly_top, daily.MONTHLY_TOP_SQL),
+]
+
+
 SCALES = ["sf0.01", "odd"]
 
 
