@@ -84,3 +84,89 @@ def write_playlist_map(spark: SparkSession, root: str, out_dir: str) -> None:
     write_partitions(pm, out_dir, ["channel"])
 
 
+
+
+# Reference SQL (DuckDB) over the landed tables, used to test the plans above.
+INGEST_DAILY_STATISTICS_SQL = r"""
+WITH r AS (SELECT *, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
+                                    AND json_type(body, '$.items') = 'ARRAY' END, false) AS valid
+           FROM stat_responses),
+runs AS (SELECT channel, view_date, max(run_id) AS run_id FROM (
+           SELECT channel, view_date, run_id FROM r GROUP BY ALL HAVING bool_and(valid)) GROUP BY ALL),
+chosen AS (SELECT r.* FROM r JOIN runs USING (channel, view_date, run_id)),
+items AS (SELECT response_id, channel, view_date, fetched_at, pos,
+            json_extract(body, '$.items[' || pos || ']') AS item
+          FROM (SELECT *, unnest(range(CAST(json_array_length(body, '$.items') AS BIGINT))) AS pos FROM chosen)),
+vals AS (SELECT *, item ->> 'id' AS video_id,
+           CASE WHEN json_extract(item, '$.statistics.viewCount') IS NULL THEN 0
+                WHEN regexp_full_match(json_extract_string(item, '$.statistics.viewCount'), '[0-9]+')
+                THEN TRY_CAST(json_extract_string(item, '$.statistics.viewCount') AS BIGINT) END AS view_count,
+           CASE WHEN json_extract(item, '$.statistics.likeCount') IS NULL THEN 0
+                WHEN regexp_full_match(json_extract_string(item, '$.statistics.likeCount'), '[0-9]+')
+                THEN TRY_CAST(json_extract_string(item, '$.statistics.likeCount') AS BIGINT) END AS like_count,
+           CASE WHEN json_extract(item, '$.statistics.commentCount') IS NULL THEN 0
+                WHEN regexp_full_match(json_extract_string(item, '$.statistics.commentCount'), '[0-9]+')
+                THEN TRY_CAST(json_extract_string(item, '$.statistics.commentCount') AS BIGINT) END AS comment_count
+         FROM items)
+SELECT channel, video_id, view_count, like_count, comment_count,
+  'https://www.youtube.com/watch?v=' || video_id AS video_url,
+  CASE WHEN regexp_full_match(view_date, '[0-9]{8}') THEN try_strptime(view_date, '%Y%m%d')::DATE END AS view_date
+FROM vals WHERE video_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY channel, view_date, video_id
+                           ORDER BY fetched_at DESC, response_id DESC, pos DESC) = 1
+"""
+
+LOAD_MASTER_DOCUMENTS_SQL = r"""
+WITH d AS (SELECT * FROM master_docs
+           WHERE coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
+                               AND json_type(body, '$.videos') = 'ARRAY'
+                               AND json_array_length(body, '$.videos') > 0 END, false)),
+e AS (SELECT doc_id, channel, body, unnest(range(CAST(json_array_length(body, '$.videos') AS BIGINT))) AS pos FROM d),
+v AS (SELECT *, json_extract(body, '$.videos[' || pos || ']') AS v FROM e)
+SELECT doc_id, CAST(pos AS INTEGER) AS pos, channel,
+  TRY_CAST(json_extract_string(body, '$.updated_at') AS TIMESTAMPTZ) AS updated_at,
+  v ->> 'videoId' AS video_id, v ->> 'title' AS title,
+  TRY_CAST(v ->> 'publishedAt' AS TIMESTAMPTZ) AS published_at,
+  TRY_CAST(v ->> 'durationSec' AS BIGINT) AS duration_sec, TRY_CAST(v ->> 'isShort' AS BOOLEAN) AS is_short,
+  v ->> 'thumbnail' AS thumbnail_url, CAST(json_extract(v, '$.tags') AS VARCHAR[]) AS tags,
+  TRY_CAST(v ->> 'available' AS BOOLEAN) AS available
+FROM v
+"""
+
+CATALOG_CHANGES_SQL = r"""
+WITH d AS (SELECT * FROM master_docs
+           WHERE coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
+                               AND json_type(body, '$.videos') = 'ARRAY'
+                               AND json_array_length(body, '$.videos') > 0 END, false)),
+v AS (SELECT channel,
+        DATE '1970-01-01' + CAST(floor((epoch(fetched_at) + 32400) / 86400) AS INTEGER) AS refresh,
+        json_extract_string(body, '$.videos[' || pos || '].videoId') AS video_id,
+        TRY_CAST(json_extract_string(body, '$.videos[' || pos || '].isShort') AS BOOLEAN) AS is_short
+      FROM (SELECT *, unnest(range(CAST(json_array_length(body, '$.videos') AS BIGINT))) AS pos FROM d)),
+r AS (SELECT channel, refresh, row_number() OVER (PARTITION BY channel ORDER BY refresh DESC) AS k
+      FROM (SELECT DISTINCT channel, refresh FROM v WHERE video_id IS NOT NULL)),
+p AS (SELECT channel, max(refresh) FILTER (WHERE k = 1) AS current_date,
+        max(refresh) FILTER (WHERE k = 2) AS previous_date FROM r GROUP BY channel HAVING count(*) >= 2),
+cur AS (SELECT v.channel, v.video_id, bool_or(coalesce(v.is_short, false)) AS short FROM v JOIN p
+        ON v.channel = p.channel AND v.refresh = p.current_date WHERE v.video_id IS NOT NULL GROUP BY ALL),
+prev AS (SELECT DISTINCT v.channel, v.video_id FROM v JOIN p
+         ON v.channel = p.channel AND v.refresh = p.previous_date WHERE v.video_id IS NOT NULL)
+SELECT p.channel, p.previous_date, p.current_date,
+  (SELECT count(*) FROM cur WHERE cur.channel = p.channel) AS total_videos,
+  (SELECT count(*) FROM cur WHERE cur.channel = p.channel
+     AND NOT EXISTS (SELECT 1 FROM prev WHERE prev.channel = cur.channel AND prev.video_id = cur.video_id))
+     AS new_videos,
+  (SELECT count(*) FROM prev WHERE prev.channel = p.channel
+     AND NOT EXISTS (SELECT 1 FROM cur WHERE prev.channel = cur.channel AND prev.video_id = cur.video_id))
+     AS deleted_videos,
+  (SELECT count(*) FROM cur WHERE cur.channel = p.channel AND cur.short) AS shorts
+FROM p
+"""
+
+INGEST_COMMENTS_SQL = """
+SELECT comment_id, video_id, coalesce(parent_id, comment_id) AS thread_id, parent_id, is_reply, author, text,
+  like_count, published_at,
+  DATE '1970-01-01' + CAST(floor((epoch(published_at) + 32400) / 86400) AS INTEGER) AS published_date,
+  row_number() OVER (PARTITION BY video_id ORDER BY fetch_order, comment_id) AS comment_no
+FROM video_comments
+"""

@@ -86,3 +86,88 @@ def playlist_ranking_report(spark: SparkSession, root: str, out_dir: str | None
         write_csv_report(ri.rank_slot_lookup(el, top, meta), f"{out_dir}/answer_key_slots",
                          order_by=["playlist_name", "rank"])
     return report
+
+
+# Reference SQL (DuckDB) over the landed tables, used to test the plans above.
+READ_RANKING_TSV_SQL = """
+SELECT row_id AS source_order, coalesce(thumbnail_url, '') AS thumbnail_url, coalesce(videoid, '') AS videoid,
+  coalesce(title, '') AS title, coalesce(publish_date, '') AS publish_date,
+  coalesce(from_view_date, '') AS from_view_date, coalesce(to_view_date, '') AS to_view_date,
+  coalesce(TRY_CAST(trunc(TRY_CAST(trim(view_diff) AS DECIMAL(38, 6))) AS BIGINT), 0) AS view_diff,
+  coalesce(playlist_name, '') AS playlist_name
+FROM ranking_rows
+"""
+
+_ROWS = "rows AS (" + READ_RANKING_TSV_SQL + ")"
+
+_PARTS = r"""parts AS (SELECT source_order, s,
+  CASE WHEN regexp_full_match(s, '(\p{Nd}{4})[-/](\p{Nd}{1,2})[-/](\p{Nd}{1,2})')
+         THEN [regexp_extract(s, '^(\p{Nd}{4})[-/](\p{Nd}{1,2})[-/](\p{Nd}{1,2})$', 1),
+               lpad(regexp_extract(s, '^(\p{Nd}{4})[-/](\p{Nd}{1,2})[-/](\p{Nd}{1,2})$', 2), 2, '0'),
+               lpad(regexp_extract(s, '^(\p{Nd}{4})[-/](\p{Nd}{1,2})[-/](\p{Nd}{1,2})$', 3), 2, '0')]
+       WHEN regexp_full_match(s, '\p{Nd}{8}') THEN [substr(s, 1, 4), substr(s, 5, 2), substr(s, 7, 2)]
+       WHEN regexp_full_match(s, '(\p{Nd}{1,2})[-/](\p{Nd}{1,2})[-/](\p{Nd}{4})')
+         THEN [regexp_extract(s, '^(\p{Nd}{1,2})[-/](\p{Nd}{1,2})[-/](\p{Nd}{4})$', 3),
+               lpad(regexp_extract(s, '^(\p{Nd}{1,2})[-/](\p{Nd}{1,2})[-/](\p{Nd}{4})$', 1), 2, '0'),
+               lpad(regexp_extract(s, '^(\p{Nd}{1,2})[-/](\p{Nd}{1,2})[-/](\p{Nd}{4})$', 2), 2, '0')]
+  END AS p
+  FROM (SELECT source_order, trim(publish_date) AS s FROM rows))"""
+
+NORMALIZE_PUBLISH_DATES_SQL = "WITH " + _ROWS + ", " + _PARTS + r"""
+SELECT r.source_order, p[1] AS year, p[2] AS month, p[3] AS day,
+  regexp_full_match(s, '\p{Nd}{4}-\p{Nd}{2}-\p{Nd}{2}') AS iso_form,
+  CASE WHEN p IS NULL THEN r.title ELSE r.title || '（' || p[1] || '.' || p[2] || '.' || p[3] || '）' END
+    AS display_title
+FROM rows r JOIN parts USING (source_order)
+"""
+
+PLAYLIST_ELIGIBILITY_SQL = "WITH " + _ROWS + """
+SELECT playlist_name, CAST(row_number() OVER (ORDER BY min(source_order)) AS INTEGER) AS playlist_no,
+  min(source_order) AS first_order, count(DISTINCT videoid) AS pool,
+  CASE WHEN count(DISTINCT videoid) < 10 THEN 'too_small' ELSE 'eligible' END AS verdict
+FROM rows WHERE playlist_name <> '' GROUP BY playlist_name
+"""
+
+_POOL = "pool AS (SELECT * FROM rows QUALIFY row_number() OVER (PARTITION BY playlist_name, videoid " \
+        "ORDER BY source_order) = 1)"
+
+PLAYLIST_TOP_SQL = "WITH " + _ROWS + ", " + _PARTS + ", " + _POOL + ", el AS (" + \
+    PLAYLIST_ELIGIBILITY_SQL.replace("WITH " + _ROWS, "") + """)
+SELECT q.playlist_name, CAST(row_number() OVER (PARTITION BY q.playlist_name
+    ORDER BY q.view_diff DESC, q.source_order) AS INTEGER) AS rank,
+  q.source_order, q.videoid, q.title,
+  CASE WHEN parts.p IS NULL THEN q.title
+       ELSE q.title || '（' || parts.p[1] || '.' || parts.p[2] || '.' || parts.p[3] || '）' END AS display_title,
+  q.publish_date, q.view_diff, q.thumbnail_url
+FROM pool q JOIN el ON q.playlist_name = el.playlist_name AND el.verdict = 'eligible'
+  JOIN parts USING (source_order)
+QUALIFY rank <= 10
+"""
+
+PLAYLIST_METADATA_SQL = "WITH " + _ROWS + ", " + _PARTS + ", " + _POOL + ", el AS (" + \
+    PLAYLIST_ELIGIBILITY_SQL.replace("WITH " + _ROWS, "") + r""")
+SELECT q.playlist_name, count(*) AS pool,
+  coalesce(min(CASE WHEN parts.p IS NOT NULL THEN parts.p[1] || '.' || parts.p[2] END), '') AS pub_from,
+  coalesce(max(CASE WHEN parts.p IS NOT NULL THEN parts.p[1] || '.' || parts.p[2] END), '') AS pub_to,
+  CASE WHEN regexp_full_match(trim(arg_min(q.from_view_date, q.source_order)), '\p{Nd}{8}')
+       THEN substr(trim(arg_min(q.from_view_date, q.source_order)), 1, 4) || '/' ||
+            substr(trim(arg_min(q.from_view_date, q.source_order)), 5, 2) || '/' ||
+            substr(trim(arg_min(q.from_view_date, q.source_order)), 7, 2)
+       ELSE trim(arg_min(q.from_view_date, q.source_order)) END AS from_date,
+  CASE WHEN regexp_full_match(trim(arg_min(q.to_view_date, q.source_order)), '\p{Nd}{8}')
+       THEN substr(trim(arg_min(q.to_view_date, q.source_order)), 1, 4) || '/' ||
+            substr(trim(arg_min(q.to_view_date, q.source_order)), 5, 2) || '/' ||
+            substr(trim(arg_min(q.to_view_date, q.source_order)), 7, 2)
+       ELSE trim(arg_min(q.to_view_date, q.source_order)) END AS to_date,
+  least(count(*), 10) AS shown
+FROM pool q JOIN el ON q.playlist_name = el.playlist_name AND el.verdict = 'eligible'
+  JOIN parts USING (source_order)
+GROUP BY q.playlist_name
+"""
+
+RANKED_VIDEO_INDEX_SQL = "WITH t AS (" + PLAYLIST_TOP_SQL + "), el AS (" + PLAYLIST_ELIGIBILITY_SQL + """),
+f AS (SELECT t.videoid, t.title, t.playlist_name, t.rank, el.playlist_no FROM t JOIN el USING (playlist_name)
+      QUALIFY row_number() OVER (PARTITION BY t.videoid ORDER BY el.playlist_no, t.rank) = 1)
+SELECT videoid, CAST(row_number() OVER (ORDER BY playlist_no, rank) AS INTEGER) AS appear_no, title, playlist_name,
+  rank FROM f
+"""

@@ -9,6 +9,10 @@ from snapdelta.functions.columns import jst_date
 from snapdelta.operators.numbering import number_rows
 
 
+COMMENT_COLUMNS = ["comment_id", "video_id", "thread_id", "parent_id", "is_reply", "author", "text", "like_count",
+                   "published_at", "published_date", "comment_no"]
+
+
 def ingest_comments(comments: DataFrame, max_comments: int = 0) -> DataFrame:
     """Comments with thread id, JST publish date and per-video fetch order.
 
@@ -25,4 +29,4 @@ def ingest_comments(comments: DataFrame, max_comments: int = 0) -> DataFrame:
     numbered = number_rows(base, ["video_id"], "fetch_order", "comment_no", tie_cols=["comment_id"])
     if max_comments > 0:
         numbered = numbered.where(F.col("comment_no") <= max_comments)
-    return numbered.drop("fetch_order")
+    return numbered.select(*COMMENT_COLUMNS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from snapdelta.plans import catalog, daily, series
+from snapdelta.plans import archive, catalog, daily, ingest, ranking, series
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -50,6 +50,23 @@ CASES += [
     ("top_movers", daily.top_movers, daily.TOP_MOVERS_SQL),
     ("recent_growth_top", daily.recent_growth_top, daily.RECENT_GROWTH_TOP_SQL),
     ("monthly_top", daily.monthly_top, daily.MONTHLY_TOP_SQL),
+    ("snapshot_catalog", archive.snapshot_catalog, archive.SNAPSHOT_CATALOG_SQL),
+    ("read_drifting_csv", archive.read_drifting_csv, archive.READ_DRIFTING_CSV_SQL),
+    ("verify_schema", archive.verify_schema, archive.VERIFY_SCHEMA_SQL),
+    ("arrival_check", archive.arrival_check, archive.ARRIVAL_CHECK_SQL),
+    ("legacy_row_issues", archive.legacy_row_issues, archive.LEGACY_ROW_ISSUES_SQL),
+    ("legacy_issue_summary", archive.legacy_issue_summary, archive.LEGACY_ISSUE_SUMMARY_SQL),
+    ("alignment_plan", archive.alignment_plan, archive.ALIGNMENT_PLAN_SQL),
+    ("ingest_daily_statistics", ingest.ingest_daily_statistics, ingest.INGEST_DAILY_STATISTICS_SQL),
+    ("load_master_documents", ingest.load_master_documents, ingest.LOAD_MASTER_DOCUMENTS_SQL),
+    ("catalog_changes", ingest.catalog_changes, ingest.CATALOG_CHANGES_SQL),
+    ("ingest_comments", ingest.ingest_comments, ingest.INGEST_COMMENTS_SQL),
+    ("read_ranking_tsv", ranking.read_ranking_tsv, ranking.READ_RANKING_TSV_SQL),
+    ("normalize_publish_dates", ranking.normalize_publish_dates, ranking.NORMALIZE_PUBLISH_DATES_SQL),
+    ("playlist_eligibility", ranking.playlist_eligibility, ranking.PLAYLIST_ELIGIBILITY_SQL),
+    ("playlist_top", ranking.playlist_top, ranking.PLAYLIST_TOP_SQL),
+    ("playlist_metadata", ranking.playlist_metadata, ranking.PLAYLIST_METADATA_SQL),
+    ("ranked_video_index", ranking.ranked_video_index, ranking.RANKED_VIDEO_INDEX_SQL),
 ]
 
 
