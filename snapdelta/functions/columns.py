@@ -39,9 +39,14 @@ def thumbnail_url(video_id: str | Column) -> Column:
 
 
 def parse_yyyymmdd(text: str | Column) -> Column:
-    """``YYYYMMDD`` text to a date; NULL unless exactly 8 digits of a real day."""
+    """``YYYYMMDD`` text to a date; NULL unless exactly 8 digits of a real day.
+
+    A plain string-to-date cast of ``YYYY-MM-DD`` is far cheaper per row than
+    a pattern formatter, and ``try_cast`` rejects impossible days.
+    """
     t = col_(text)
-    return F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd"))
+    iso = F.concat(F.substring(t, 1, 4), F.lit("-"), F.substring(t, 5, 2), F.lit("-"), F.substring(t, 7, 2))
+    return F.when(t.rlike(r"^[0-9]{8}$"), iso.try_cast("date"))
 
 
 def jst_date(ts: str | Column) -> Column:

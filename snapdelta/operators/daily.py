@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from snapdelta.functions.columns import thumbnail_url
 from snapdelta.functions.durations import video_type
-from snapdelta.operators.joins import global_top_n, top_n_per_group
+from snapdelta.operators.joins import top_n_per_group
 from snapdelta.sources.snapshots import SERIES_KEY
 
 
@@ -29,26 +29,35 @@ def common_dates(snaps: DataFrame) -> DataFrame:
             .where(F.col("n") == n_channels).select("view_date"))
 
 
-def latest_common_dates(snaps: DataFrame, n: int, strict: bool = True) -> DataFrame:
-    """The ``n`` greatest common dates with ``day_no`` 1 for the latest.
+def latest_common_dates(snaps: DataFrame, n: int, strict: bool = True) -> list:
+    """The ``n`` greatest common dates, latest first.
 
+    The result is bounded by ``n``, so it is taken to the driver and used as
+    literals: the snapshot scan then filters on a fixed date list (pruning
+    ``view_date`` partitions of the store) instead of joining a date table.
     With ``strict`` the job fails when fewer than ``n`` common dates exist.
     """
-    dates = global_top_n(common_dates(snaps), [F.col("view_date").desc()], n, "day_no")
-    if strict:
-        found = dates.count()
-        if found < n:
-            raise ValueError(f"only {found} common dates exist, {n} are needed")
+    dates = [r.view_date for r in common_dates(snaps).orderBy(F.col("view_date").desc()).limit(n).collect()]
+    if strict and len(dates) < n:
+        raise ValueError(f"only {len(dates)} common dates exist, {n} are needed")
     return dates
 
 
-def latest_common_days(snaps: DataFrame, n: int = 2, strict: bool = True) -> DataFrame:
-    """Snapshot rows on the latest ``n`` common dates, tagged with ``day_no``.
+def latest_common_days(snaps: DataFrame, n: int = 2, strict: bool = True, days: DataFrame | None = None,
+                       dates: list | None = None) -> DataFrame:
+    """Snapshot rows on the latest ``n`` common dates, tagged with ``day_no`` (1 is the latest).
 
-    The date table has at most ``n`` rows, so broadcasting it is safe.
+    ``days`` (the snapshot-day pairs) lets the dates come from a cheap scan;
+    ``dates`` passes dates already found, so several boards share one lookup.
     """
-    dates = latest_common_dates(snaps, n, strict)
-    return snaps.join(F.broadcast(dates), "view_date", "inner").select(*snaps.columns, "day_no")
+    if dates is None:
+        dates = latest_common_dates(snaps if days is None else days, n, strict)
+    dates = list(dates)[:n]
+    day_no = F.lit(None).cast("int")
+    for i, d in reversed(list(enumerate(dates, start=1))):
+        day_no = F.when(F.col("view_date") == F.lit(d), F.lit(i)).otherwise(day_no)
+    rows = snaps.where(F.col("view_date").isin(*[F.lit(d) for d in dates])) if dates else snaps.limit(0)
+    return rows.withColumn("day_no", day_no)
 
 
 def _on_day(day_no: int, c: str) -> F.Column:

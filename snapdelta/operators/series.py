@@ -104,12 +104,19 @@ def baseline_increase(diffs: DataFrame) -> DataFrame:
 
 
 def channel_latest_dates(snaps: DataFrame) -> DataFrame:
-    """Each channel's greatest view_date (a small per-channel table)."""
+    """Each channel's greatest view_date (a small per-channel table).
+
+    Any frame with ``channel`` and ``view_date`` works; the snapshot-day
+    pairs of ``snapshot_days`` give the same answer from a cheap scan.
+    """
     return snaps.groupBy("channel").agg(F.max("view_date").alias("latest_date"))
 
 
 def last_complete_month(snaps: DataFrame) -> DataFrame:
-    """Per channel, the calendar month before the month of its latest snapshot."""
+    """Per channel, the calendar month before the month of its latest snapshot.
+
+    Takes snapshot rows or the snapshot-day pairs of ``snapshot_days``.
+    """
     latest = channel_latest_dates(snaps)
     month_start = F.add_months(F.trunc("latest_date", "month"), -1)
     return latest.select("channel", "latest_date", month_start.alias("month_start"),
@@ -131,13 +138,15 @@ def monthly_gains(diffs: DataFrame, months: DataFrame) -> DataFrame:
           for c, g in zip(COUNTERS, ["view_gain", "like_gain", "comment_gain"])])
 
 
-def recent_growth(diffs: DataFrame, n_days: int = 3) -> DataFrame:
+def recent_growth(diffs: DataFrame, n_days: int = 3, latest: DataFrame | None = None) -> DataFrame:
     """Daily increases of each channel's last ``n_days`` calendar days, and their change.
 
     Rows are cut to the window first; the previous increase is then the
     previous kept row's, so each video's first kept row has no change.
+    ``latest`` is the per-channel latest date (derived from ``diffs`` when
+    not given).
     """
-    latest = channel_latest_dates(diffs)
+    latest = channel_latest_dates(diffs) if latest is None else latest
     kept = lookup_join(diffs, latest, ["channel"], "inner").where(
         F.col("view_date") >= F.date_sub("latest_date", n_days - 1))
     prev = F.lag("view_count_diff").over(by_day())

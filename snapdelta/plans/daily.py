@@ -10,7 +10,7 @@ from snapdelta.operators.joins import global_top_n, top_n_per_group
 from snapdelta.plans.catalog import VIDEO_MASTER_SQL
 from snapdelta.plans.series import (
     BASELINE_INCREASE_SQL, CANONICAL_SNAPSHOTS_SQL, GAP_AWARE_DIFF_SQL, MONTHLY_GAINS_SQL, RECENT_GROWTH_SQL,
-    gap_aware_diff, snapshots)
+    days, gap_aware_diff, snapshots)
 from snapdelta.sinks.files import write_csv_report
 from snapdelta.sources.catalog import build_video_master
 from snapdelta.sources.snapshots import SNAPSHOT_COLUMNS
@@ -23,28 +23,29 @@ def _master(spark: SparkSession, root: str) -> DataFrame:
 
 def common_dates(spark: SparkSession, root: str) -> DataFrame:
     """Dates on which every channel with any snapshot has one."""
-    return daily.common_dates(snapshots(spark, root))
+    return daily.common_dates(days(spark, root))
 
 
 def latest_common_days(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
     """Snapshot rows of the latest ``n`` common dates with ``day_no``."""
-    return daily.latest_common_days(snapshots(spark, root), n).select(*SNAPSHOT_COLUMNS, "day_no")
+    return daily.latest_common_days(snapshots(spark, root), n, days=days(spark, root)).select(
+        *SNAPSHOT_COLUMNS, "day_no")
 
 
 def two_day_diff(spark: SparkSession, root: str) -> DataFrame:
     """Per video, views on the latest common date minus the common date before."""
-    return daily.two_day_diff(daily.latest_common_days(snapshots(spark, root), 2))
+    return daily.two_day_diff(daily.latest_common_days(snapshots(spark, root), 2, days=days(spark, root)))
 
 
 def growth_acceleration(spark: SparkSession, root: str) -> DataFrame:
     """Per video, how much the latest daily increase exceeds the one before it."""
-    return daily.growth_acceleration(daily.latest_common_days(snapshots(spark, root), 3))
+    return daily.growth_acceleration(daily.latest_common_days(snapshots(spark, root), 3, days=days(spark, root)))
 
 
 def surge_scores(spark: SparkSession, root: str) -> DataFrame:
     """Latest increase scored against the usual increase, by mean and median."""
     s = snapshots(spark, root)
-    diff = daily.two_day_diff(daily.latest_common_days(s, 2))
+    diff = daily.two_day_diff(daily.latest_common_days(s, 2, days=days(spark, root)))
     base = series.baseline_increase(series.add_counter_diffs(s, ["view_count"]))
     return daily.surge_scores(diff, base)
 
@@ -94,7 +95,8 @@ def top_movers(spark: SparkSession, root: str, day: str = "2026-03-30", top_n: i
 def recent_growth_top(spark: SparkSession, root: str, top_n: int = 10, n_days: int = 3) -> DataFrame:
     """Per channel, the videos whose increase accelerated most on the latest day."""
     s = snapshots(spark, root)
-    rg = series.recent_growth(series.add_counter_diffs(s, ["view_count"]), n_days)
+    latest = series.channel_latest_dates(days(spark, root))
+    rg = series.recent_growth(series.add_counter_diffs(s, ["view_count"]), n_days, latest)
     latest_rows = rg.where((F.col("view_date") == F.col("latest_date")) & F.col("diff_delta").isNotNull())
     top = top_n_per_group(latest_rows, ["channel"], [F.col("diff_delta").desc(), F.col("video_id").asc()],
                           top_n, "rank")
@@ -108,7 +110,7 @@ def recent_growth_top(spark: SparkSession, root: str, top_n: int = 10, n_days: i
 def monthly_top(spark: SparkSession, root: str, top_n: int = 10) -> DataFrame:
     """Per channel, the videos that gained most views, likes and comments last month."""
     s = snapshots(spark, root)
-    gains = series.monthly_gains(series.add_counter_diffs(s), series.last_complete_month(s))
+    gains = series.monthly_gains(series.add_counter_diffs(s), series.last_complete_month(days(spark, root)))
     long = gains.select("channel", "video_id", F.explode(F.array(
         F.struct(F.lit("views").alias("metric"), F.col("view_gain").alias("gain")),
         F.struct(F.lit("likes").alias("metric"), F.col("like_gain").alias("gain")),
@@ -121,20 +123,37 @@ def monthly_top(spark: SparkSession, root: str, top_n: int = 10) -> DataFrame:
 
 
 def daily_ranking_report(spark: SparkSession, root: str, top_n: int = 10, out_dir: str | None = None) -> DataFrame:
-    """All daily boards as one table; with ``out_dir``, each board is also written as CSV."""
-    types = daily_top_by_type(spark, root, top_n).select(
+    """All daily boards as one table; with ``out_dir``, each board is also written as CSV.
+
+    The three latest common dates are looked up once and shared by every
+    board; the boards then form one plan, so the snapshot scan and its
+    shuffles are reused across them.
+    """
+    snaps = snapshots(spark, root)
+    master = _master(spark, root)
+    dates = daily.latest_common_dates(days(spark, root), 3)
+    diff = daily.two_day_diff(daily.latest_common_days(snaps, 2, dates=dates))
+    enriched = daily.enrich_with_master(diff, master)
+    types = daily.daily_top_by_type(enriched, top_n).select(
         F.when(F.col("video_type") == "Shorts", "shorts").otherwise("long_form").alias("board"),
         "channel", "rank", "video_id", "title", F.col("view_diff").cast("double").alias("metric"))
-    surge = surge_top(spark, root, top_n).select(
+    base = series.baseline_increase(series.add_counter_diffs(snaps, ["view_count"]))
+    scored = daily.surge_scores(diff, base).where(F.col("score").isNotNull())
+    surge_ranked = top_n_per_group(scored, ["channel", "method"], [F.col("score").desc(), F.col("video_id").asc()],
+                                   top_n, "rank")
+    surge = daily.titles_of(surge_ranked, master).select(
         F.concat(F.lit("surge_"), F.col("method")).alias("board"),
         "channel", "rank", "video_id", "title", F.col("score").alias("metric"))
-    acc = acceleration_top(spark, root, top_n).select(
+    acc = daily.growth_acceleration(daily.latest_common_days(snaps, 3, dates=dates)).where(
+        F.col("daily_increase_change").isNotNull())
+    acc_ranked = global_top_n(acc, [F.col("daily_increase_change").desc(), F.col("channel").asc(),
+                                    F.col("video_id").asc()], 2 * top_n, "rank")
+    accel = daily.titles_of(acc_ranked, master).select(
         F.lit("acceleration").alias("board"), "channel", "rank", "video_id", "title",
         F.col("daily_increase_change").cast("double").alias("metric"))
-    report = types.unionByName(surge).unionByName(acc)
+    report = types.unionByName(surge).unionByName(accel)
     if out_dir is not None:
-        write_csv_report(report, out_dir, partition_by=["board"],
-                         order_by=["board", "channel", "rank"])
+        write_csv_report(report, out_dir, partition_by=["board"], order_by=["board", "channel", "rank"])
     return report
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapdelta.functions.columns import half_even, parse_yyyymmdd
 from snapdelta.operators import series
-from snapdelta.sources.snapshots import SNAPSHOT_COLUMNS, canonical_snapshots as _canonical
+from snapdelta.sources.snapshots import SNAPSHOT_COLUMNS, canonical_snapshots as _canonical, snapshot_days
 from snapdelta.sources.tables import read_table
 
 DIFF_COLUMNS = ["channel", "video_id", "view_date", "view_count", "like_count", "comment_count",
@@ -20,6 +20,11 @@ def snapshots(spark: SparkSession, root: str) -> DataFrame:
     return _canonical(read_table(spark, root, "video_stats"))
 
 
+def days(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (channel, view_date) pairs with usable rows, from a pruned scan."""
+    return snapshot_days(read_table(spark, root, "video_stats"))
+
+
 def canonical_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """One row per channel, video and day, with channel and date filled from the path."""
     return snapshots(spark, root).select(*SNAPSHOT_COLUMNS)
@@ -109,7 +114,7 @@ def lenient_snapshots(spark: SparkSession, root: str, channel: str = "kumoriza_m
 def coverage_check(spark: SparkSession, root: str, start: str = "2025-04-01",
                    end: str = "2026-03-31", warn_below: float = 80.0) -> DataFrame:
     """Per channel, the share of the period's days that have snapshots; warn below 80%."""
-    s = snapshots(spark, root)
+    s = days(spark, root)
     start_d, end_d = F.lit(start).cast("date"), F.lit(end).cast("date")
     in_range = F.when(F.col("view_date").between(start_d, end_d), F.col("view_date"))
     per = s.groupBy("channel").agg(F.count_distinct(in_range).alias("days_present"),
@@ -134,18 +139,20 @@ def baseline_increase(spark: SparkSession, root: str) -> DataFrame:
 
 def last_complete_month(spark: SparkSession, root: str) -> DataFrame:
     """Per channel, the month before the month of its latest snapshot."""
-    return series.last_complete_month(snapshots(spark, root))
+    return series.last_complete_month(days(spark, root))
 
 
 def monthly_gains(spark: SparkSession, root: str) -> DataFrame:
     """Per video, counter gains in its channel's last complete month."""
-    s = snapshots(spark, root)
-    return series.monthly_gains(series.add_counter_diffs(s), series.last_complete_month(s))
+    return series.monthly_gains(series.add_counter_diffs(snapshots(spark, root)),
+                                series.last_complete_month(days(spark, root)))
 
 
 def recent_growth(spark: SparkSession, root: str, n_days: int = 3) -> DataFrame:
     """Per channel, increases of the last ``n_days`` days and their change."""
-    return series.recent_growth(series.add_counter_diffs(snapshots(spark, root), ["view_count"]), n_days).select(
+    latest = series.channel_latest_dates(days(spark, root))
+    diffs = series.add_counter_diffs(snapshots(spark, root), ["view_count"])
+    return series.recent_growth(diffs, n_days, latest).select(
         "channel", "video_id", "view_date", "view_count", "view_count_diff", "diff_delta", "diff_delta_pct")
 
 

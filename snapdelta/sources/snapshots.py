@@ -45,6 +45,17 @@ def dated_rows(video_stats: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_days(video_stats: DataFrame) -> DataFrame:
+    """Distinct (channel, view_date) pairs that have at least one usable row.
+
+    Deduplication never changes which pairs exist, so per-channel and per-date
+    facts (latest day, shared days, reporting month) come from this cheap,
+    column-pruned scan with a map-side distinct instead of the full store.
+    """
+    return (dated_rows(video_stats).where(F.col("view_date").isNotNull())
+            .select("channel", "view_date").distinct())
+
+
 def quarantined_rows(video_stats: DataFrame) -> DataFrame:
     """Rows left out of the store because no usable date could be derived."""
     return (dated_rows(video_stats).where(F.col("view_date").isNull())
