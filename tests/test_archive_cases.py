@@ -130,3 +130,18 @@ def test_schema_history_events(spark):
                    ("videoURL", "added", "2024-08-01", True),
                    ("viewCount", "first", "2024-07-01", False),
                    ("viewCount", "removed", "2024-09-01", False)]
+
+
+def test_migration_plan_actions(spark):
+    lf, ll = landed(spark, {
+        P: [HEADER, "v1,1,1,1,u,20260918", "v2,1,1,1,u,20260918", ""],
+        "legacy_stats/lan/lan_video_statistics_20260919.csv": [HEADER, "v1,1,1,1,u,20260919"],
+        "legacy_stats/lan/lan_video_statistics_20260920.csv": ["a,b,c"],
+        "legacy_stats/lan/lan_video_statistics_20260921.csv": [],
+    })
+    target = spark.createDataFrame([("lan/lan_video_statistics_20260919.csv",)], "path string")
+    got = {r.path[-12:]: (r.kind, r.rows, r.action) for r in archive.migration_plan(lf, ll, target).collect()}
+    assert got == {"20260918.csv": ("legacy", 2, "write"), "20260919.csv": ("legacy", 1, "skip_existing"),
+                   "20260920.csv": ("wrong_header", 0, "skip_broken"), "20260921.csv": ("empty", 0, "skip_broken")}
+    again = {r.path[-12:]: r.action for r in archive.migration_plan(lf, ll, target, overwrite=True).collect()}
+    assert again["20260919.csv"] == "write"
