@@ -284,3 +284,114 @@ SELECT c.channel,
      WHERE m.channel = c.channel AND v.is_reply) AS replies
 FROM channel_list c
 """
+
+# RE2 (DuckDB) has no Unicode word boundary and an ASCII-only \s, so the
+# reference SQL spells both out as classes.
+_RE2_SPACE = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]"
+_RE2_WORD = r"[\pL\pN\pM_]"
+
+
+def _re2_pattern(pattern: str) -> str:
+    p = pattern.replace(r"\s", _RE2_SPACE)
+    if p.startswith(r"\b"):
+        p = rf"(?:^|[^\pL\pN\pM_])" + p[2:]
+    if p.endswith(r"\b"):
+        p = p[:-2] + rf"(?:[^\pL\pN\pM_]|$)"
+    return p
+
+
+def _genre_case_sql(target: str) -> str:
+    whens = " ".join(
+        f"WHEN regexp_matches({target}, '(?i)(?:{'|'.join(_re2_pattern(p) for p in pats)})') THEN '{genre}'"
+        for genre, pats in genres.GENRE_RULES)
+    return f"CASE WHEN {target} IS NULL THEN '{genres.UNCLASSIFIED}' {whens} ELSE '{genres.UNCLASSIFIED}' END"
+
+
+ATTACH_GENRES_SQL = "WITH " + _MASTER + ", pm AS (" + PLAYLIST_MAP_SQL + """),
+t AS (SELECT video_id, list_sort(list_distinct(list(playlist_title))) AS playlists FROM pm
+      WHERE playlist_title IS NOT NULL GROUP BY video_id),
+j AS (SELECT m.video_id, m.channel, m.title, coalesce(t.playlists, []::VARCHAR[]) AS playlists FROM master m
+      LEFT JOIN t USING (video_id))
+SELECT video_id, channel, title, playlists, array_to_string(playlists, ' / ') AS playlists_str,
+  """ + _genre_case_sql("CASE WHEN len(playlists) > 0 THEN array_to_string(playlists, ' / ') ELSE title END") + """
+    AS genre
+FROM j
+"""
+
+_COHORT_GENRES = "WITH " + _MASTER + ", gains AS (" + series.PERIOD_GAINS_SQL + "), ag AS (" + ATTACH_GENRES_SQL + """),
+cg AS (SELECT g.channel, g.video_id, m.title, m.published_date, m.video_type, g.views_gained,
+         g.views_end AS total_views, g.gain_share_pct, g.first_date, g.last_date, g.days_covered,
+         ag.playlists_str, coalesce(ag.genre, '""" + genres.UNCLASSIFIED + """') AS genre
+       FROM gains g JOIN master m ON g.video_id = m.video_id LEFT JOIN ag ON ag.video_id = g.video_id
+       WHERE m.published_date BETWEEN DATE '2025-01-01' AND DATE '2025-06-30')
+"""
+
+GENRE_SUMMARY_SQL = _COHORT_GENRES + """,
+s AS (SELECT channel, genre, count(*) AS video_count, CAST(sum(views_gained) AS BIGINT) AS total,
+        round_even(avg(views_gained), 0) AS mean, max(views_gained) AS max FROM cg GROUP BY ALL)
+SELECT channel, genre,
+  CAST(row_number() OVER (PARTITION BY channel ORDER BY total DESC, genre) AS INTEGER) AS position,
+  video_count, total, mean, max,
+  CASE WHEN sum(total) OVER (PARTITION BY channel) <> 0
+       THEN round_even(total / sum(total) OVER (PARTITION BY channel) * 100 * 10, 0) / 10 END AS share_pct
+FROM s
+"""
+
+GENRE_TOP_SQL = _COHORT_GENRES + """,
+s AS (SELECT channel, genre, count(*) AS genre_size,
+        CAST(row_number() OVER (PARTITION BY channel ORDER BY sum(views_gained) DESC, genre) AS INTEGER)
+          AS genre_position FROM cg GROUP BY channel, genre)
+SELECT cg.channel, cg.genre, s.genre_position, s.genre_size,
+  CAST(row_number() OVER (PARTITION BY cg.channel, cg.genre ORDER BY cg.views_gained DESC, cg.video_id) AS INTEGER)
+    AS rank, cg.video_id, cg.title, cg.views_gained
+FROM cg JOIN s USING (channel, genre) QUALIFY rank <= 5
+"""
+
+GENRE_TOP_TITLES_SQL = _COHORT_GENRES + """,
+r AS (SELECT * FROM cg QUALIFY row_number() OVER (PARTITION BY channel ORDER BY views_gained DESC, video_id) <= 20)
+SELECT channel, genre, count(*) AS video_count, CAST(sum(views_gained) AS BIGINT) AS views_gained_total,
+  round(avg(views_gained), 0) AS views_gained_avg,
+  list(title ORDER BY views_gained DESC, video_id)[1:3] AS top3_titles
+FROM r GROUP BY ALL
+"""
+
+UNCLASSIFIED_REPORT_SQL = _COHORT_GENRES + """,
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY channel ORDER BY views_gained DESC, video_id) AS INTEGER)
+        AS rank_no,
+        count(*) FILTER (WHERE genre = '""" + genres.UNCLASSIFIED + """') OVER (PARTITION BY channel)
+          AS unclassified_count,
+        count(*) OVER (PARTITION BY channel) AS total_count FROM cg)
+SELECT channel, rank_no, video_id, title, playlists_str, views_gained, unclassified_count, total_count
+FROM r WHERE genre = '""" + genres.UNCLASSIFIED + """'
+QUALIFY row_number() OVER (PARTITION BY channel ORDER BY rank_no) <= 20
+"""
+
+COHORT_GENRE_REPORT_SQL = _COHORT_GENRES + """
+SELECT channel, CAST(row_number() OVER (PARTITION BY channel ORDER BY views_gained DESC, video_id) AS INTEGER)
+    AS rank_no, video_id, title, published_date, video_type, views_gained, total_views, gain_share_pct,
+  days_covered, playlists_str, genre
+FROM cg
+"""
+
+CATEGORY_COUNTS_SQL = "WITH pm AS (" + PLAYLIST_MAP_SQL + "), ag AS (" + ATTACH_GENRES_SQL + """)
+SELECT channel, 'playlist' AS kind, playlist_title AS category, count(*) AS count FROM pm
+WHERE playlist_title IS NOT NULL AND channel IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT channel, 'genre', genre, count(*) FROM ag WHERE genre IS NOT NULL AND channel IS NOT NULL GROUP BY ALL
+"""
+
+VIDEO_PLAYLIST_LONG_SQL = "WITH " + _MASTER + ", pm AS (" + PLAYLIST_MAP_SQL + """)
+SELECT m.video_id, m.title, pm.item_id, pm.playlist_id, pm.playlist_title, pm.position
+FROM master m LEFT JOIN pm ON m.video_id = pm.video_id
+"""
+
+UPLOAD_HEATMAP_SQL = "WITH cal AS (" + UPLOAD_CALENDAR_SQL + """),
+c AS (SELECT channel, day, uploads, CAST(isodow(day) - 1 AS INTEGER) AS wd,
+        CAST(floor((dayofyear(day) - 1 + (isodow(DATE '2025-01-01') - 1)) / 7) + 1 AS INTEGER) AS week FROM cal)
+SELECT channel, week,
+  CAST(sum(uploads) FILTER (WHERE wd = 0) AS BIGINT) AS mon, CAST(sum(uploads) FILTER (WHERE wd = 1) AS BIGINT) AS tue,
+  CAST(sum(uploads) FILTER (WHERE wd = 2) AS BIGINT) AS wed, CAST(sum(uploads) FILTER (WHERE wd = 3) AS BIGINT) AS thu,
+  CAST(sum(uploads) FILTER (WHERE wd = 4) AS BIGINT) AS fri, CAST(sum(uploads) FILTER (WHERE wd = 5) AS BIGINT) AS sat,
+  CAST(sum(uploads) FILTER (WHERE wd = 6) AS BIGINT) AS sun
+FROM c GROUP BY channel, week
+"""

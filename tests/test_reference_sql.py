@@ -67,6 +67,15 @@ CASES += [
     ("playlist_top", ranking.playlist_top, ranking.PLAYLIST_TOP_SQL),
     ("playlist_metadata", ranking.playlist_metadata, ranking.PLAYLIST_METADATA_SQL),
     ("ranked_video_index", ranking.ranked_video_index, ranking.RANKED_VIDEO_INDEX_SQL),
+    ("attach_genres", catalog.attach_genres, catalog.ATTACH_GENRES_SQL),
+    ("genre_summary", catalog.genre_summary, catalog.GENRE_SUMMARY_SQL),
+    ("genre_top", catalog.genre_top, catalog.GENRE_TOP_SQL),
+    ("genre_top_titles", catalog.genre_top_titles, catalog.GENRE_TOP_TITLES_SQL),
+    ("unclassified_report", catalog.unclassified_report, catalog.UNCLASSIFIED_REPORT_SQL),
+    ("cohort_genre_report", catalog.cohort_genre_report, catalog.COHORT_GENRE_REPORT_SQL),
+    ("category_counts", catalog.category_counts, catalog.CATEGORY_COUNTS_SQL),
+    ("video_playlist_long", catalog.video_playlist_long, catalog.VIDEO_PLAYLIST_LONG_SQL),
+    ("upload_heatmap", catalog.upload_heatmap, catalog.UPLOAD_HEATMAP_SQL),
 ]
 
 
