@@ -62,3 +62,24 @@ def comment_analysis_report(spark: SparkSession, root: str, out_dir: str | None
             write_csv_report(text.keyword_daily_counts(c, keywords), f"{out_dir}/keyword_daily_counts",
                              order_by=["video_id", "day", "keyword"])
     return report
+
+
+# Reference SQL (DuckDB) over the landed tables, used to test the plans above.
+_SPACES = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+"
+
+CLEAN_COMMENTS_SQL = f"""
+SELECT comment_id, video_id,
+  regexp_replace(regexp_replace(coalesce(text, ''), '{_SPACES}', ' ', 'g'), '^ | $', '', 'g') AS text_clean
+FROM video_comments
+"""
+
+KEYWORD_DAILY_COUNTS_SQL = f"""
+WITH c AS (SELECT video_id, text,
+             regexp_replace(regexp_replace(coalesce(text, ''), '{_SPACES}', ' ', 'g'), '^ | $', '', 'g') AS t,
+             DATE '1970-01-01' + CAST(floor((epoch(published_at) + 32400) / 86400) AS INTEGER) AS day
+           FROM video_comments),
+k AS (SELECT unnest(['令和', '平成', '神曲', 'love|LOVE']) AS keyword)
+SELECT c.video_id, c.day, k.keyword,
+  count(*) FILTER (WHERE c.text IS NOT NULL AND regexp_matches(c.t, k.keyword)) AS mentions
+FROM c CROSS JOIN k GROUP BY ALL
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from snapdelta.plans import archive, catalog, daily, ingest, ranking, series
+from snapdelta.plans import archive, catalog, comments, daily, ingest, ranking, series
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -76,6 +76,10 @@ CASES += [
     ("category_counts", catalog.category_counts, catalog.CATEGORY_COUNTS_SQL),
     ("video_playlist_long", catalog.video_playlist_long, catalog.VIDEO_PLAYLIST_LONG_SQL),
     ("upload_heatmap", catalog.upload_heatmap, catalog.UPLOAD_HEATMAP_SQL),
+    ("combined_history", archive.combined_history, archive.COMBINED_HISTORY_SQL),
+    ("column_inventory", archive.column_inventory, archive.COLUMN_INVENTORY_SQL),
+    ("clean_comments", comments.clean_comments, comments.CLEAN_COMMENTS_SQL),
+    ("keyword_daily_counts", comments.keyword_daily_counts, comments.KEYWORD_DAILY_COUNTS_SQL),
 ]
 
 
