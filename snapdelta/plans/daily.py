@@ -256,3 +256,11 @@ SELECT u.channel, u.metric,
   u.video_id, coalesce(m.title, u.video_id) AS title, u.gain
 FROM u LEFT JOIN master m ON u.video_id = m.video_id QUALIFY rank <= 10
 """
+
+DAILY_RANKING_REPORT_SQL = "WITH ty AS (" + DAILY_TOP_BY_TYPE_SQL + "), su AS (" + SURGE_TOP_SQL + \
+    "), ac AS (" + ACCELERATION_TOP_SQL + """)
+SELECT CASE WHEN video_type = 'Shorts' THEN 'shorts' ELSE 'long_form' END AS board, channel, rank, video_id, title,
+  CAST(view_diff AS DOUBLE) AS metric FROM ty
+UNION ALL SELECT 'surge_' || method, channel, rank, video_id, title, score FROM su
+UNION ALL SELECT 'acceleration', channel, rank, video_id, title, CAST(daily_increase_change AS DOUBLE) FROM ac
+"""

@@ -171,3 +171,66 @@ f AS (SELECT t.videoid, t.title, t.playlist_name, t.rank, el.playlist_no FROM t
 SELECT videoid, CAST(row_number() OVER (ORDER BY playlist_no, rank) AS INTEGER) AS appear_no, title, playlist_name,
   rank FROM f
 """
+
+RANK_SLOT_LOOKUP_SQL = "WITH " + _ROWS + ", " + _PARTS + ", el AS (" + \
+    PLAYLIST_ELIGIBILITY_SQL.replace("WITH " + _ROWS, "") + "), top AS (" + \
+    PLAYLIST_TOP_SQL.replace("WITH " + _ROWS + ", " + _PARTS + ", ", "WITH ") + "), meta AS (" + \
+    PLAYLIST_METADATA_SQL.replace("WITH " + _ROWS + ", " + _PARTS + ", ", "WITH ") + r"""),
+req AS (SELECT el.playlist_name, el.verdict, r.rank FROM el CROSS JOIN (SELECT unnest([1, 2, 4, 9]) AS rank) r),
+j AS (SELECT req.*, t.videoid, t.title, t.view_diff, parts.p, m.pool, m.from_date, m.to_date,
+        CASE WHEN req.verdict <> 'eligible' THEN 'ineligible' WHEN t.videoid IS NULL THEN 'absent'
+             WHEN req.rank NOT IN (2, 4, 9) THEN 'not_masked' ELSE 'ok' END AS status
+      FROM req LEFT JOIN top t ON t.playlist_name = req.playlist_name AND t.rank = req.rank
+      LEFT JOIN parts ON parts.source_order = t.source_order
+      LEFT JOIN meta m ON m.playlist_name = req.playlist_name),
+k AS (SELECT *, status IN ('ok', 'not_masked') AS res,
+        CASE WHEN regexp_matches(to_date, '^(\p{Nd}{4})/(\p{Nd}{1,2})/(\p{Nd}{1,2})')
+             THEN try_strptime(regexp_extract(to_date, '^(\p{Nd}{4})/', 1) || '-' ||
+                  lpad(regexp_extract(to_date, '^\p{Nd}{4}/(\p{Nd}{1,2})/', 1), 2, '0') || '-' ||
+                  lpad(regexp_extract(to_date, '^\p{Nd}{4}/\p{Nd}{1,2}/(\p{Nd}{1,2})', 1), 2, '0'), '%Y-%m-%d')::DATE
+        END AS end_d,
+        try_strptime(p[1] || '-' || p[2] || '-' || p[3], '%Y-%m-%d')::DATE AS pub_d FROM j)
+SELECT playlist_name, CAST(rank AS INTEGER) AS rank, status,
+  CASE WHEN res THEN videoid END AS videoid, CASE WHEN res THEN title END AS title,
+  CASE WHEN res THEN coalesce(p[1] || '.' || p[2] || '.' || p[3], '') END AS pub,
+  CASE WHEN res THEN CASE WHEN view_diff >= 10000 THEN '約' || format('{:.1f}', view_diff / 10000) || '万回'
+                          ELSE '約' || format('{:,}', view_diff) || '回' END END AS views,
+  CASE WHEN res THEN CASE WHEN end_d IS NOT NULL AND pub_d IS NOT NULL
+                          THEN CAST(CAST(floor((end_d - pub_d) / 365.25) AS BIGINT) AS VARCHAR) || '年以上前'
+                          ELSE '' END END AS age,
+  CASE WHEN res THEN pool END AS pool, CASE WHEN res THEN from_date END AS from_date,
+  CASE WHEN res THEN to_date END AS to_date
+FROM k
+"""
+
+RANKING_INPUT_AUDIT_SQL = "WITH " + _ROWS + ", " + _PARTS + r""",
+t AS (SELECT r.source_order, trim(r.publish_date) AS publish_date, trim(r.videoid) AS videoid,
+        trim(r.playlist_name) AS playlist_name, trim(r.from_view_date) AS from_view_date,
+        trim(r.to_view_date) AS to_view_date, parts.p FROM rows r JOIN parts USING (source_order)),
+named AS (SELECT *, row_number() OVER (PARTITION BY playlist_name, videoid ORDER BY source_order) AS occ FROM t
+          WHERE playlist_name <> ''),
+froms AS (SELECT playlist_name, from_view_date, min(source_order) AS o FROM named GROUP BY ALL),
+checks AS (
+  SELECT 'unparseable_date' AS "check", 'all' AS scope, count(*) FILTER (WHERE p IS NULL) AS count,
+         coalesce(list(publish_date ORDER BY source_order) FILTER (WHERE p IS NULL), [])[1:3] AS examples FROM t
+  UNION ALL
+  SELECT 'non_iso_date', 'all',
+         count(*) FILTER (WHERE p IS NOT NULL AND NOT regexp_full_match(publish_date, '\p{Nd}{4}-\p{Nd}{2}-\p{Nd}{2}')),
+         coalesce(list(publish_date ORDER BY source_order) FILTER (WHERE p IS NOT NULL AND
+                  NOT regexp_full_match(publish_date, '\p{Nd}{4}-\p{Nd}{2}-\p{Nd}{2}')), [])[1:3] FROM t
+  UNION ALL
+  SELECT 'duplicate_ids', playlist_name, count(*), list(videoid ORDER BY source_order)[1:3] FROM named
+  WHERE occ > 1 GROUP BY playlist_name
+  UNION ALL
+  SELECT 'mixed_period', f.playlist_name, f.n + d.n_to - 2, f.ex FROM
+    (SELECT playlist_name, count(*) AS n, list(from_view_date ORDER BY o)[1:3] AS ex FROM froms GROUP BY ALL) f
+    JOIN (SELECT playlist_name, count(DISTINCT to_view_date) AS n_to FROM named GROUP BY ALL) d USING (playlist_name))
+SELECT "check", scope, CAST(count AS BIGINT) AS count, examples FROM checks WHERE count > 0
+"""
+
+PLAYLIST_RANKING_REPORT_SQL = "WITH t AS (" + PLAYLIST_TOP_SQL + "), m AS (" + PLAYLIST_METADATA_SQL + \
+    "), el AS (" + PLAYLIST_ELIGIBILITY_SQL + """)
+SELECT t.playlist_name, el.playlist_no, t.rank, t.videoid, t.display_title, t.view_diff, m.pool, m.pub_from, m.pub_to,
+  m.from_date, m.to_date, m.shown
+FROM t JOIN m USING (playlist_name) JOIN el USING (playlist_name)
+"""

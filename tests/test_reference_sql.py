@@ -80,6 +80,10 @@ CASES += [
     ("column_inventory", archive.column_inventory, archive.COLUMN_INVENTORY_SQL),
     ("clean_comments", comments.clean_comments, comments.CLEAN_COMMENTS_SQL),
     ("keyword_daily_counts", comments.keyword_daily_counts, comments.KEYWORD_DAILY_COUNTS_SQL),
+    ("rank_slot_lookup", ranking.rank_slot_lookup, ranking.RANK_SLOT_LOOKUP_SQL),
+    ("ranking_input_audit", ranking.ranking_input_audit, ranking.RANKING_INPUT_AUDIT_SQL),
+    ("playlist_ranking_report", ranking.playlist_ranking_report, ranking.PLAYLIST_RANKING_REPORT_SQL),
+    ("daily_ranking_report", daily.daily_ranking_report, daily.DAILY_RANKING_REPORT_SQL),
 ]
 
 
