@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from snapdelta.functions.columns import WATCH_URL_PREFIX
+from snapdelta.operators.joins import lookup_join
 from snapdelta.operators.numbering import number_rows
 from snapdelta.sources.archive import (
     CURRENT_HEADER, MASTER_COLUMNS, MASTER_HEADER, archive_files, data_lines, file_headers,
@@ -31,7 +32,7 @@ def column_inventory(lines: DataFrame) -> DataFrame:
                            F.col("column"))
     # One row per distinct column name: a handful, so a global window is fine.
     ranks = first.select("column", F.row_number().over(order).cast("int").alias("first_seen"))
-    return present.join(F.broadcast(ranks), "column", "inner").select("path", "column", "position", "first_seen")
+    return lookup_join(present, ranks, ["column"], "inner").select("path", "column", "position", "first_seen")
 
 
 def schema_history(legacy_files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def schema_history(legacy_files: DataFrame, lines: DataFrame) -> DataFrame:
     per_col = Window.partitionBy("channel", "column")
     always = (F.count("*").over(per_col) == 1) & (F.col("event") == "first")
     ev = ev.withColumn("event", F.when(always, F.lit("always")).otherwise(F.col("event")))
-    return (ev.join(F.broadcast(latest), "channel", "inner")
+    return (lookup_join(ev, latest, ["channel"], "inner")
             .select("channel", "column", "event", "event_date",
                     F.array_contains("latest_h", F.col("column")).alias("present_now")))
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdelta.operators.joins import top_n_per_group
+from snapdelta.operators.joins import lookup_join, top_n_per_group
 
 D = r"\p{Nd}"
 YMD = rf"^({D}{{4}})[-/]({D}{{1,2}})[-/]({D}{{1,2}})$"
@@ -95,7 +95,7 @@ def playlist_pools(rows: DataFrame) -> DataFrame:
 def eligible_pools(rows: DataFrame, eligibility: DataFrame) -> DataFrame:
     """Pool rows of eligible playlists, with ``playlist_no``."""
     el = eligibility.where(F.col("verdict") == "eligible").select("playlist_name", "playlist_no")
-    return playlist_pools(rows).join(F.broadcast(el), "playlist_name", "inner")
+    return lookup_join(playlist_pools(rows), el, ["playlist_name"], "inner")
 
 
 def playlist_metadata(rows: DataFrame, eligibility: DataFrame, shown_max: int = 10) -> DataFrame:

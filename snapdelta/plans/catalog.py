@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdelta.operators import cohort, genres, uploads
-from snapdelta.operators.joins import top_n_per_group
+from snapdelta.operators.joins import lookup_join, top_n_per_group
 from snapdelta.operators.series import period_gains as _period_gains
 from snapdelta.plans import series
 from snapdelta.plans.series import coverage_check, snapshots
@@ -54,7 +54,7 @@ def cohort_rows(spark: SparkSession, root: str, cohort_start: str = COHORT_START
                 period_start: str = PERIOD_START, period_end: str = PERIOD_END) -> DataFrame:
     """All cohort videos with their period gains (not cut to a top list)."""
     master = build_video_master(spark, root)
-    gains = _period_gains(snapshots(spark, root), period_start, period_end)
+    gains = _period_gains(snapshots(spark, root, period_start, period_end), period_start, period_end)
     return cohort.cohort_gains(cohort.cohort_videos(master, cohort_start, cohort_end), gains)
 
 
@@ -67,7 +67,7 @@ def cohort_missing(spark: SparkSession, root: str) -> DataFrame:
     """Per channel, cohort videos without statistics in the period."""
     master = build_video_master(spark, root)
     c = cohort.cohort_videos(master, COHORT_START, COHORT_END).select("video_id", "channel")
-    gains = _period_gains(snapshots(spark, root), PERIOD_START, PERIOD_END)
+    gains = _period_gains(snapshots(spark, root, PERIOD_START, PERIOD_END), PERIOD_START, PERIOD_END)
     has = gains.select("video_id").distinct().withColumn("has", F.lit(True))
     j = c.join(has, "video_id", "left")
     return j.groupBy("channel").agg(
@@ -128,7 +128,7 @@ def unclassified_report(spark: SparkSession, root: str, top_n: int = 20) -> Data
         F.count("*").alias("total_count"))
     uncl = top_n_per_group(ranked.where(F.col("genre") == genres.UNCLASSIFIED), ["channel"],
                            [F.col("rank_no").asc()], top_n, "_u")
-    return uncl.join(F.broadcast(counts), "channel", "inner").select(
+    return lookup_join(uncl, counts, ["channel"], "inner").select(
         "channel", "rank_no", "video_id", "title", "playlists_str", "views_gained", "unclassified_count",
         "total_count")
 

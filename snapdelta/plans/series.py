@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from snapdelta.functions.columns import half_even, parse_yyyymmdd
 from snapdelta.operators import series
-from snapdelta.sources.snapshots import SNAPSHOT_COLUMNS, canonical_snapshots as _canonical, snapshot_days
+from snapdelta.sources.snapshots import SNAPSHOT_COLUMNS, raw_date_range, snapshot_days
+from snapdelta.sources.snapshots import canonical_snapshots as _canonical
 from snapdelta.sources.tables import read_table
 
 DIFF_COLUMNS = ["channel", "video_id", "view_date", "view_count", "like_count", "comment_count",
@@ -15,9 +16,16 @@ DIFF_COLUMNS = ["channel", "video_id", "view_date", "view_count", "like_count",
 GAP_COLUMNS = SNAPSHOT_COLUMNS + ["view_diff", "diff_days"]
 
 
-def snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Canonical snapshot rows derived from the landed daily CSV rows."""
-    return _canonical(read_table(spark, root, "video_stats"))
+def snapshots(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Canonical snapshot rows derived from the landed daily CSV rows.
+
+    With ``start`` and ``end`` the scan is pre-filtered to the period (pushed
+    to Parquet); callers still apply the exact date range.
+    """
+    vs = read_table(spark, root, "video_stats")
+    if start is not None and end is not None:
+        vs = raw_date_range(vs, start, end)
+    return _canonical(vs)
 
 
 def days(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +108,7 @@ def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def lenient_snapshots(spark: SparkSession, root: str, channel: str = "kumoriza_main",
                       start: str = "2025-04-01", end: str = "2026-03-31") -> DataFrame:
     """One channel's raw rows in a window: either date format, NULL views dropped, no dedup."""
-    vs = read_table(spark, root, "video_stats")
+    vs = raw_date_range(read_table(spark, root, "video_stats"), start, end, iso_too=True)
     ch = F.coalesce(F.col("channel"), F.substring_index("source_file", "/", 1))
     iso = F.when(F.col("view_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
                  F.try_to_date(F.col("view_date"), "yyyy-MM-dd"))
@@ -129,7 +137,7 @@ def coverage_check(spark: SparkSession, root: str, start: str = "2025-04-01",
 
 def period_gains(spark: SparkSession, root: str, start: str = "2025-07-01", end: str = "2026-03-31") -> DataFrame:
     """Per video, views gained between its first and last snapshot inside the period."""
-    return series.period_gains(snapshots(spark, root), start, end)
+    return series.period_gains(snapshots(spark, root, start, end), start, end)
 
 
 def baseline_increase(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdelta.functions.columns import jst_date
-from snapdelta.operators.joins import top_n_per_group
+from snapdelta.operators.joins import lookup_join, top_n_per_group
 
 DOC_SCHEMA = "struct<updated_at: string, videos: array<string>>"
 VIDEO_SCHEMA = ("struct<videoId: string, channel: string, title: string, publishedAt: string, "
@@ -70,7 +70,7 @@ def catalog_changes(records: DataFrame) -> DataFrame:
     two = top_n_per_group(refreshes, ["channel"], [F.col("refresh").desc()], 2, "k")
     pairs = (two.groupBy("channel").agg(F.max("refresh").alias("current_date"), F.min("refresh").alias("previous_date"),
                                         F.count("*").alias("n")).where(F.col("n") == 2).drop("n"))
-    rows = r.join(F.broadcast(pairs), "channel", "inner").where(
+    rows = lookup_join(r, pairs, ["channel"], "inner").where(
         (F.col("refresh") == F.col("current_date")) | (F.col("refresh") == F.col("previous_date")))
     per_video = rows.groupBy("channel", "previous_date", "current_date", "video_id").agg(
         F.bool_or(F.col("refresh") == F.col("current_date")).alias("cur"),

@@ -56,6 +56,23 @@ def snapshot_days(video_stats: DataFrame) -> DataFrame:
             .select("channel", "view_date").distinct())
 
 
+def raw_date_range(video_stats: DataFrame, start: str, end: str, iso_too: bool = False) -> DataFrame:
+    """Rows that can fall in [start, end], as a filter Parquet can push down.
+
+    Well-formed ``YYYYMMDD`` text orders like the dates it names, so a text
+    range on the raw column skips row groups and files outside the period;
+    rows whose date comes from the file name (NULL column) are kept, and with
+    ``iso_too`` so are ``YYYY-MM-DD`` texts of the period.  Only a pre-filter:
+    the exact date test runs after parsing.
+    """
+    lo, hi = start.replace("-", ""), end.replace("-", "")
+    raw = F.col("view_date")
+    cond = raw.isNull() | raw.between(F.lit(lo), F.lit(hi))
+    if iso_too:
+        cond = cond | raw.between(F.lit(start), F.lit(end))
+    return video_stats.where(cond)
+
+
 def quarantined_rows(video_stats: DataFrame) -> DataFrame:
     """Rows left out of the store because no usable date could be derived."""
     return (dated_rows(video_stats).where(F.col("view_date").isNull())

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdelta.operators.joins import lookup_join
 from snapdelta.session import scratch_path
 from snapdelta.sources.snapshots import SNAPSHOT_COLUMNS, SNAPSHOT_KEY, dated_rows
 from snapdelta.sources.tables import read_table
@@ -37,7 +38,7 @@ def merge_batch(batch: DataFrame, epoch_id: int, store: str, quarantine: str) ->
     days = fresh.select("view_date").distinct()
     current = read_or_none(spark, store)
     if current is not None:
-        touched = current.join(F.broadcast(days), "view_date", "left_semi").select(*STORE_COLUMNS)
+        touched = lookup_join(current, days, ["view_date"], "left_semi").select(*STORE_COLUMNS)
         fresh = fresh.unionByName(touched)
     replace_partitions(winners(fresh), store, ["view_date"])
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdelta.operators.joins import lookup_join
 from snapdelta.session import scratch_path
 from snapdelta.sources import responses
 from snapdelta.sources.snapshots import SNAPSHOT_COLUMNS
@@ -30,7 +31,7 @@ def process_batch(batch: DataFrame, epoch_id: int, out_dir: str, channels: DataF
     write_epoch(responses.invalid_responses(batch), f"{out_dir}/quarantine", epoch_id)
     landed = spark.read.parquet(f"{out_dir}/landing").drop("epoch")
     touched = batch.select(*DAY).distinct()
-    day_responses = landed.join(F.broadcast(touched), DAY, "left_semi")
+    day_responses = lookup_join(landed, touched, DAY, "left_semi")
     rows = responses.ingest_daily_statistics(day_responses).withColumn("raw_day", F.date_format("view_date", "yyyyMMdd"))
     marker = (touched.join(rows.select("channel", F.col("raw_day").alias("view_date")).distinct(), DAY, "left_anti")
               .select("channel", *[F.lit(None).cast("string").alias(c) for c in ["video_id"]],

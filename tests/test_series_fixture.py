@@ -131,3 +131,18 @@ def test_interpolated_differences_lead_null_and_trailing_repeat(spark):
 def test_calendar_day_diff_counts_missing_day_as_zero(snaps):
     c = series.add_calendar_day_diff(snaps).where("video_id = 'b'").orderBy("view_date")
     assert [(r.prev_views, r.daily_views) for r in c.collect()] == [(0, 50), (0, 60), (60, 0), (60, -5)]
+
+
+def test_distributed_rank_equals_window_rank(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql.window import Window
+
+    from snapdelta.operators.numbering import rank_rows
+    # Made-up rows: one large group, several small ones, ties on the value.
+    rows = [("big", f"v{i:04d}", i % 37) for i in range(3000)] + [(f"g{k}", f"w{k}", k) for k in range(20)]
+    df = spark.createDataFrame(rows, "g string, id string, x bigint")
+    order = [F.col("x").desc(), F.col("id").asc()]
+    got = {(r.g, r.id): r.r for r in rank_rows(df, ["g"], order, "r", ranges=7).collect()}
+    want = {(r.g, r.id): r.r for r in df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+            .collect()}
+    assert got == want
