@@ -11,3 +11,6 @@ from snapdelta.functions.columns import (
     watch_url,
     whole_number,
 )
+
+__all__ = ["THUMBNAIL_PREFIX", "WATCH_URL_PREFIX", "decimal_to_long", "half_even", "jst_date", "parse_yyyymmdd",
+           "thumbnail_url", "watch_url", "whole_number"]

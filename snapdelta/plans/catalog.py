@@ -200,7 +200,7 @@ def dataset_totals(spark: SparkSession, root: str) -> DataFrame:
     return out.select("channel", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
 
-# Reference SQL (DuckDB) over the landed tables, used to test the plans above.
+# The same results stated as DuckDB SQL over the landed tables; the tests compare each plan with its statement.
 VIDEO_MASTER_SQL = """
 WITH r AS (SELECT * FROM uploads QUALIFY row_number() OVER (PARTITION BY video_id
     ORDER BY fetched_at DESC, title DESC, published_at DESC NULLS LAST, duration_iso DESC NULLS LAST,
@@ -286,9 +286,8 @@ FROM channel_list c
 """
 
 # RE2 (DuckDB) has no Unicode word boundary and an ASCII-only \s, so the
-# reference SQL spells both out as classes.
+# statements below spell both out as classes.
 _RE2_SPACE = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]"
-_RE2_WORD = r"[\pL\pN\pM_]"
 
 
 def _re2_pattern(pattern: str) -> str:

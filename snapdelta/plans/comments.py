@@ -64,7 +64,7 @@ def comment_analysis_report(spark: SparkSession, root: str, out_dir: str | None
     return report
 
 
-# Reference SQL (DuckDB) over the landed tables, used to test the plans above.
+# The same results stated as DuckDB SQL over the landed tables; the tests compare each plan with its statement.
 _SPACES = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+"
 
 CLEAN_COMMENTS_SQL = f"""

@@ -157,7 +157,7 @@ def daily_ranking_report(spark: SparkSession, root: str, top_n: int = 10, out_di
     return report
 
 
-# Reference SQL (DuckDB) over the landed tables, used to test the plans above.
+# The same results stated as DuckDB SQL over the landed tables; the tests compare each plan with its statement.
 _SNAPS_CTE = "snaps AS (" + CANONICAL_SNAPSHOTS_SQL + ")"
 
 COMMON_DATES_SQL = "WITH " + _SNAPS_CTE + """

@@ -86,7 +86,7 @@ def write_playlist_map(spark: SparkSession, root: str, out_dir: str) -> None:
 
 
 
-# Reference SQL (DuckDB) over the landed tables, used to test the plans above.
+# The same results stated as DuckDB SQL over the landed tables; the tests compare each plan with its statement.
 INGEST_DAILY_STATISTICS_SQL = r"""
 WITH r AS (SELECT *, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
                                     AND json_type(body, '$.items') = 'ARRAY' END, false) AS valid

@@ -88,7 +88,7 @@ def playlist_ranking_report(spark: SparkSession, root: str, out_dir: str | None
     return report
 
 
-# Reference SQL (DuckDB) over the landed tables, used to test the plans above.
+# The same results stated as DuckDB SQL over the landed tables; the tests compare each plan with its statement.
 READ_RANKING_TSV_SQL = """
 SELECT row_id AS source_order, coalesce(thumbnail_url, '') AS thumbnail_url, coalesce(videoid, '') AS videoid,
   coalesce(title, '') AS title, coalesce(publish_date, '') AS publish_date,

@@ -180,7 +180,7 @@ def period_rollup(spark: SparkSession, root: str, start: str = "2026-01-01", end
              "sum_views", "sum_view_diff", "sum_likes", "sum_comments")
 
 
-# Reference SQL (DuckDB) over the landed tables, used to test the plans above.
+# The same results stated as DuckDB SQL over the landed tables; the tests compare each plan with its statement.
 CANONICAL_SNAPSHOTS_SQL = """
 WITH filled AS (
   SELECT source_file,

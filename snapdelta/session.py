@@ -16,6 +16,14 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Shuffles start wide enough that no partition spills at full scale;
+    # adaptive execution merges them toward the advisory size at run time.
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Broadcasts only happen behind the explicit row-count checks of
+    # operators.joins; keep Catalyst's own size-based choice modest.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
 }
 
 

@@ -1,4 +1,4 @@
-"""Each plan against its DuckDB reference SQL on the sf0.01 tables."""
+"""Each plan against its DuckDB statement of the same result, on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
@@ -96,6 +96,6 @@ def scale(request):
 
 
 @pytest.mark.parametrize("name,plan,sql", CASES, ids=[c[0] for c in CASES])
-def test_plan_matches_reference_sql(spark, scale, name, plan, sql):
+def test_plan_matches_sql(spark, scale, name, plan, sql):
     root = data_dir(scale)
     assert_same(plan(spark, root), duck(root), sql)
