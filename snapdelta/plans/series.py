@@ -16,12 +16,29 @@ DIFF_COLUMNS = ["channel", "video_id", "view_date", "view_count", "like_count",
 GAP_COLUMNS = SNAPSHOT_COLUMNS + ["view_diff", "diff_days"]
 
 
+# Session setting naming a written canonical store (see ingest.write_canonical_store).
+STORE_SETTING = "snapdelta.snapshot.store"
+
+
+def _store(spark: SparkSession) -> str | None:
+    return spark.conf.get(STORE_SETTING, None) or None
+
+
 def snapshots(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
-    """Canonical snapshot rows derived from the landed daily CSV rows.
+    """Canonical snapshot rows.
 
-    With ``start`` and ``end`` the scan is pre-filtered to the period (pushed
-    to Parquet); callers still apply the exact date range.
+    When the session names a written store (``snapdelta.snapshot.store``), it
+    is read directly and a period becomes partition pruning on ``view_date``.
+    Otherwise the rows are derived from the landed daily CSV rows, with the
+    period pushed to the Parquet scan as a pre-filter.  Callers still apply
+    the exact date range.
     """
+    store = _store(spark)
+    if store:
+        rows = spark.read.parquet(store)
+        if start is not None and end is not None:
+            rows = rows.where(F.col("view_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+        return rows.select(*SNAPSHOT_COLUMNS)
     vs = read_table(spark, root, "video_stats")
     if start is not None and end is not None:
         vs = raw_date_range(vs, start, end)
@@ -30,6 +47,9 @@ def snapshots(spark: SparkSession, root: str, start: str | None = None, end: str
 
 def days(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (channel, view_date) pairs with usable rows, from a pruned scan."""
+    store = _store(spark)
+    if store:
+        return spark.read.parquet(store).select("channel", "view_date").distinct()
     return snapshot_days(read_table(spark, root, "video_stats"))
 
 

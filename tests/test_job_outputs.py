@@ -130,3 +130,16 @@ def test_video_master_store_replaces_only_present_channels(spark, tmp_path):
     write_partitions(build_video_master(one.limit(1)), out, ["channel"])
     assert sorted(os.path.basename(p) for p in glob.glob(os.path.join(out, "channel=*"))) == channels
     assert spark.read.parquet(out).count() < catalog.build_video_master(spark, root).count()
+
+
+def test_plans_read_a_written_store_when_named(spark, tmp_path):
+    from snapdelta.plans import series
+    root, out = data_dir(ROOT), str(tmp_path / "store")
+    ingest.write_canonical_store(spark, root, out, "video_statistics")
+    derived = [rows_of(f(spark, root)) for f in (series.period_gains, series.counter_diffs, daily.top_movers)]
+    spark.conf.set(series.STORE_SETTING, f"{out}/store")
+    try:
+        stored = [rows_of(f(spark, root)) for f in (series.period_gains, series.counter_diffs, daily.top_movers)]
+    finally:
+        spark.conf.unset(series.STORE_SETTING)
+    assert stored == derived
