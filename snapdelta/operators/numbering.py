@@ -41,22 +41,20 @@ def rank_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence, out_col
     (group, range); a range's offset is the running count of the group's
     earlier ranges (a table of groups x ranges); rows are numbered inside
     their (group, range) cell and shifted by that offset.  No task ever holds
-    a whole group, however large.  The range assignment is pinned with a
-    reliable checkpoint (in the shared checkpoint folder), so the counts and
-    the numbering see the same ranges even when tasks are retried.
-    """
-    from snapdelta.operators.joins import lookup_join
-    from snapdelta.session import checkpoint_root
+    a whole group, however large.
 
-    checkpoint_root(df.sparkSession)
+    Counts and numbering read the same range exchange within one job, so
+    they agree on the ranges (the bounds live in the partitioner, also for
+    retried tasks).  The join on (group, range) needs no broadcast: each key
+    holds at most one range of rows.
+    """
     n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tagged = (df.repartitionByRange(n, *[F.col(c) for c in group_cols], *order)
-              .withColumn("__range", F.spark_partition_id())
-              .checkpoint(eager=True))
+              .withColumn("__range", F.spark_partition_id()))
     counts = tagged.groupBy(*group_cols, "__range").agg(F.count("*").alias("__n"))
     earlier = Window.partitionBy(*group_cols).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(earlier), F.lit(0))).drop("__n")
     inner = Window.partitionBy(*group_cols, "__range").orderBy(*order)
-    return (lookup_join(tagged, offsets, [*group_cols, "__range"], "inner")
+    return (tagged.join(offsets, [*group_cols, "__range"], "inner")
             .withColumn(out_col, (F.col("__off") + F.row_number().over(inner)).cast("int"))
             .drop("__range", "__off"))

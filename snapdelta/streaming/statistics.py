@@ -11,6 +11,8 @@ that its older rows are removed too, and readers skip the marker.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,11 +43,24 @@ def process_batch(batch: DataFrame, epoch_id: int, out_dir: str, channels: DataF
     out = rows.select("channel", "video_id", "view_count", "like_count", "comment_count", "video_url",
                       F.col("view_date").alias("view_date_typed"), "raw_day").unionByName(marker)
     replace_partitions(out, f"{out_dir}/snapshots", ["channel", "raw_day"])
-    status_days = responses.ingest_status(day_responses, channels)
+    # Status of every listed channel on the dates the batch touches, from all
+    # responses landed for those dates (the dates of one batch are few).
+    dates = [r.view_date for r in batch.select("view_date").distinct().collect()]
+    date_responses = landed.where(F.col("view_date").isin(*dates)) if dates else landed.limit(0)
+    typed_dates = [d for d in (responses_date(x) for x in dates) if d is not None]
+    status_days = responses.ingest_status(date_responses, channels, typed_dates)
     replace_partitions(status_days.withColumn("raw_day", F.date_format("view_date", "yyyyMMdd")),
                        f"{out_dir}/status", ["channel", "raw_day"])
 
 
+def responses_date(text: str | None) -> dt.date | None:
+    """A ``YYYYMMDD`` text as a date, or None."""
+    try:
+        return dt.datetime.strptime(text, "%Y%m%d").date() if text and len(text) == 8 and text.isdigit() else None
+    except ValueError:
+        return None
+
+
 def stream_ingest_statistics(spark: SparkSession, root: str, out_dir: str | None = None,
                              source_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the continuous ingestion over all landed responses, then return the snapshot rows."""

@@ -65,3 +65,8 @@ def test_statistics_stream_with_late_runs_and_restart(spark, tmp_path):
     move_in(staged, source, 1, 3)
     result = stream_ingest_statistics(spark, root, out, source_dir=source, max_files_per_trigger=1)
     assert same(responses.ingest_daily_statistics(resp).select(*SNAPSHOT_COLUMNS), result)
+    channels = read_table(spark, root, "channel_list").select("channel")
+    seen = resp.select(F.to_date("view_date", "yyyyMMdd").alias("view_date")).distinct()
+    batch_status = responses.ingest_status(resp, channels).join(seen, "view_date", "left_semi")
+    streamed = spark.read.parquet(f"{out}/status").select("channel", "view_date", "status")
+    assert same(batch_status.select("channel", "view_date", "status"), streamed)
