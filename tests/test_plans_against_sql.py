@@ -84,6 +84,8 @@ CASES += [
     ("ranking_input_audit", ranking.ranking_input_audit, ranking.RANKING_INPUT_AUDIT_SQL),
     ("playlist_ranking_report", ranking.playlist_ranking_report, ranking.PLAYLIST_RANKING_REPORT_SQL),
     ("daily_ranking_report", daily.daily_ranking_report, daily.DAILY_RANKING_REPORT_SQL),
+    ("align_schema", archive.align_schema, archive.ALIGN_SCHEMA_SQL),
+    ("migrate_legacy_archive", archive.migrate_legacy_archive, archive.MIGRATE_LEGACY_ARCHIVE_SQL),
 ]
 
 
