@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 from pyspark.sql.window import Window
 
 # Largest number of rows a lookup side may have to be broadcast.
@@ -47,8 +48,9 @@ def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str =
     if is_small:
         return big.join(F.broadcast(small), list(on), how)
     salt = "__salt"
-    salted_big = big.withColumn(
-        salt, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_buckets)))
+    # A deterministic salt (a hash of the row), so retried tasks route rows the same way.
+    hashable = [F.col(f.name) for f in big.schema.fields if not isinstance(f.dataType, MapType)]
+    salted_big = big.withColumn(salt, F.pmod(F.xxhash64(*hashable), F.lit(salt_buckets)))
     salted_small = small.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     return salted_big.join(salted_small, [*on, salt], how).drop(salt)
 

@@ -146,3 +146,14 @@ def test_distributed_rank_equals_window_rank(spark):
     want = {(r.g, r.id): r.r for r in df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
             .collect()}
     assert got == want
+
+
+def test_salted_fallback_matches_broadcast_join(spark):
+    from snapdelta.operators.joins import lookup_join
+    # Made-up rows: one hot key holding most rows, plus a map column that cannot be hashed.
+    big = spark.createDataFrame([("hot" if i % 4 else f"k{i % 7}", i, {"a": i}) for i in range(500)],
+                                "k string, v bigint, m map<string,bigint>")
+    small = spark.createDataFrame([("hot", 1), ("k0", 2), ("k3", 3)], "k string, w bigint")
+    via_broadcast = sorted((r.k, r.v, r.w) for r in lookup_join(big, small, ["k"], "left").collect())
+    via_salt = sorted((r.k, r.v, r.w) for r in lookup_join(big, small, ["k"], "left", max_rows=1).collect())
+    assert via_salt == via_broadcast
