@@ -8,8 +8,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from snapdelta.session import ensure_checkpoint_dir
-
 
 def data_dir(scale: str) -> str:
     """Folder of one scale (sf0.001, sf0.01 or sf0.1) below TEST_DATA_DIR."""
@@ -25,10 +23,10 @@ def spark() -> SparkSession:
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", "8g")
+               .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(session, os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
