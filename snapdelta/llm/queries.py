@@ -11,8 +11,12 @@ from snapdelta.llm.bpe import decode_documents, encode_documents
 from snapdelta.llm.exact_dedup import find_copies
 from snapdelta.llm.fingerprints import edit_fingerprints
 from snapdelta.llm.language import fit, language_of
+from snapdelta.llm.licenses import scan
+from snapdelta.llm.near_duplicates import find_near_copies
 from snapdelta.llm.packing import pack_documents
+from snapdelta.llm.personal_data import KINDS, find_personal_data
 from snapdelta.llm.sharding import shard_documents
+from snapdelta.llm.template_lines import drop_template_lines
 from snapdelta.sources.tables import read_table
 
 
@@ -62,3 +66,27 @@ def training_windows(spark: SparkSession, root: str, tokenizer_file: str | None
     """Where each piece of every document lies in windows of 2,048 tokens."""
     pieces = pack_documents(documents(spark, root), tokenizer_file or default_tokenizer(), end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licences named or stated in every document."""
+    return documents(spark, root).select("doc_id", scan(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the lines whose template an earlier document has."""
+    return drop_template_lines(documents(spark, root))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document, counted by kind and listed as kind:start:end."""
+    found = find_personal_data(documents(spark, root))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.lit(KINDS)[s["kind"]], s["start"], s["end"])), ",")
+    kinds = F.transform("base_spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near copies that each document belongs to, and how many documents are similar to it."""
+    return find_near_copies(documents(spark, root)).select("doc_id", "class_id", "links", "kept")
