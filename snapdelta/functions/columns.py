@@ -64,8 +64,11 @@ def decimal_to_long(text: str | Column) -> Column:
     ``'123.0'`` gives 123, ``'-5.9'`` gives -5, ``'abc'``, ``'1,234'`` and ``''`` give NULL.
     """
     t = F.trim(col_(text))
-    dec = t.try_cast("decimal(38,6)")
-    return dec.try_cast("bigint")
+    number = t.try_cast("decimal(38,6)")
+    # Casts round, so the fraction is cut from the text; an exponent leaves none to cut.
+    whole = F.regexp_replace(t, r"\.[0-9]*$", "")
+    cut = F.when(whole.rlike("[eE]"), number).when(whole.rlike("[0-9]"), whole.try_cast("decimal(38,0)")).otherwise(F.lit(0))
+    return F.when(number.isNotNull(), cut.try_cast("bigint"))
 
 
 def whole_number(text: str | Column) -> Column:
@@ -74,6 +77,18 @@ def whole_number(text: str | Column) -> Column:
     return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
 
 
+def is_json_object(text: str | Column) -> Column:
+    """Whether the whole text is one JSON object, with nothing after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), col_(text), F.lit("]"))) == 1
+    return F.coalesce(alone & F.json_object_keys(col_(text)).isNotNull(), F.lit(False))
+
+
+def json_array_size(text: str | Column, field: str) -> Column:
+    """Elements of the array ``field`` of a JSON object; NULL when it is missing or no array."""
+    value = F.try_variant_get(F.try_parse_json(col_(text)), f"$.{field}", "variant")
+    return F.when(F.schema_of_variant(value).startswith("ARRAY"), F.json_array_length(F.get_json_object(col_(text), f"$.{field}")))
+
+
 def half_even(value: str | Column, digits: int = 0) -> Column:
     """Round a double half to even on its computed value (as pandas does)."""
     scale = float(10 ** digits)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from snapdelta.functions.columns import WATCH_URL_PREFIX
-from snapdelta.operators.joins import lookup_join
 from snapdelta.operators.numbering import number_rows
 from snapdelta.sources.archive import (
     CURRENT_HEADER, MASTER_COLUMNS, MASTER_HEADER, archive_files, data_lines, file_headers,
@@ -25,14 +24,14 @@ def column_inventory(lines: DataFrame) -> DataFrame:
     digits = F.regexp_extract("path", r"([0-9]{8})\.csv$", 1)
     cols = h.select("path", F.when(digits != "", digits).alias("digits"),
                     F.posexplode("names").alias("pos", "column"))
-    present = cols.groupBy("path", "digits", "column").agg((F.min("pos") + 1).cast("int").alias("position"))
+    present = cols.where(F.col("column") != "").groupBy("path", "digits", "column").agg((F.min("pos") + 1).cast("int").alias("position"))
     first = present.groupBy("column").agg(
         F.min(F.struct(F.col("digits").isNull().alias("undated"), "digits", "path", "position")).alias("f"))
     order = Window.orderBy(F.col("f.undated"), F.col("f.digits"), F.col("f.path"), F.col("f.position"),
                            F.col("column"))
     # One row per distinct column name: a handful, so a global window is fine.
     ranks = first.select("column", F.row_number().over(order).cast("int").alias("first_seen"))
-    return lookup_join(present, ranks, ["column"], "inner").select("path", "column", "position", "first_seen")
+    return present.join(ranks, ["column"]).select("path", "column", "position", "first_seen")
 
 
 def schema_history(legacy_files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def schema_history(legacy_files: DataFrame, lines: DataFrame) -> DataFrame:
     Each file is compared with the channel's previous file (a window over the
     channel's files, one row per file), so only changes become rows.
     """
-    f = readable_files(legacy_files, lines).select("channel", "path", "file_date", F.array_distinct("names").alias("h"))
+    f = readable_files(legacy_files, lines).select("channel", "path", "file_date", F.array_remove(F.array_distinct("names"), "").alias("h"))
     by_file = Window.partitionBy("channel").orderBy("file_date", "path")
     f = f.withColumn("prev", F.lag("h").over(by_file)).withColumn("is_first", F.col("prev").isNull())
     events = F.when(F.col("is_first"), F.transform("h", lambda c: F.struct(c.alias("column"), F.lit("first").alias("event"))))\
@@ -55,7 +54,7 @@ def schema_history(legacy_files: DataFrame, lines: DataFrame) -> DataFrame:
     per_col = Window.partitionBy("channel", "column")
     always = (F.count("*").over(per_col) == 1) & (F.col("event") == "first")
     ev = ev.withColumn("event", F.when(always, F.lit("always")).otherwise(F.col("event")))
-    return (lookup_join(ev, latest, ["channel"], "inner")
+    return (ev.join(latest, ["channel"])
             .select("channel", "column", "event", "event_date",
                     F.array_contains("latest_h", F.col("column")).alias("present_now")))
 

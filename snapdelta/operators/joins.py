@@ -1,59 +1,13 @@
-"""Join and ranking building blocks that stay safe on skewed keys.
-
-The hot key of this data is the channel: one channel can hold a large share
-of all snapshot rows.  Per-channel facts (latest date, reporting month, ...)
-are therefore never joined by shuffling the big side on ``channel``; they are
-broadcast after a size check, and a salted shuffle join takes over when the
-small side turns out not to be small.
-"""
+"""Top-N building blocks that stay safe on very large groups."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 from pyspark.sql.window import Window
 
-# Largest number of rows a lookup side may have to be broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-DEFAULT_SALT_BUCKETS = 32
-
-
-def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Persist ``small`` and check that it has at most ``max_rows`` rows.
-
-    Counting at most ``max_rows + 1`` rows bounds the cost of the check.  The
-    persisted frame is returned so the join reuses what the check computed.
-    """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    n = small.limit(max_rows + 1).count()
-    return small, n <= max_rows
-
-
-def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-                max_rows: int = DEFAULT_BROADCAST_ROWS,
-                salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
-    """Join a large frame to a lookup frame on equal keys without hot-key tasks.
-
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti`` with ``big``
-    on the left.  Within the size bound the lookup side is broadcast, so the
-    big side is never shuffled.  Beyond it both sides are salted: each big row
-    gets one of ``salt_buckets`` salts and the lookup side is replicated once
-    per salt, so a hot key is spread over that many tasks.
-    """
-    small, is_small = fits_broadcast(small, max_rows)
-    if is_small:
-        return big.join(F.broadcast(small), list(on), how)
-    salt = "__salt"
-    # A deterministic salt (a hash of the row), so retried tasks route rows the same way.
-    hashable = [F.col(f.name) for f in big.schema.fields if not isinstance(f.dataType, MapType)]
-    salted_big = big.withColumn(salt, F.pmod(F.xxhash64(*hashable), F.lit(salt_buckets)))
-    salted_small = small.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return salted_big.join(salted_small, [*on, salt], how).drop(salt)
-
 
 def top_n_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], n: int | None,
                     rank_col: str = "rank") -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from snapdelta.session import checkpoint_root
+
 BLOCK_ROWS = 1 << 16
 
 
@@ -43,14 +45,14 @@ def rank_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence, out_col
     their (group, range) cell and shifted by that offset.  No task ever holds
     a whole group, however large.
 
-    Counts and numbering read the same range exchange within one job, so
-    they agree on the ranges (the bounds live in the partitioner, also for
-    retried tasks).  The join on (group, range) needs no broadcast: each key
+    The ranged rows are checkpointed first, because each new exchange samples
+    bounds of its own and counts and numbering must agree on them.  The join on (group, range) needs no broadcast: each key
     holds at most one range of rows.
     """
     n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
     tagged = (df.repartitionByRange(n, *[F.col(c) for c in group_cols], *order)
-              .withColumn("__range", F.spark_partition_id()))
+              .withColumn("__range", F.spark_partition_id()).checkpoint())
     counts = tagged.groupBy(*group_cols, "__range").agg(F.count("*").alias("__n"))
     earlier = Window.partitionBy(*group_cols).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(earlier), F.lit(0))).drop("__n")

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdelta.operators.joins import lookup_join, top_n_per_group
+from snapdelta.operators.joins import top_n_per_group
 
 D = r"\p{Nd}"
 YMD = rf"^({D}{{4}})[-/]({D}{{1,2}})[-/]({D}{{1,2}})$"
@@ -95,7 +97,7 @@ def playlist_pools(rows: DataFrame) -> DataFrame:
 def eligible_pools(rows: DataFrame, eligibility: DataFrame) -> DataFrame:
     """Pool rows of eligible playlists, with ``playlist_no``."""
     el = eligibility.where(F.col("verdict") == "eligible").select("playlist_name", "playlist_no")
-    return lookup_join(playlist_pools(rows), el, ["playlist_name"], "inner")
+    return playlist_pools(rows).join(el, ["playlist_name"])
 
 
 def playlist_metadata(rows: DataFrame, eligibility: DataFrame, shown_max: int = 10) -> DataFrame:
@@ -189,31 +191,23 @@ def ranking_input_audit(rows: DataFrame, first_k: int = 3) -> DataFrame:
                                       ["publish_date", "videoid", "playlist_name", "from_view_date", "to_view_date"]])
     parsed = date_parts(F.col("publish_date")).isNotNull()
 
-    def examples(cond: Column, value: str) -> Column:
-        picked = F.sort_array(F.collect_list(F.when(cond, F.struct("source_order", F.col(value).alias("v")))))
-        return F.transform(F.slice(picked, 1, first_k), lambda s: s["v"])
-
-    overall = t.agg(
-        F.count_if(~parsed).alias("n_bad"), examples(~parsed, "publish_date").alias("ex_bad"),
-        F.count_if(parsed & ~F.col("publish_date").rlike(ISO)).alias("n_non"),
-        examples(parsed & ~F.col("publish_date").rlike(ISO), "publish_date").alias("ex_non"))
-    overall_rows = overall.select(F.explode(F.array(
-        F.struct(F.lit("unparseable_date").alias("check"), F.lit("all").alias("scope"),
-                 F.col("n_bad").alias("count"), F.col("ex_bad").alias("examples")),
-        F.struct(F.lit("non_iso_date").alias("check"), F.lit("all").alias("scope"),
-                 F.col("n_non").alias("count"), F.col("ex_non").alias("examples")))).alias("r")).select("r.*")
+    def offending(rows: DataFrame, check: str, scope: Column, value: str) -> DataFrame:
+        return rows.select(F.lit(check).alias("check"), scope.alias("scope"), "source_order", F.col(value).alias("value"))
+
     named = t.where(F.col("playlist_name") != "")
     firsts = top_n_per_group(named, ["playlist_name", "videoid"], [F.col("source_order").asc()], None, "_occ")
-    dups = (firsts.where(F.col("_occ") > 1).groupBy("playlist_name")
-            .agg(F.count("*").alias("count"), examples(F.lit(True), "videoid").alias("examples"))
-            .select(F.lit("duplicate_ids").alias("check"), F.col("playlist_name").alias("scope"), "count",
-                    "examples"))
-    first_from = named.groupBy("playlist_name", "from_view_date").agg(F.min("source_order").alias("source_order"))
-    from_ex = first_from.groupBy("playlist_name").agg(
-        F.count("*").alias("n_from"), examples(F.lit(True), "from_view_date").alias("examples"))
-    n_to = named.groupBy("playlist_name").agg(F.count_distinct("to_view_date").alias("n_to"))
-    mixed = (from_ex.join(n_to, "playlist_name").withColumn("count", F.col("n_from") + F.col("n_to") - 2)
-             .select(F.lit("mixed_period").alias("check"), F.col("playlist_name").alias("scope"), "count",
-                     "examples"))
-    return (overall_rows.unionByName(dups).unionByName(mixed)
-            .where(F.col("count") > 0).select("check", "scope", F.col("count").cast("bigint"), "examples"))
+    periods = named.groupBy("playlist_name", "from_view_date").agg(F.min("source_order").alias("source_order"))
+    n_to = named.groupBy("playlist_name").agg((F.count_distinct("to_view_date") - 1).alias("more"))
+    found = reduce(DataFrame.unionByName, [
+        offending(t.where(~parsed), "unparseable_date", F.lit("all"), "publish_date"),
+        offending(t.where(parsed & ~F.col("publish_date").rlike(ISO)), "non_iso_date", F.lit("all"), "publish_date"),
+        offending(firsts.where(F.col("_occ") > 1), "duplicate_ids", F.col("playlist_name"), "videoid"),
+        offending(periods, "mixed_period", F.col("playlist_name"), "from_view_date")])
+    counts = found.groupBy("check", "scope").agg(F.count("*").alias("count"))
+    mixed = (counts.where("check = 'mixed_period'").join(n_to.withColumnRenamed("playlist_name", "scope"), "scope")
+             .select("check", "scope", (F.col("count") - 1 + F.col("more")).alias("count")))
+    counts = counts.where("check != 'mixed_period'").unionByName(mixed).where(F.col("count") > 0)
+    examples = (top_n_per_group(found, ["check", "scope"], [F.col("source_order").asc()], first_k, "_nth").groupBy("check", "scope")
+                .agg(F.sort_array(F.collect_list(F.struct("source_order", "value"))).alias("firsts")))
+    return counts.join(examples, ["check", "scope"]).select(
+        "check", "scope", F.col("count").cast("bigint"), F.transform("firsts", lambda s: s["value"]).alias("examples"))

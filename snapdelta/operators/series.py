@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from snapdelta.functions.columns import half_even, thumbnail_url
-from snapdelta.operators.joins import lookup_join
 from snapdelta.sources.snapshots import COUNTERS, SERIES_KEY
 
 
-
 def by_day() -> Window:
     """A video's snapshot rows in date order."""
     return Window.partitionBy(*SERIES_KEY).orderBy("view_date")
@@ -123,6 +121,18 @@ def last_complete_month(snaps: DataFrame) -> DataFrame:
                          F.last_day(month_start).alias("month_end"))
 
 
+def since(snaps: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each channel's snapshots from its ``start`` on, and every video's last one before it.
+
+    These are all rows that differences within the period need.  The earlier
+    rows shrink to one per video before they are shuffled.
+    """
+    rows = snaps.join(starts.select("channel", "start"), "channel")
+    last = F.max(F.struct("view_date", *[c for c in snaps.columns if c not in [*SERIES_KEY, "view_date"]])).alias("last")
+    earlier = rows.where(F.col("view_date") < F.col("start")).groupBy(*SERIES_KEY).agg(last).select(*SERIES_KEY, "last.*")
+    return rows.where(F.col("view_date") >= F.col("start")).select(*snaps.columns).unionByName(earlier.select(*snaps.columns))
+
+
 def monthly_gains(diffs: DataFrame, months: DataFrame) -> DataFrame:
     """Per video, sums of the counter differences dated in its channel's month.
 
@@ -131,7 +141,7 @@ def monthly_gains(diffs: DataFrame, months: DataFrame) -> DataFrame:
     shuffle key.
     """
     m = months.select("channel", "month_start", "month_end")
-    rows = lookup_join(diffs, m, ["channel"], "inner").where(
+    rows = diffs.join(m, ["channel"]).where(
         F.col("view_date").between(F.col("month_start"), F.col("month_end")))
     return rows.groupBy("channel", "video_id", "month_start").agg(
         *[F.coalesce(F.sum(f"{c}_diff"), F.lit(0)).cast("bigint").alias(g)
@@ -147,7 +157,7 @@ def recent_growth(diffs: DataFrame, n_days: int = 3, latest: DataFrame | None =
     not given).
     """
     latest = channel_latest_dates(diffs) if latest is None else latest
-    kept = lookup_join(diffs, latest, ["channel"], "inner").where(
+    kept = diffs.join(latest, ["channel"]).where(
         F.col("view_date") >= F.date_sub("latest_date", n_days - 1))
     prev = F.lag("view_count_diff").over(by_day())
     out = (kept.withColumn("prev_diff", prev)
@@ -169,10 +179,11 @@ def interpolate_gaps(diffs: DataFrame, value_col: str = "view_count_diff") -> Da
     base = diffs.select(*SERIES_KEY, "view_date", v.alias("v"))
     actual = F.when(F.col("v").isNotNull(), F.struct(F.col("view_date").alias("d"), F.col("v").alias("x")))
     upto = by_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = by_day().rowsBetween(1, Window.unboundedFollowing)
+    # The next actual day is the last one before, seen from the end: a running frame, linear in the days.
+    after = Window.partitionBy(*SERIES_KEY).orderBy(F.desc("view_date")).rowsBetween(Window.unboundedPreceding, -1)
     rows = (base.withColumn("a", actual)
             .withColumn("prev_a", F.last("a", ignorenulls=True).over(upto))
-            .withColumn("next_a", F.first("a", ignorenulls=True).over(after))
+            .withColumn("next_a", F.last("a", ignorenulls=True).over(after))
             .withColumn("next_date", F.lead("view_date").over(by_day())))
     last_day = F.coalesce(F.date_sub("next_date", 1), F.col("view_date"))
     days = rows.withColumn("day", F.explode(F.sequence("view_date", last_day)))

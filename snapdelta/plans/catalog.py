@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdelta.operators import cohort, genres, uploads
-from snapdelta.operators.joins import lookup_join, top_n_per_group
+from snapdelta.operators.joins import top_n_per_group
 from snapdelta.operators.series import period_gains as _period_gains
 from snapdelta.plans import series
 from snapdelta.plans.series import coverage_check, snapshots
@@ -128,7 +128,7 @@ def unclassified_report(spark: SparkSession, root: str, top_n: int = 20) -> Data
         F.count("*").alias("total_count"))
     uncl = top_n_per_group(ranked.where(F.col("genre") == genres.UNCLASSIFIED), ["channel"],
                            [F.col("rank_no").asc()], top_n, "_u")
-    return lookup_join(uncl, counts, ["channel"], "inner").select(
+    return uncl.join(counts, ["channel"]).select(
         "channel", "rank_no", "video_id", "title", "playlists_str", "views_gained", "unclassified_count",
         "total_count")
 

@@ -10,7 +10,7 @@ from snapdelta.operators.joins import global_top_n, top_n_per_group
 from snapdelta.plans.catalog import VIDEO_MASTER_SQL
 from snapdelta.plans.series import (
     BASELINE_INCREASE_SQL, CANONICAL_SNAPSHOTS_SQL, GAP_AWARE_DIFF_SQL, MONTHLY_GAINS_SQL, RECENT_GROWTH_SQL,
-    days, gap_aware_diff, snapshots)
+    days, snapshots)
 from snapdelta.sinks.files import write_csv_report
 from snapdelta.sources.catalog import build_video_master
 from snapdelta.sources.snapshots import SNAPSHOT_COLUMNS
@@ -84,7 +84,8 @@ def acceleration_top(spark: SparkSession, root: str, top_n: int = 10) -> DataFra
 
 def top_movers(spark: SparkSession, root: str, day: str = "2026-03-30", top_n: int = 20) -> DataFrame:
     """The videos with the largest view increase on ``day`` across channels."""
-    rows = gap_aware_diff(spark, root).where(
+    starts = days(spark, root).select("channel").distinct().withColumn("start", F.lit(day).cast("date"))
+    rows = series.add_gap_aware_diff(series.since(snapshots(spark, root), starts)).where(
         (F.col("view_date") == F.lit(day).cast("date")) & F.col("view_diff").isNotNull())
     top = global_top_n(rows, [F.col("view_diff").desc(), F.col("channel").asc(), F.col("video_id").asc()],
                        top_n, "rank")
@@ -94,8 +95,8 @@ def top_movers(spark: SparkSession, root: str, day: str = "2026-03-30", top_n: i
 
 def recent_growth_top(spark: SparkSession, root: str, top_n: int = 10, n_days: int = 3) -> DataFrame:
     """Per channel, the videos whose increase accelerated most on the latest day."""
-    s = snapshots(spark, root)
     latest = series.channel_latest_dates(days(spark, root))
+    s = series.since(snapshots(spark, root), latest.withColumn("start", F.date_sub("latest_date", n_days - 1)))
     rg = series.recent_growth(series.add_counter_diffs(s, ["view_count"]), n_days, latest)
     latest_rows = rg.where((F.col("view_date") == F.col("latest_date")) & F.col("diff_delta").isNotNull())
     top = top_n_per_group(latest_rows, ["channel"], [F.col("diff_delta").desc(), F.col("video_id").asc()],
@@ -109,8 +110,9 @@ def recent_growth_top(spark: SparkSession, root: str, top_n: int = 10, n_days: i
 
 def monthly_top(spark: SparkSession, root: str, top_n: int = 10) -> DataFrame:
     """Per channel, the videos that gained most views, likes and comments last month."""
-    s = snapshots(spark, root)
-    gains = series.monthly_gains(series.add_counter_diffs(s), series.last_complete_month(days(spark, root)))
+    months = series.last_complete_month(days(spark, root))
+    s = series.since(snapshots(spark, root), months.withColumnRenamed("month_start", "start"))
+    gains = series.monthly_gains(series.add_counter_diffs(s), months)
     long = gains.select("channel", "video_id", F.explode(F.array(
         F.struct(F.lit("views").alias("metric"), F.col("view_gain").alias("gain")),
         F.struct(F.lit("likes").alias("metric"), F.col("like_gain").alias("gain")),

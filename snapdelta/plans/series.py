@@ -17,23 +17,16 @@ GAP_COLUMNS = SNAPSHOT_COLUMNS + ["view_diff", "diff_days"]
 
 
 # Session setting naming a written canonical store (see ingest.write_canonical_store).
-STORE_SETTING = "snapdelta.snapshot.store"
-
-
-def _store(spark: SparkSession) -> str | None:
-    return spark.conf.get(STORE_SETTING, None) or None
-
-
-def snapshots(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def snapshots(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
+              store: str | None = None) -> DataFrame:
     """Canonical snapshot rows.
 
-    When the session names a written store (``snapdelta.snapshot.store``), it
-    is read directly and a period becomes partition pruning on ``view_date``.
+    A written ``store`` is read directly, and a period becomes partition
+    pruning on ``view_date``.
     Otherwise the rows are derived from the landed daily CSV rows, with the
     period pushed to the Parquet scan as a pre-filter.  Callers still apply
     the exact date range.
     """
-    store = _store(spark)
     if store:
         rows = spark.read.parquet(store)
         if start is not None and end is not None:
@@ -45,9 +38,8 @@ def snapshots(spark: SparkSession, root: str, start: str | None = None, end: str
     return _canonical(vs)
 
 
-def days(spark: SparkSession, root: str) -> DataFrame:
+def days(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Distinct (channel, view_date) pairs with usable rows, from a pruned scan."""
-    store = _store(spark)
     if store:
         return spark.read.parquet(store).select("channel", "view_date").distinct()
     return snapshot_days(read_table(spark, root, "video_stats"))
@@ -172,14 +164,16 @@ def last_complete_month(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_gains(spark: SparkSession, root: str) -> DataFrame:
     """Per video, counter gains in its channel's last complete month."""
-    return series.monthly_gains(series.add_counter_diffs(snapshots(spark, root)),
-                                series.last_complete_month(days(spark, root)))
+    months = series.last_complete_month(days(spark, root))
+    rows = series.since(snapshots(spark, root), months.withColumnRenamed("month_start", "start"))
+    return series.monthly_gains(series.add_counter_diffs(rows), months)
 
 
 def recent_growth(spark: SparkSession, root: str, n_days: int = 3) -> DataFrame:
     """Per channel, increases of the last ``n_days`` days and their change."""
     latest = series.channel_latest_dates(days(spark, root))
-    diffs = series.add_counter_diffs(snapshots(spark, root), ["view_count"])
+    starts = latest.withColumn("start", F.date_sub("latest_date", n_days - 1))
+    diffs = series.add_counter_diffs(series.since(snapshots(spark, root), starts), ["view_count"])
     return series.recent_growth(diffs, n_days, latest).select(
         "channel", "video_id", "view_date", "view_count", "view_count_diff", "diff_delta", "diff_delta_pct")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,6 +56,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def progress_path(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder below the checkpoint root where a job over ``source`` keeps its progress, the same in every run."""
+    return f"{checkpoint_root(spark)}/{purpose}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"

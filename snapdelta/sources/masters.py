@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdelta.functions.columns import jst_date
-from snapdelta.operators.joins import lookup_join, top_n_per_group
+from snapdelta.functions.columns import is_json_object, json_array_size, jst_date
+from snapdelta.operators.joins import top_n_per_group
 
 DOC_SCHEMA = "struct<updated_at: string, videos: array<string>>"
 VIDEO_SCHEMA = ("struct<videoId: string, channel: string, title: string, publishedAt: string, "
@@ -22,8 +22,8 @@ VIDEO_SCHEMA = ("struct<videoId: string, channel: string, title: string, publish
 
 def document_validity(docs: DataFrame) -> DataFrame:
     """Each document with ``valid`` and, when invalid, a ``reason``."""
-    is_object = F.coalesce(F.json_object_keys("body").isNotNull(), F.lit(False))
-    n_videos = F.json_array_length(F.get_json_object("body", "$.videos"))
+    is_object = is_json_object("body")
+    n_videos = json_array_size("body", "videos")
     reason = (F.when(~is_object, F.lit("not_json_object"))
               .when(n_videos.isNull(), F.lit("no_videos_array"))
               .when(n_videos == 0, F.lit("empty_videos")))
@@ -70,7 +70,7 @@ def catalog_changes(records: DataFrame) -> DataFrame:
     two = top_n_per_group(refreshes, ["channel"], [F.col("refresh").desc()], 2, "k")
     pairs = (two.groupBy("channel").agg(F.max("refresh").alias("current_date"), F.min("refresh").alias("previous_date"),
                                         F.count("*").alias("n")).where(F.col("n") == 2).drop("n"))
-    rows = lookup_join(r, pairs, ["channel"], "inner").where(
+    rows = r.join(pairs, ["channel"]).where(
         (F.col("refresh") == F.col("current_date")) | (F.col("refresh") == F.col("previous_date")))
     per_video = rows.groupBy("channel", "previous_date", "current_date", "video_id").agg(
         F.bool_or(F.col("refresh") == F.col("current_date")).alias("cur"),

@@ -12,20 +12,22 @@ from pyspark.sql.utils import AnalysisException
 from snapdelta.session import checkpoint_root
 
 
-def file_stream(spark: SparkSession, source: str, like: DataFrame, max_files_per_trigger: int | None,
-                name_glob: str | None = None) -> DataFrame:
-    """A Parquet file stream over the folder ``source`` with the schema of ``like``.
-
-    ``name_glob`` restricts the stream to matching file names in that folder.
-    """
+def file_stream(spark: SparkSession, source: str, like: DataFrame, max_files_per_trigger: int | None) -> DataFrame:
+    """A Parquet file stream over the folder or path pattern ``source`` with the schema of ``like``."""
     reader = spark.readStream.schema(like.schema)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
 
 
+def table_stream(spark: SparkSession, root: str, name: str, like: DataFrame, max_files_per_trigger: int | None) -> DataFrame:
+    """A stream over the table ``name`` below ``root``, be it one file or a folder of part files.
+
+    A stream's source must be a folder or a pattern; the bracket makes the table's own path a pattern.
+    """
+    return file_stream(spark, f"{root.rstrip('/')}/{name}.parque[t]", like, max_files_per_trigger)
+
+
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None before its first write."""
     try:
@@ -46,10 +48,10 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str])
      .partitionBy(*partition_cols).parquet(path))
 
 
-def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
+def write_epoch(df: DataFrame, path: str, epoch_id: int, by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows to ``<path>/epoch=<id>``; a replay overwrites the same folder."""
     df.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path)
+        "partitionOverwriteMode", "dynamic").partitionBy("epoch", *by).parquet(path)
 
 
 def run_until_done(query: StreamingQuery) -> None:

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdelta.operators.joins import lookup_join
-from snapdelta.session import scratch_path
+from snapdelta.session import progress_path
 from snapdelta.sources.snapshots import SNAPSHOT_COLUMNS, SNAPSHOT_KEY, dated_rows
 from snapdelta.sources.tables import read_table
-from snapdelta.streaming.common import file_stream, read_or_none, replace_partitions, run_until_done, write_epoch
+from snapdelta.streaming.common import (file_stream, read_or_none, replace_partitions, run_until_done, table_stream,
+                                        write_epoch)
 
 STORE_COLUMNS = ["source_file"] + SNAPSHOT_COLUMNS
 
@@ -35,10 +35,11 @@ def merge_batch(batch: DataFrame, epoch_id: int, store: str, quarantine: str) ->
     rows = dated_rows(batch)
     write_epoch(rows.where(F.col("view_date").isNull()).drop("view_date"), quarantine, epoch_id)
     fresh = rows.where(F.col("view_date").isNotNull()).select(*STORE_COLUMNS)
-    days = fresh.select("view_date").distinct()
     current = read_or_none(spark, store)
     if current is not None:
-        touched = lookup_join(current, days, ["view_date"], "left_semi").select(*STORE_COLUMNS)
+        # One batch touches few days; as literals they prune the store's partitions.
+        days = [row.view_date for row in fresh.select("view_date").distinct().collect()]
+        touched = current.where(F.col("view_date").isin(days)).select(*STORE_COLUMNS)
         fresh = fresh.unionByName(touched)
     replace_partitions(winners(fresh), store, ["view_date"])
 
@@ -52,11 +53,11 @@ def stream_snapshot_store(spark: SparkSession, root: str, out_dir: str | None =
     ``<out_dir>/_checkpoint``; rerunning with the same ``out_dir`` resumes
     where the last run stopped.
     """
-    out_dir = out_dir or scratch_path(spark, "snapshot-store")
+    out_dir = out_dir or progress_path(spark, "snapshot-store", source_dir or root)
     like = read_table(spark, root, "video_stats") if source_dir is None else spark.read.parquet(source_dir)
     store, quarantine = f"{out_dir}/store", f"{out_dir}/quarantine"
     if source_dir is None:
-        stream = file_stream(spark, root, like, max_files_per_trigger, name_glob="video_stats.parquet")
+        stream = table_stream(spark, root, "video_stats", like, max_files_per_trigger)
     else:
         stream = file_stream(spark, source_dir, like, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(lambda df, eid: merge_batch(df, eid, store, quarantine))

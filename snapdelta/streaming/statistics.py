@@ -16,12 +16,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdelta.operators.joins import lookup_join
-from snapdelta.session import scratch_path
+from snapdelta.session import progress_path
 from snapdelta.sources import responses
 from snapdelta.sources.snapshots import SNAPSHOT_COLUMNS
 from snapdelta.sources.tables import read_table
-from snapdelta.streaming.common import file_stream, read_or_none, replace_partitions, run_until_done, write_epoch
+from snapdelta.streaming.common import (file_stream, read_or_none, replace_partitions, run_until_done, table_stream,
+                                        write_epoch)
 
 DAY = ["channel", "view_date"]
 
@@ -29,11 +29,14 @@ DAY = ["channel", "view_date"]
 def process_batch(batch: DataFrame, epoch_id: int, out_dir: str, channels: DataFrame) -> None:
     """Land one micro-batch and re-derive the channel-days it touches."""
     spark = batch.sparkSession
-    write_epoch(batch, f"{out_dir}/landing", epoch_id)
+    write_epoch(batch, f"{out_dir}/landing", epoch_id, ["view_date"])
     write_epoch(responses.invalid_responses(batch), f"{out_dir}/quarantine", epoch_id)
-    landed = spark.read.parquet(f"{out_dir}/landing").drop("epoch")
+    # One batch touches few dates; as literals they prune the landed responses.
+    dates = [r.view_date for r in batch.select("view_date").distinct().collect()]
+    landed = (spark.read.schema(batch.schema).parquet(f"{out_dir}/landing").select(*batch.columns)
+              .where(F.col("view_date").isin(dates)))
     touched = batch.select(*DAY).distinct()
-    day_responses = lookup_join(landed, touched, DAY, "left_semi")
+    day_responses = landed.join(touched, DAY, "left_semi")
     rows = responses.ingest_daily_statistics(day_responses).withColumn("raw_day", F.date_format("view_date", "yyyyMMdd"))
     marker = (touched.join(rows.select("channel", F.col("raw_day").alias("view_date")).distinct(), DAY, "left_anti")
               .select("channel", *[F.lit(None).cast("string").alias(c) for c in ["video_id"]],
@@ -44,11 +47,9 @@ def process_batch(batch: DataFrame, epoch_id: int, out_dir: str, channels: DataF
                       F.col("view_date").alias("view_date_typed"), "raw_day").unionByName(marker)
     replace_partitions(out, f"{out_dir}/snapshots", ["channel", "raw_day"])
     # Status of every listed channel on the dates the batch touches, from all
-    # responses landed for those dates (the dates of one batch are few).
-    dates = [r.view_date for r in batch.select("view_date").distinct().collect()]
-    date_responses = landed.where(F.col("view_date").isin(*dates)) if dates else landed.limit(0)
+    # responses landed for those dates.
     typed_dates = [d for d in (responses_date(x) for x in dates) if d is not None]
-    status_days = responses.ingest_status(date_responses, channels, typed_dates)
+    status_days = responses.ingest_status(landed, channels, typed_dates)
     replace_partitions(status_days.withColumn("raw_day", F.date_format("view_date", "yyyyMMdd")),
                        f"{out_dir}/status", ["channel", "raw_day"])
 
@@ -64,11 +65,11 @@ def responses_date(text: str | None) -> dt.date | None:
 def stream_ingest_statistics(spark: SparkSession, root: str, out_dir: str | None = None,
                              source_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the continuous ingestion over all landed responses, then return the snapshot rows."""
-    out_dir = out_dir or scratch_path(spark, "statistics-stream")
+    out_dir = out_dir or progress_path(spark, "statistics-stream", source_dir or root)
     like = read_table(spark, root, "stat_responses") if source_dir is None else spark.read.parquet(source_dir)
     channels = read_table(spark, root, "channel_list").select("channel")
     if source_dir is None:
-        stream = file_stream(spark, root, like, max_files_per_trigger, name_glob="stat_responses.parquet")
+        stream = table_stream(spark, root, "stat_responses", like, max_files_per_trigger)
     else:
         stream = file_stream(spark, source_dir, like, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(lambda df, eid: process_batch(df, eid, out_dir, channels))

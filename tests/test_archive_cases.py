@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from snapdelta.operators import archive
 from snapdelta.sources import archive as src
 
@@ -145,3 +147,15 @@ def test_migration_plan_actions(spark):
                    "20260920.csv": ("wrong_header", 0, "skip_broken"), "20260921.csv": ("empty", 0, "skip_broken")}
     again = {r.path[-12:]: r.action for r in archive.migration_plan(lf, ll, target, overwrite=True).collect()}
     assert again["20260919.csv"] == "write"
+
+
+def test_alignment_with_a_blank_header_cell(spark):
+    lf, ll = landed(spark, {P: ["videoId,,viewCount", "vid1,junk,77"]})
+    lines = {r.line_no: r.line for r in archive.align_schema(lf, ll).collect()}
+    assert lines[2].split(",")[:2] == ["vid1", "77"]
+    assert {r.column: r.position for r in archive.column_inventory(ll).collect()} == {"videoId": 1, "viewCount": 3}
+
+
+def test_only_one_carriage_return_is_removed(spark):
+    line = spark.createDataFrame([("a\r\r",)], "line string").select(src.without_cr(F.col("line"))).first()[0]
+    assert line == "a\r"

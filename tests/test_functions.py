@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from snapdelta.functions import columns
 from snapdelta.functions.columns import decimal_to_long, jst_date, thumbnail_url
 from snapdelta.functions.durations import duration_seconds, video_type
 from snapdelta.operators import genres
@@ -58,3 +59,18 @@ def test_genre_rule_order_and_fallback(spark):
                                 ("ＬＩＶＥ",), (None,)], "t string")
     got = [r[0] for r in df.select(genres.classify_genre(F.col("t"))).collect()]
     assert got == ["歌ってみた", "未分類", "踊ってみた", "未分類", "オリジナル曲/MV", "未分類", "未分類"]
+
+
+def test_decimal_counters_are_cut_not_rounded(spark):
+    cases = {"1.9999999": 1, "0.9999999": 0, "-5.9": -5, ".5": 0, "-.5": 0, "7.": 7, "123.0": 123, ".": None, "1.5e3": 1500, "abc": None,
+             "99999999999999999999.5": None}
+    got = spark.createDataFrame([(t,) for t in cases], "t string").select("t", columns.decimal_to_long("t").alias("n")).collect()
+    assert {r.t: r.n for r in got} == cases
+
+
+def test_json_objects_must_stand_alone_and_hold_an_array(spark):
+    cases = {'{"items": [1, 2]}': (True, 2), '{"items": []} more': (False, None), '{"items": "[]"}': (True, None), "[]": (False, None),
+             '{"items": [1]}, {"items": []}': (False, None), "<html>": (False, None), '{"other": 1}': (True, None)}
+    got = spark.createDataFrame([(t,) for t in cases], "t string").select(
+        "t", columns.is_json_object("t").alias("ok"), columns.json_array_size("t", "items").alias("n")).collect()
+    assert {r.t: (r.ok, r.n if r.ok else None) for r in got} == cases

@@ -132,14 +132,9 @@ def test_video_master_store_replaces_only_present_channels(spark, tmp_path):
     assert spark.read.parquet(out).count() < catalog.build_video_master(spark, root).count()
 
 
-def test_plans_read_a_written_store_when_named(spark, tmp_path):
+def test_snapshots_can_come_from_a_written_store(spark, tmp_path):
     from snapdelta.plans import series
     root, out = data_dir(ROOT), str(tmp_path / "store")
     ingest.write_canonical_store(spark, root, out, "video_statistics")
-    derived = [rows_of(f(spark, root)) for f in (series.period_gains, series.counter_diffs, daily.top_movers)]
-    spark.conf.set(series.STORE_SETTING, f"{out}/store")
-    try:
-        stored = [rows_of(f(spark, root)) for f in (series.period_gains, series.counter_diffs, daily.top_movers)]
-    finally:
-        spark.conf.unset(series.STORE_SETTING)
-    assert stored == derived
+    assert rows_of(series.snapshots(spark, root, store=f"{out}/store")) == rows_of(series.snapshots(spark, root))
+    assert rows_of(series.days(spark, root, f"{out}/store")) == rows_of(series.days(spark, root))

@@ -14,8 +14,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from snapdelta.operators import daily, series
+from snapdelta.operators.numbering import rank_rows
 from snapdelta.sources.snapshots import canonical_snapshots
 
 DAYS = ["20260130", "20260131", "20260201", "20260202", "20260203"]
@@ -134,10 +137,7 @@ def test_calendar_day_diff_counts_missing_day_as_zero(snaps):
 
 
 def test_distributed_rank_equals_window_rank(spark):
-    from pyspark.sql import functions as F
-    from pyspark.sql.window import Window
 
-    from snapdelta.operators.numbering import rank_rows
     # Made-up rows: one large group, several small ones, ties on the value.
     rows = [("big", f"v{i:04d}", i % 37) for i in range(3000)] + [(f"g{k}", f"w{k}", k) for k in range(20)]
     df = spark.createDataFrame(rows, "g string, id string, x bigint")
@@ -148,12 +148,18 @@ def test_distributed_rank_equals_window_rank(spark):
     assert got == want
 
 
-def test_salted_fallback_matches_broadcast_join(spark):
-    from snapdelta.operators.joins import lookup_join
-    # Made-up rows: one hot key holding most rows, plus a map column that cannot be hashed.
-    big = spark.createDataFrame([("hot" if i % 4 else f"k{i % 7}", i, {"a": i}) for i in range(500)],
-                                "k string, v bigint, m map<string,bigint>")
-    small = spark.createDataFrame([("hot", 1), ("k0", 2), ("k3", 3)], "k string, w bigint")
-    via_broadcast = sorted((r.k, r.v, r.w) for r in lookup_join(big, small, ["k"], "left").collect())
-    via_salt = sorted((r.k, r.v, r.w) for r in lookup_join(big, small, ["k"], "left", max_rows=1).collect())
-    assert via_salt == via_broadcast
+def test_full_ranks_of_many_rows_with_other_columns(spark):
+    """Enough rows that two samples of the range bounds would differ."""
+    rows = spark.range(1_000_000).select((F.col("id") % 3).alias("g"), "id", F.xxhash64("id").alias("v"), F.repeat(F.lit("x"), 40).alias("note"))
+    ranked = rank_rows(rows, ["g"], [F.col("v").desc(), F.col("id").asc()], "r", ranges=8)
+    plain = F.row_number().over(Window.partitionBy("g").orderBy(F.col("v").desc(), F.col("id").asc()))
+    assert ranked.count() == 1_000_000
+    assert ranked.withColumn("want", plain).where("r != want").count() == 0
+
+
+def test_period_rows_keep_the_last_earlier_snapshot(spark):
+    snaps = spark.createDataFrame([("c", "a", dt.date(2026, 1, d), d * 10) for d in (1, 2, 5, 6)] + [("c", "b", dt.date(2026, 1, 6), 7)],
+                                  "channel string, video_id string, view_date date, view_count bigint")
+    starts = spark.createDataFrame([("c", dt.date(2026, 1, 5))], "channel string, start date")
+    kept = {(r.video_id, r.view_date.day) for r in series.since(snaps, starts).collect()}
+    assert kept == {("a", 2), ("a", 5), ("a", 6), ("b", 6)}

@@ -70,3 +70,16 @@ def test_statistics_stream_with_late_runs_and_restart(spark, tmp_path):
     batch_status = responses.ingest_status(resp, channels).join(seen, "view_date", "left_semi")
     streamed = spark.read.parquet(f"{out}/status").select("channel", "view_date", "status")
     assert same(batch_status.select("channel", "view_date", "status"), streamed)
+
+
+def test_streams_read_tables_stored_as_folders_and_resume(spark, tmp_path):
+    root = str(tmp_path / "landed")
+    for name in ["video_stats", "stat_responses", "channel_list"]:
+        read_table(spark, data_dir("sf0.001"), name).repartition(3).write.parquet(f"{root}/{name}.parquet")
+    want = canonical_snapshots(read_table(spark, root, "video_stats")).select(*SNAPSHOT_COLUMNS)
+    assert want.count() > 0
+    assert same(want, stream_snapshot_store(spark, root))
+    assert same(want, stream_snapshot_store(spark, root))  # nothing new has landed
+    ingested = responses.ingest_daily_statistics(read_table(spark, root, "stat_responses"))
+    assert ingested.count() > 0
+    assert same(stream_ingest_statistics(spark, root), ingested)
