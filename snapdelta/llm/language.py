@@ -14,6 +14,7 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,16 +77,17 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
     number = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
     sample = known.withColumn("number", number).where(F.col("number") <= per_language).select("lang", "text")
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                for features in trigrams(text):
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+                for features in trigrams(text.as_py()):
                     sums[lang] = sums.get(lang, 0) + np.bincount(features, minlength=FEATURES)
-        yield pd.DataFrame({"lang": list(sums), "counts": [v.astype("<i8").tobytes() for v in sums.values()]})
+        packed = [v.astype("<i8").tobytes() for v in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), pa.array(packed, pa.binary())], ["lang", "counts"])
 
     counts: dict[str, np.ndarray] = {}
-    for lang, data in sample.mapInPandas(count, "lang string, counts binary").collect():
+    for lang, data in sample.mapInArrow(count, "lang string, counts binary").collect():
         counts[lang] = counts.get(lang, 0) + np.frombuffer(data, dtype="<i8")
     languages = sorted(counts)
     if not languages:
