@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 FEATURES = 1 << 14
 CHUNK = 1 << 20
 SAMPLE_PER_LANGUAGE = 2000
+DRAWS = 1 << 40
 AMBIGUOUS_GAP = 0.1
 UNDETERMINED = "und"
 LETTERS_ONLY = bytes(c if chr(c).isalpha() or c > 127 else 32 for c in range(256))
@@ -69,12 +70,18 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most ``per_language`` rows of each language, chosen by a hash of the text.
+    """Learn from ``text`` and ``lang`` of at most ``per_language`` rows of each language, chosen by a hash of the row.
 
     Rows without text or language teach nothing; without any others, every text is undetermined.
     """
-    known = labelled.where("text is not null and lang is not null").select("lang", "text")
-    number = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
+    row = F.xxhash64(*[F.col(f"`{c}`") for c in labelled.columns])
+    known = labelled.where("text is not null and lang is not null").select("lang", "text", row.alias("row"))
+    # Each language first shrinks to about twice the sample where its rows lie, so that no task gets all of them.
+    cuts = {lang: min(DRAWS, 2 * per_language * DRAWS // rows + 1) for lang, rows in known.groupBy("lang").count().collect()}
+    if cuts:
+        cut = F.create_map(*[F.lit(x) for pair in cuts.items() for x in pair])[F.col("lang")]
+        known = known.where(F.pmod("row", F.lit(DRAWS)) < cut)
+    number = F.row_number().over(Window.partitionBy("lang").orderBy("row"))
     sample = known.withColumn("number", number).where(F.col("number") <= per_language).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
