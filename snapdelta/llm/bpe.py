@@ -63,26 +63,22 @@ class Codec:
         self.splits = regex.compile(WORDS)
         self.special_splits = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
-    def rank(self, word: str, at: list[int], i: int) -> int:
-        """The rank of the parts that start at boundaries i and i + 1."""
-        if i < 0 or i + 2 >= len(at):
-            return NO_RANK
-        return self.ranks.get((word[at[i]:at[i + 1]], word[at[i + 1]:at[i + 2]]), NO_RANK)
-
     def encode_word(self, word: str) -> list[int]:
         """The ids of one word."""
         word = word.encode().decode("latin-1").translate(self.alphabet)
         if len(word) > SHORT_WORD:
             return self.encode_long_word(word)
+        rank_of = self.ranks.get
         at = list(range(len(word) + 1))
-        ranks = [self.rank(word, at, i) for i in range(len(word) - 1)]
+        ranks = [rank_of(pair, NO_RANK) for pair in zip(word, word[1:])]
         while ranks and (least := min(ranks)) < NO_RANK:
             i = ranks.index(least)
             del at[i + 1], ranks[i]
+            merged = word[at[i]:at[i + 1]]
             if i < len(ranks):
-                ranks[i] = self.rank(word, at, i)
+                ranks[i] = rank_of((merged, word[at[i + 1]:at[i + 2]]), NO_RANK)
             if i:
-                ranks[i - 1] = self.rank(word, at, i - 1)
+                ranks[i - 1] = rank_of((word[at[i - 1]:at[i]], merged), NO_RANK)
         return [self.ids[word[a:b]] for a, b in zip(at, at[1:])]
 
     def encode_long_word(self, word: str) -> list[int]:
