@@ -125,7 +125,7 @@ def test_long_words_merge_like_short_ones():
     codec = bpe.codec(open(default_tokenizer(), encoding="utf-8").read())
     for seed in range(50):
         word = "".join(random.Random(seed).choices("abelnorst", k=60))
-        assert codec.encode_long_word(word) == codec.encode_word(word)
+        assert codec.merge_long_word([codec.byte_ids[b] for b in word.encode()]) == codec.encode_word(word)
 
 
 def test_best_fit_takes_the_tightest_window():
