@@ -79,8 +79,8 @@ def quarantined_rows(video_stats: DataFrame) -> DataFrame:
             .withColumn("reason", F.lit("unusable_view_date")))
 
 
-def canonical_snapshots(video_stats: DataFrame) -> DataFrame:
-    """Canonical snapshot rows from typed daily CSV rows.
+def latest_rows(video_stats: DataFrame) -> DataFrame:
+    """Canonical snapshot rows from typed daily CSV rows, with the file that each comes from.
 
     Per (channel, video_id, view_date) the row of the greatest ``source_file``
     wins; remaining ties go to the greatest counters, then URL (NULL lowest).
@@ -90,5 +90,10 @@ def canonical_snapshots(video_stats: DataFrame) -> DataFrame:
     rows = dated_rows(video_stats).where(F.col("view_date").isNotNull())
     best = F.max(F.struct("source_file", "view_count", "like_count", "comment_count", "video_url"))
     return (rows.groupBy(*SNAPSHOT_KEY).agg(best.alias("b"))
-            .select("channel", "video_id", "b.view_count", "b.like_count", "b.comment_count",
+            .select("b.source_file", "channel", "video_id", "b.view_count", "b.like_count", "b.comment_count",
                     "b.video_url", "view_date"))
+
+
+def canonical_snapshots(video_stats: DataFrame) -> DataFrame:
+    """Canonical snapshot rows: one per channel, video and day."""
+    return latest_rows(video_stats).drop("source_file")
