@@ -19,8 +19,14 @@ from snapdelta.llm.staging import stage
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents with a recognisable language; texts that are null or have no letters go."""
-    return docs.where(language_of(F.col("text"), fit(docs))["lang_pred"] != UNDETERMINED)
+    """Keep documents with a recognisable language; texts that are null or have no letters go.
+
+    Where no document is labelled, there is no language to compare with, and every text with letters stays.
+    """
+    model = fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language_of(F.col("text"), model)["lang_pred"] != UNDETERMINED)
 
 
 def drop_exact(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

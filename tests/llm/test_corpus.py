@@ -230,3 +230,10 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{root}/documents.parquet")
     assert {r.doc_id for r in corpus_pipeline.run(spark, root).select("doc_id").collect()} == set(range(20))
     assert os.listdir(root) == ["documents.parquet"]
+
+
+def test_unlabelled_documents_with_letters_stay(spark, odd):
+    unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, unlabelled, "")
+    assert kept.columns == odd.columns
+    assert sorted(r.text for r in kept.collect()) == sorted(r[1] for r in odd_rows() if any(map(str.isalpha, r[1] or "")))
