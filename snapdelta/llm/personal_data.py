@@ -2,8 +2,8 @@
 
 Addresses, IPs, card and phone numbers that match a pattern are seeds.  The two words before a seed are a lexical
 pattern.  Patterns and the identifiers that follow them form a graph, which is scored in rounds: a pattern
-counts as much as the share of its identifiers that are known to be of one kind, and an identifier that only
-follows trusted patterns becomes known.  Its places are then reported too.
+counts as much as the share of its identifiers that are known to be of one kind.  What follows a trusted pattern is
+reported there.  An identifier becomes known, and is reported everywhere, when all its patterns together speak for it.
 """
 
 from __future__ import annotations
@@ -80,31 +80,60 @@ def placed_matches(rows: DataFrame) -> DataFrame:
             .select("row", "kind", "start", "end", "value", "context", "seed"))
 
 
+def log_odds(share: Column) -> Column:
+    return F.log(share / (1 - share))
+
+
+def weigh_contexts(known: DataFrame) -> DataFrame:
+    """Contexts with enough identifiers to judge by: what a trusted one suggests, its trust, and the share of each kind."""
+    counts = [F.count_if(F.col("kind") == k) for k in range(len(KINDS))]
+    # An unknown identifier counts half against a context: it may be what is sought.
+    weight = F.count("kind") + (F.count("*") - F.count("kind")) / 2
+    return (known.where("context != ''").groupBy("context").agg(F.array(*counts).alias("counts"), weight.alias("weight"), F.count("*").alias("all"))
+            .where(F.col("all") >= LEAST_SEEDS).withColumn("most", F.array_max("counts")).withColumn("trust", F.col("most") / F.col("weight"))
+            .withColumn("suggests", F.when((F.col("most") >= LEAST_SEEDS) & (F.col("trust") >= LEAST_TRUST),
+                                           (F.array_position("counts", F.col("most")) - 1).cast("int"))))
+
+
+def known_values(known: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Unknown identifiers that follow a trusted context and that all their contexts together speak for: value and learned.
+
+    A context speaks for a kind by how much more often the kind follows it than it occurs at all, and against it by how
+    much less often.  Contexts with few identifiers say nothing, and those with few seeds never speak for a kind.
+    """
+    unknown = known.where("kind is null").select("context", "value")
+    sought = unknown.join(contexts.where("suggests is not null"), "context", "left_semi").select("value").distinct()
+    total = known.agg(F.count("*"), *[F.count_if(F.col("kind") == k) for k in range(len(KINDS))]).first()
+    scores = []
+    for k, count in enumerate(total[1:]):
+        usual = F.lit((count + 1) / (total[0] + 2))
+        against = F.least(log_odds((F.col("counts")[k] + usual) / (F.col("weight") + 1)) - log_odds(usual), F.lit(0.0))
+        suggested = F.col("suggests") == k
+        says = F.when(suggested, log_odds(F.least("trust", F.lit(0.999))) - log_odds(usual)).otherwise(against)
+        scores.append(F.when(F.max(suggested), log_odds(usual) + F.sum(says)))
+    return (unknown.join(sought, "value").join(contexts, "context").groupBy("value").agg(F.array(*scores).alias("scores"))
+            .withColumn("best", F.array_max("scores")).where(F.col("best") >= log_odds(F.lit(LEAST_TRUST)) - 1e-9)
+            .select("value", (F.array_position("scores", F.col("best")) - 1).cast("int").alias("learned")))
+
+
 def learn_identifiers(found: DataFrame) -> DataFrame:
-    """Identifiers that no pattern matches but trusted contexts vouch for: value and kind."""
-    links = stage(found.where("context != ''").groupBy("context", "value").agg(F.min(F.when(F.col("seed"), F.col("kind"))).alias("kind")),
-                  "contexts")
+    """Places of identifiers that no pattern matches but contexts vouch for: context, value and kind."""
+    links = stage(found.groupBy("context", "value").agg(F.min(F.when(F.col("seed"), F.col("kind"))).alias("kind")), "contexts")
     known = links
     for _ in range(ROUNDS):
-        counts = [F.count_if(F.col("kind") == k) for k in range(len(KINDS))]
-        # An unknown identifier counts half against a context: it may be what is sought.
-        trust = (known.groupBy("context").agg(F.greatest(*counts).alias("most"), F.count("kind").alias("seeds"), F.count("*").alias("all"),
-                                              F.array_position(F.array(*counts), F.greatest(*counts)).alias("best"))
-                 .where(F.col("most") >= LEAST_SEEDS)
-                 .select("context", (F.col("best") - 1).cast("int").alias("suggests"),
-                         (F.col("most") / (F.col("seeds") + (F.col("all") - F.col("seeds")) / 2)).alias("trust")))
-        learned = (known.where("kind is null").join(trust, "context", "left").groupBy("value")
-                   .agg(F.min(F.coalesce("trust", F.lit(0.0))).alias("least"), F.min("suggests").alias("low"), F.max("suggests").alias("high"))
-                   .where((F.col("least") >= LEAST_TRUST) & (F.col("low") == F.col("high"))).select("value", F.col("low").alias("learned")))
-        known = stage(known.join(learned, "value", "left").select("context", "value", F.coalesce("kind", "learned").alias("kind")), "contexts")
+        contexts = stage(weigh_contexts(known), "context-weights")
+        learned = known_values(known, contexts)
+        here = contexts.where("suggests is not null").select("context", "suggests")
+        known = stage(known.join(learned, "value", "left").join(here, "context", "left")
+                      .select("context", "value", F.coalesce("kind", "suggests", "learned").alias("kind")), "contexts")
     seeds = links.where("kind is not null").select("value").distinct()
-    return known.where("kind is not null").select("value", "kind").distinct().join(seeds, "value", "left_anti")
+    return known.where("kind is not null").join(seeds, "value", "left_anti").select("context", "value", "kind")
 
 
 def _spans(rows: DataFrame) -> DataFrame:
     """Every seed and learned identifier: row, start, kind, end and seed."""
     found = stage(placed_matches(rows), "identifiers")
-    learned = found.where("not seed").drop("kind").join(learn_identifiers(found), "value")
+    learned = found.where("not seed").drop("kind").join(learn_identifiers(found), ["context", "value"])
     return found.where("seed").unionByName(learned).select("row", "start", "kind", "end", "seed")
 
 

@@ -169,6 +169,16 @@ def test_personal_data_is_found_masked_and_learned(spark, odd, empty):
     assert learned[9] == [0] and learned[10] == [] and learned[0] == [0]
 
 
+def test_identifiers_are_learned_from_all_their_contexts(spark):
+    # Made up: addresses of nobody, and a number that mostly follows words that no address follows.
+    texts = [f"please mail to u{i}@mail.example.com now" for i in range(40)] + [f"see chapter {i} and verse {i} or also page {i}" for i in range(40)]
+    odd_ones = ["please mail to ann4@intranet today", "we met ann4@intranet there", "ann4@intranet", "please mail to 7 today"]
+    docs = spark.createDataFrame(list(enumerate(odd_ones + texts)), "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start) for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
+    assert [found[i] for i in range(4)] == [[(0, 15)], [(0, 7)], [(0, 0)], [(0, 15)]]
+    assert all(found[i + 44] == [] for i in range(40))
+
+
 def test_near_copies_match_brute_force(spark, odd, empty):
     base = [sentence(i, 120).split() for i in range(6)]
     texts = [" ".join(w if random.Random(i * 999 + k).random() > 0.004 * (i % 9) else "new" for k, w in enumerate(base[i % 6])) for i in range(240)]
