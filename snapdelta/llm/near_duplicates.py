@@ -3,7 +3,8 @@
 A text is the set of its runs of five words.  In every run of the join, each set picks one shingle by a random
 order that all sets share, so two sets pick the same one with the probability of their similarity.  Sets
 that picked alike meet in a bucket.  A bucket that is too large is split by a further pick, and so on; a
-small one is compared pair by pair.  Repeated runs bring the share of pairs found to the target.
+small one is compared pair by pair.  Every split is made in several ways, so that a pair parted by one still meets in
+another, and repeated runs bring the share of pairs found to the target in buckets of any size.
 """
 
 from __future__ import annotations
@@ -24,11 +25,14 @@ WORDS = 5
 SIMILARITY = 0.8
 RUNS = 6
 DEPTH = 3
+BRANCHES = 2
+PICKS = 1 + BRANCHES * (DEPTH - 1)
+SLOTS = RUNS * BRANCHES ** (DEPTH - 1)
 BUCKET = 1000
 COLUMNS = 1 << 13
 NO_ID = (1 << 63) - 1
 RADIX = np.uint64(0x9E3779B97F4A7C15)
-ORDERS = np.random.default_rng(5).integers(1, 1 << 63, size=(RUNS * DEPTH, 1), dtype=np.uint64) | np.uint64(1)
+ORDERS = np.random.default_rng(5).integers(1, 1 << 63, size=(RUNS * PICKS, 1), dtype=np.uint64) | np.uint64(1)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -55,7 +59,7 @@ def shingles(text: str) -> np.ndarray:
 
 
 def picks(text: str | None) -> list[int]:
-    """The shingle that a text picks in each order, ``DEPTH`` orders a run; none without words."""
+    """The shingle that a text picks in each order, ``PICKS`` orders a run; none without words."""
     hashes = shingles(text or "")
     return mixed(hashes * ORDERS).min(axis=1).astype(np.int64).tolist() if len(hashes) else []
 
@@ -95,24 +99,28 @@ def sized(rows: DataFrame, key: str) -> DataFrame:
 
 
 def choose_buckets(nodes: DataFrame) -> DataFrame:
-    """The buckets that each text is compared in: node, run, bucket, own, low and high.
+    """The buckets that each text is compared in: node, slot, bucket, own, low and high.
 
-    Texts that still agree after ``DEPTH`` picks are dealt to blocks (own), and each pair of blocks (low, high) is compared
+    A slot is a run and the branch taken at each split; a text has one bucket in it at most.  Texts that still agree after ``DEPTH`` picks are dealt to blocks (own), and each pair of blocks (low, high) is compared
     apart, so that no pair is lost and no task gets more than ``BUCKET`` texts.
     """
-    runs = F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda r: F.slice("picks", r * DEPTH + 1, DEPTH))
-    rows = nodes.select("node", F.posexplode(runs).alias("run", "path")).withColumn("bucket", F.xxhash64("run", F.col("path")[0]))
+    runs = F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda r: F.slice("picks", r * PICKS + 1, PICKS))
+    rows = (nodes.select("node", F.posexplode(runs).alias("run", "path"))
+            .select("node", "path", (F.col("run") * (SLOTS // RUNS)).alias("slot"), F.xxhash64("run", F.col("path")[0]).alias("bucket")))
     parts = []
     for level in range(1, DEPTH + 1):
         shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
         rows = stage(rows.join(shared, "bucket"), "buckets")
-        parts.append(rows.where(F.col("size") <= BUCKET).select("node", "run", "bucket", *[F.lit(0).alias(n) for n in ("own", "low", "high")]))
+        parts.append(rows.where(F.col("size") <= BUCKET).select("node", "slot", "bucket", *[F.lit(0).alias(n) for n in ("own", "low", "high")]))
         rows = rows.where(F.col("size") > BUCKET)
         if level < DEPTH:
-            rows = rows.drop("size").withColumn("bucket", F.xxhash64("bucket", F.col("path")[level]))
+            pick = F.get("path", F.col("branch") + (1 + BRANCHES * (level - 1)))
+            rows = (rows.withColumn("branch", F.explode(F.sequence(F.lit(0), F.lit(BRANCHES - 1))))
+                    .select("node", "path", (F.col("slot") + F.col("branch") * BRANCHES ** (DEPTH - 1 - level)).alias("slot"),
+                            F.xxhash64("bucket", "branch", pick).alias("bucket")))
     blocks = F.ceil(F.col("size") * 2 / BUCKET).cast("int")
     dealt = rows.withColumns({"own": F.pmod(F.xxhash64("node"), blocks).cast("int"), "other": F.explode(F.sequence(F.lit(0), blocks - 1))})
-    parts.append(dealt.select("node", "run", "bucket", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    parts.append(dealt.select("node", "slot", "bucket", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -126,7 +134,7 @@ def compare(group: pa.Table) -> pa.Table:
         alike &= own[:, None] != own[None, :]
     new = alike.copy()
     for met in np.array(group["earlier"].to_pylist(), dtype=np.int64).reshape(len(nodes), -1).T:
-        new &= (met[:, None] != met[None, :]) | (met[:, None] == 0)  # else an earlier run has counted the pair
+        new &= (met[:, None] != met[None, :]) | (met[:, None] == 0)  # else an earlier slot has counted the pair
     linked = alike.any(axis=1)
     return pa.table({"node": nodes[linked], "root": nodes[first_reached(alike)][linked],
                      "links": (new @ group["copies"].to_numpy())[linked].astype(np.int64)})
@@ -160,13 +168,13 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
         F.min(F.struct("row", "id")).alias("first"), F.count("*").alias("copies"), F.max("picks").alias("picks"))
         .select("digest", "first.id", F.col("first.row").alias("node"), "copies", "picks"), "texts")
 
-    cells = choose_buckets(nodes).groupBy("node").agg(F.collect_list(F.struct("run", "bucket", "own", "low", "high")).alias("cells"))
-    of_run = F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda r: F.coalesce(
-        F.get(F.filter("cells", lambda c: c["run"] == r), F.lit(0))["bucket"], F.lit(0).cast("long")))
-    wanted = nodes.select("digest", "id", "node", "copies").join(cells, "node").withColumn("met", of_run)
+    cells = choose_buckets(nodes).groupBy("node").agg(F.collect_list(F.struct("slot", "bucket", "own", "low", "high")).alias("cells"))
+    of_slot = F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda s: F.coalesce(
+        F.get(F.filter("cells", lambda c: c["slot"] == s), F.lit(0))["bucket"], F.lit(0).cast("long")))
+    wanted = nodes.select("digest", "id", "node", "copies").join(cells, "node").withColumn("met", of_slot)
     sets = (docs.select("text", *[c.alias(n) for n, c in known_by(docs).items()]).join(wanted, ["id", "digest"])
             .select("node", "copies", "met", F.explode("cells").alias("cell"), shingles_of("text").alias("shingles")))
-    found = stage(sets.select("node", "copies", "shingles", F.slice("met", F.lit(1), F.col("cell.run")).alias("earlier"), "cell.bucket", "cell.own",
+    found = stage(sets.select("node", "copies", "shingles", F.slice("met", F.lit(1), F.col("cell.slot")).alias("earlier"), "cell.bucket", "cell.own",
                          "cell.low", "cell.high")
                   .groupBy("bucket", "low", "high").applyInArrow(compare, "node long, root long, links long"), "links")
 

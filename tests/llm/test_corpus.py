@@ -202,6 +202,15 @@ def test_large_buckets_are_split_and_dealt_to_blocks_without_loss(spark, monkeyp
     assert {r.class_id for r in rows} == {rows[0].class_id} and all(r.links == 44 for r in rows)
 
 
+def test_pairs_at_the_least_similarity_meet_in_split_buckets(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BUCKET", 1)  # splits every bucket as deep as can be
+    words = [[f"w{pair}x{i}" for i in range(104)] for pair in range(2000)]
+    rows = [(2 * pair + k, near_duplicates.picks(" ".join(w[:n]))) for pair, w in enumerate(words) for k, n in enumerate((84, 104))]
+    cells = near_duplicates.choose_buckets(spark.createDataFrame(rows, "node long, picks array<long>"))
+    met = cells.groupBy("bucket", F.floor(F.col("node") / 2).alias("pair")).agg(F.countDistinct("node").alias("n")).where("n = 2")
+    assert met.select("pair").distinct().count() >= 0.997 * len(words)
+
+
 def test_lines_that_repeat_across_documents_stay_once(spark, odd, empty):
     line, other = "Page 12 of the yearly report", sentence(5, 9)
     docs = spark.createDataFrame([(2, f"{line}\n{other}\nshort one"), (1, "Page 7 of the yearly report\nshort one"), (3, f"own words\n{other}\n{other}")],
