@@ -1,35 +1,74 @@
 """Lines that repeat across documents, found through a tree of line templates.
 
-A line falls through a tree of fixed depth: by its number of tokens, then by its leading tokens.  Its leaf holds
-templates in which variable fields are left open: digits everywhere, and in longer lines any one third of what
-follows the leading tokens.  A template that occurs in several documents is boilerplate, so its lines stay in
+A line falls through a tree of fixed depth: by its number of tokens, then by its leading tokens.  In its leaf it meets
+lines that share one of several subsets of its tokens, and is compared with the first of them.  Two lines have one
+template if most of their tokens are equal, wherever the others stand, or if in longer lines they differ in one third
+only; digits are always left open.  A template that occurs in several documents is boilerplate, so its lines stay in
 the first of them only.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapdelta.llm.staging import stage
+
 LEADING = 2
 LEAST_TOKENS = 5
 LEAST_TOKENS_WITH_OPEN_THIRD = 12
+LEAST_EQUAL = 0.8
 NO_ID = (1 << 63) - 1
+# Of longer lines, a subset has three of six places in two of the thirds, so one leaves out any third: (third, place).
+SUBSETS = [[(0, 0), (0, 1), (1, 0)], [(0, 2), (1, 1), (1, 2)], [(1, 3), (1, 4), (2, 0)], [(1, 5), (2, 1), (2, 2)],
+           [(2, 3), (2, 4), (0, 3)], [(2, 5), (0, 4), (0, 5)]]
+
+
+def third_of(tokens: Column) -> Column:
+    """The number of tokens in a third of what follows the leading ones."""
+    return F.ceil((F.size(tokens) - LEADING) / 3).cast("int")
+
+
+def line_templates(tokens: Column) -> Column:
+    """Hashes of all tokens of a line, then of each subset of them; lines with one template share some subset."""
+    leaf = [F.size(tokens), F.get(tokens, F.lit(0)), F.get(tokens, F.lit(1))]
+    # Every fourth token is one part of a shorter line; two changed tokens leave two of the four parts as they are.
+    short = [F.xxhash64(*leaf, F.lit(k), *[F.get(tokens, F.lit(LEADING + part + 4 * i)) for part in parts for i in range(3)])
+             for k, parts in enumerate(combinations(range(4), 2))]
+    third = third_of(tokens)
+    long = [F.xxhash64(*leaf, F.lit(k), *[F.get(tokens, (third * t + F.floor(third * place / 6) + LEADING).cast("int")) for t, place in places])
+            for k, places in enumerate(SUBSETS)]
+    whole = F.xxhash64(F.size(tokens), tokens)
+    return F.when(F.size(tokens) >= LEAST_TOKENS_WITH_OPEN_THIRD, F.array(whole, *long)).otherwise(F.array(whole, *short))
+
 
+def have_one_template(a: Column, b: Column) -> Column:
+    """Whether two lines with equally many tokens differ in few of them, or in one third of a longer line."""
+    changed = F.filter(F.transform(F.arrays_zip(a.alias("a"), b.alias("b")), lambda x, i: F.when(x["a"] != x["b"], i)), lambda i: i.isNotNull())
+    thirds = [F.floor((end(changed) - LEADING) / third_of(a)) for end in (F.array_min, F.array_max)]
+    return (F.size(changed) <= F.size(a) * (1 - LEAST_EQUAL) + 1e-9) | (
+        (F.size(a) >= LEAST_TOKENS_WITH_OPEN_THIRD) & (F.array_min(changed) >= LEADING) & (thirds[0] == thirds[1]))
 
-def line_templates(line: Column) -> Column:
-    """Hashes of the templates that ``line`` belongs to; none for short lines."""
-    def templates(tokens: Column) -> Column:
-        size = F.size(tokens)
-        third = F.ceil((size - LEADING) / 3).cast("int")
-        lead = F.slice(tokens, 1, LEADING)
-        parts = [F.slice(tokens, LEADING + 1 + third * k, third) for k in range(3)]
-        opened = [F.xxhash64(size, lead, F.lit(k), *[part for j, part in enumerate(parts) if j != k]) for k in range(3)]
-        whole = F.xxhash64(size, tokens)
-        return (F.when(size >= LEAST_TOKENS_WITH_OPEN_THIRD, F.array(whole, *opened))
-                .when(size >= LEAST_TOKENS, F.array(whole)).otherwise(F.array().cast("array<long>")))
 
-    return F.transform(F.array(F.split(F.trim(line), " ")), templates)[0]
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """Lines whose template an earlier document has: id, hash and line."""
+    place = ["id", "hash", "line"]
+    lines = (docs.select("id", "hash", F.posexplode(F.split(F.regexp_replace("text", "[0-9]+", "0"), "\n")).alias("line", "value"))
+             .select(*place, F.split(F.trim("value"), " ").alias("tokens")).where(F.size("tokens") >= LEAST_TOKENS))
+    seen = lines.select(*place, F.posexplode(line_templates(F.col("tokens"))).alias("subset", "template"))
+    first = (seen.groupBy("template").agg(F.min(F.struct(*place)).alias("first"), F.max(F.struct("id", "hash")).alias("last"))
+             .where("struct(first.id, first.hash) != last").select("template", "first"))
+    met = stage(seen.join(first, "template").where("struct(id, hash) != struct(first.id, first.hash)")
+                .groupBy(*place).agg(F.min("subset").alias("subset"), F.collect_set("first").alias("firsts")), "met-lines")
+    equal = met.where("subset = 0").select(*place)
+    pairs = met.where("subset > 0").select(*place, F.explode("firsts").alias("first"))
+    needed = pairs.select(*place).union(pairs.select("first.*")).distinct()
+    texts = stage(lines.join(needed, place, "left_semi").dropDuplicates(place), "line-tokens")
+    others = texts.select(F.struct(*place).alias("first"), F.col("tokens").alias("other"))
+    alike = pairs.join(texts, place).join(others, "first").where(have_one_template(F.col("tokens"), F.col("other")))
+    return equal.union(alike.select(*place))
 
 
 def drop_template_lines(docs: DataFrame) -> DataFrame:
@@ -41,13 +80,7 @@ def drop_template_lines(docs: DataFrame) -> DataFrame:
     """
     # A document is known by its id and the hash of its text, which any later read gives again.
     docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("hash"))
-    lines = F.split(F.regexp_replace("text", "[0-9]+", "0"), "\n")
-    seen = (docs.select("id", "hash", F.posexplode(F.transform(lines, line_templates)).alias("line", "templates"))
-            .select("id", "hash", "line", F.explode("templates").alias("template")))
-    first = (seen.groupBy("template").agg(F.min(F.struct("id", "hash")).alias("first"), F.max(F.struct("id", "hash")).alias("last"))
-             .where("first != last").select("template", "first"))
-    repeats = (seen.join(first, "template").where(F.struct("id", "hash") != F.col("first"))
-               .groupBy("id", "hash").agg(F.sort_array(F.collect_set("line")).alias("dropped")))
+    repeats = repeated_lines(docs).groupBy("id", "hash").agg(F.sort_array(F.collect_set("line")).alias("dropped"))
     split = F.split("text", "\n")
     dropped = F.coalesce("dropped", F.array().cast("array<int>"))
     kept = F.array_join(F.filter(split, lambda _, i: ~F.array_contains(dropped, i)), "\n")

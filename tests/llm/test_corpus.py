@@ -220,6 +220,15 @@ def test_lines_that_repeat_across_documents_stay_once(spark, odd, empty):
     assert template_lines.drop_template_lines(odd).count() == odd.count() and template_lines.drop_template_lines(empty).count() == 0
 
 
+def test_lines_with_changed_words_anywhere_have_one_template(spark):
+    # Made up: lines of 7, 20 and 60 tokens, and the same with words changed in several places, or with too many changed.
+    lines = [sentence(50 + n, n).split() for n in (7, 20, 60)]
+    changed = [" ".join("new" if i in places else w for i, w in enumerate(line)) for line, places in zip(lines, [{4}, {5, 18}, {9, 30, 31, 55}])]
+    other = " ".join("new" if i % 2 else w for i, w in enumerate(lines[1]))
+    docs = spark.createDataFrame([(1, "\n".join(map(" ".join, lines))), (2, "\n".join([*changed, other]))], "doc_id long, text string")
+    assert {r.doc_id: r.dropped_lines for r in template_lines.drop_template_lines(docs).collect()} == {1: [], 2: [0, 1, 2]}
+
+
 def test_automaton_finds_the_longest_runs():
     automaton = licenses.NoticeAutomaton([("a", "w1 w2 w3 w1 w2 w4 w5"), ("b", "w2 w4 w3 w1 w2 w3 w5")])
     notices = [licenses.words_of(t) for t in ("w1 w2 w3 w1 w2 w4 w5", "w2 w4 w3 w1 w2 w3 w5")]
