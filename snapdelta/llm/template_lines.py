@@ -4,7 +4,7 @@ A line falls through a tree of fixed depth: by its number of tokens, then by its
 lines that share one of several subsets of its tokens, and is compared with the first of them.  Two lines have one
 template if most of their tokens are equal, wherever the others stand, or if in longer lines they differ in one third
 only; digits are always left open.  A template that occurs in several documents is boilerplate, so its lines stay in
-the first of them only.
+the first of them only.  Short lines also recur by chance, so theirs must occur in more documents and be equal.
 """
 
 from __future__ import annotations
@@ -41,7 +41,8 @@ def line_templates(tokens: Column) -> Column:
     long = [F.xxhash64(*leaf, F.lit(k), *[F.get(tokens, (third * t + F.floor(third * place / 6) + LEADING).cast("int")) for t, place in places])
             for k, places in enumerate(SUBSETS)]
     whole = F.xxhash64(F.size(tokens), tokens)
-    return F.when(F.size(tokens) >= LEAST_TOKENS_WITH_OPEN_THIRD, F.array(whole, *long)).otherwise(F.array(whole, *short))
+    return (F.when(F.size(tokens) >= LEAST_TOKENS_WITH_OPEN_THIRD, F.array(whole, *long))
+            .when(F.size(tokens) >= LEAST_TOKENS, F.array(whole, *short)).otherwise(F.array(whole)))
 
 
 def have_one_template(a: Column, b: Column) -> Column:
@@ -56,26 +57,30 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines whose template an earlier document has: id, hash and line."""
     place = ["id", "hash", "line"]
     lines = (docs.select("id", "hash", F.posexplode(F.split(F.regexp_replace("text", "[0-9]+", "0"), "\n")).alias("line", "value"))
-             .select(*place, F.split(F.trim("value"), " ").alias("tokens")).where(F.size("tokens") >= LEAST_TOKENS))
-    seen = lines.select(*place, F.posexplode(line_templates(F.col("tokens"))).alias("subset", "template"))
+             .select(*place, F.split(F.trim("value"), " ").alias("tokens")).where("tokens != array('')"))
+    seen = lines.select(*place, (F.size("tokens") < LEAST_TOKENS).alias("short"), F.posexplode(line_templates(F.col("tokens"))).alias("subset", "template"))
     first = (seen.groupBy("template").agg(F.min(F.struct(*place)).alias("first"), F.max(F.struct("id", "hash")).alias("last"))
              .where("struct(first.id, first.hash) != last").select("template", "first"))
     met = stage(seen.join(first, "template").where("struct(id, hash) != struct(first.id, first.hash)")
-                .groupBy(*place).agg(F.min("subset").alias("subset"), F.collect_set("first").alias("firsts")), "met-lines")
-    equal = met.where("subset = 0").select(*place)
+                .groupBy(*place, "short").agg(F.min("subset").alias("subset"), F.collect_set("first").alias("firsts")), "met-lines")
+    equal = met.where("subset = 0 and not short").select(*place)
+    short = met.where("short").select(*place, F.col("firsts")[0].alias("first"))
+    # Two documents besides the first one make a short line boilerplate.
+    common = short.groupBy("first").agg(F.min(F.struct("id", "hash")).alias("low"), F.max(F.struct("id", "hash")).alias("high")).where("low != high")
     pairs = met.where("subset > 0").select(*place, F.explode("firsts").alias("first"))
     needed = pairs.select(*place).union(pairs.select("first.*")).distinct()
     texts = stage(lines.join(needed, place, "left_semi").dropDuplicates(place), "line-tokens")
     others = texts.select(F.struct(*place).alias("first"), F.col("tokens").alias("other"))
     alike = pairs.join(texts, place).join(others, "first").where(have_one_template(F.col("tokens"), F.col("other")))
-    return equal.union(alike.select(*place))
+    return equal.union(short.join(common, "first", "left_semi").select(*place)).union(alike.select(*place))
 
 
 def drop_template_lines(docs: DataFrame) -> DataFrame:
     """Drop every line whose template an earlier document has, in order of doc_id.
 
     Returns doc_id, text, n_lines and dropped_lines (numbers from 0).  Lines end at a newline and keep their order.
-    Repeats within one document stay, and so do lines of fewer than ``LEAST_TOKENS`` tokens.  A null text stays null.
+    Repeats within one document stay, and so do empty lines and lines of fewer than ``LEAST_TOKENS`` tokens that only two
+    documents have.  A null text stays null.
     Rows that agree in doc_id and text count as one document; null ids come last.
     """
     # A document is known by its id and the hash of its text, which any later read gives again.

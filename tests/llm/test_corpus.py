@@ -229,6 +229,12 @@ def test_lines_with_changed_words_anywhere_have_one_template(spark):
     assert {r.doc_id: r.dropped_lines for r in template_lines.drop_template_lines(docs).collect()} == {1: [], 2: [0, 1, 2]}
 
 
+def test_short_lines_of_several_documents_stay_once(spark):
+    texts = ["All rights reserved.\n\nonce more", "\nPage 1\nAll rights reserved.\nonce more", "Page 2\n\nAll rights reserved.", "Page 3"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.dropped_lines for r in template_lines.drop_template_lines(docs).collect()} == {0: [], 1: [2], 2: [0, 2], 3: [0]}
+
+
 def test_automaton_finds_the_longest_runs():
     automaton = licenses.NoticeAutomaton([("a", "w1 w2 w3 w1 w2 w4 w5"), ("b", "w2 w4 w3 w1 w2 w3 w5")])
     notices = [licenses.words_of(t) for t in ("w1 w2 w3 w1 w2 w4 w5", "w2 w4 w3 w1 w2 w3 w5")]
