@@ -15,10 +15,17 @@ from snapdelta.llm.licenses import scan
 from snapdelta.llm.near_duplicates import find_near_copies
 from snapdelta.llm.packing import pack_documents
 from snapdelta.llm.personal_data import KINDS, find_personal_data
+from snapdelta.llm.ranked_search import search_documents
 from snapdelta.llm.sharding import shard_documents
 from snapdelta.llm.template_lines import drop_template_lines
+from snapdelta.llm.token_alignment import align_documents, vocabulary_files
+from snapdelta.llm.warc import read_archives, write_archives
+from snapdelta.session import scratch_path
 from snapdelta.sources.tables import read_table
 
+# The pages don't say when they were captured, and archives must state a time.
+CAPTURED = "2025-01-01T00:00:00Z"
+
 
 def default_tokenizer() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
@@ -90,3 +97,21 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """The class of near copies that each document belongs to, and how many documents are similar to it."""
     return find_near_copies(documents(spark, root)).select("doc_id", "class_id", "links", "kept")
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark item."""
+    return search_documents(documents(spark, root), read_table(spark, root, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies align in every document."""
+    return align_documents(documents(spark, root), *vocabulary_files(tokenizer_folder or os.environ["TOKENIZER_DIR"]))
+
+
+def archived_pages(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write all pages as web archives, below ``out_dir`` or the session's shared folder, and return what they hold."""
+    pages = read_table(spark, root, "pages").select(F.col("page_id").alias("key"), F.col("url").alias("target"), F.col("html").cast("binary").alias("payload"))
+    folder = out_dir or scratch_path(spark, "archives")
+    write_archives(pages, folder, CAPTURED)
+    return read_archives(spark, folder).select(F.col("key").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to")
