@@ -44,18 +44,14 @@ def base32_sha1(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def mark_revisits(records: DataFrame) -> DataFrame:
-    """Add ``refers_to``, the least key with an equal payload, where that is another one; such payloads become null.
+def find_revisits(records: DataFrame) -> DataFrame:
+    """The records whose payload one with a lesser key has too: key, sha1 and refers_to (the least such key).
 
-    ``records`` has key, target and payload (binary, not null).  Also adds ``payload_bytes`` and ``payload_digest`` of the
-    whole payload.  Rows without a key refer to the least key too; where no row of a payload has one, all stay whole.
+    Rows without a key refer to the least key; where no row of a payload has one, there is nothing to refer to.
     """
-    known = records.withColumns({"payload_bytes": F.octet_length("payload").cast("long"), "sha1": F.sha1("payload")})
-    first = known.groupBy("sha1").agg(F.min("key").alias("first"))
-    refers_to = F.when(~F.col("key").eqNullSafe(F.col("first")), F.col("first"))
-    return known.join(first, "sha1").withColumn("refers_to", refers_to).select(
-        "key", "target", F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload"), "payload_bytes",
-        F.unhex("sha1").alias("sha1"), "refers_to")
+    digests = records.select("key", F.sha1("payload").alias("sha1"))
+    first = digests.groupBy("sha1").agg(F.min("key").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    return digests.join(first, "sha1").where("not key <=> refers_to").select("key", F.unhex("sha1").alias("sha1"), "refers_to").distinct()
 
 
 def shard_starts(sizes: DataFrame) -> list[int]:
@@ -86,18 +82,17 @@ def header(fields: dict[str, str | int]) -> bytes:
 
 
 class Record(NamedTuple):
-    """A row of ``mark_revisits``."""
+    """What is written of one row, with the SHA-1 of its payload."""
 
     key: int | None
     target: str | None
-    payload: bytes | None
-    payload_bytes: int
+    payload: bytes
     sha1: bytes
     refers_to: int | None
 
     def encode(self, date: str) -> bytes:
         """The record with new headers and digests: a response, or a revisit that holds the response's headers only."""
-        block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {self.payload_bytes}\r\n\r\n".encode()
+        block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(self.payload)}\r\n\r\n".encode()
         fields = {"WARC-Type": "response" if self.refers_to is None else "revisit", "WARC-Record-ID": f"<{KEY}{'' if self.key is None else self.key}>",
                   "WARC-Date": date, "WARC-Payload-Digest": f"sha1:{base64.b32encode(self.sha1).decode()}"}
         if self.target is not None:
@@ -164,9 +159,12 @@ def write_archives(records: DataFrame, folder: str, date: str, file_bytes: int =
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder)
-        current, rolled, file, done = None, 0, None, []
+        current, rolled, file, done, revisit = None, 0, None, [], (None, None, None)
         for batch in batches:
-            for shard, *row in zip(*(column.to_pylist() for column in batch.columns)):
+            for shard, key, target, payload, sha1, refers_to in zip(*(column.to_pylist() for column in batch.columns)):
+                if payload is None:
+                    revisit = key, sha1, refers_to
+                    continue
                 if file and (shard != current or file.bytes >= file_bytes):
                     done.append(file.commit())
                     file = None
@@ -174,14 +172,19 @@ def write_archives(records: DataFrame, folder: str, date: str, file_bytes: int =
                     current, rolled = shard, 0
                 if not file:
                     file, rolled = ArchiveFile(store, path, f"{shard:05d}-{rolled:05d}.warc.gz", date), rolled + 1
-                file.write(Record(*row).encode(date))
+                file.write(Record(key, target, payload, sha1, revisit[2] if revisit[:2] == (key, sha1) else None).encode(date))
         if file:
             done.append(file.commit())
         if done:
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*done)], ["file", "records", "bytes", "sha256"])
 
-    dealt = (mark_revisits(records).select(shard_of(F.coalesce("key", F.lit(LEAST_KEY))).alias("shard"), *Record._fields).repartition(len(starts) + 1, "shard")
-             .sortWithinPartitions("shard", F.asc_nulls_first("key"), "target", "sha1"))
+    # What a record refers to travels as a row of its own, without a payload, and is sorted to stand before the record.
+    # So payloads are shuffled once only.
+    whole = records.select("key", "target", "payload", F.unhex(F.sha1("payload")).alias("sha1"))
+    rows = whole.unionByName(find_revisits(records), allowMissingColumns=True)
+    dealt = (rows.select(shard_of(F.coalesce("key", F.lit(LEAST_KEY))).alias("shard"), "key", "target", "payload", "sha1", "refers_to")
+             .repartition(len(starts) + 1, "shard")
+             .sortWithinPartitions("shard", F.asc_nulls_first("key"), "sha1", F.col("payload").isNotNull(), "target"))
     dealt.mapInArrow(write, FILES).write.json(f"{folder}/manifest")
     return spark.read.schema(FILES).json(f"{folder}/manifest")
 

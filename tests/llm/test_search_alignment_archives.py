@@ -172,7 +172,7 @@ def test_files_roll_and_do_not_depend_on_partitions(spark, scratch_dir, monkeypa
 
 
 def test_damaged_archives_are_an_error(spark, scratch_dir):
-    record = warc.Record(1, "t", b"payload", 7, hashlib.sha1(b"payload").digest(), None).encode("2025-01-01T00:00:00Z")
+    record = warc.Record(1, "t", b"payload", hashlib.sha1(b"payload").digest(), None).encode("2025-01-01T00:00:00Z")
     assert warc.parse_record(record)[0] == 1
     with pytest.raises(ValueError, match="digest"):
         warc.parse_record(record.replace(b"payload", b"poyload"))
