@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -29,7 +30,7 @@ from pyspark.sql.window import Window
 from snapdelta.llm.bpe import WORDS
 from snapdelta.llm.staging import stage
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 KEPT_WINDOWS = 200_000
 LONGEST_KEPT = 32
 CHUNKS = ("doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, groups_sha256 array<string>, "
@@ -37,18 +38,14 @@ CHUNKS = ("doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array
 
 
 class Side(NamedTuple):
-    """One of the two tokenizers: texts to lists of ids, and the bytes of each id."""
+    """One of the two tokenizers: a text to its ids, and the bytes of each id."""
 
-    encode: Callable[[list[str]], list[list[int]]]
+    encode: Callable[[str], list[int]]
     bytes_of: list[bytes]
 
 
-class Aligned(NamedTuple):
-    """An aligned window: its groups as text, their number, and the linked pairs of ids, each as one number."""
-
-    groups: str
-    n_groups: int
-    pairs: list[int]
+# An aligned window: its groups as text, their number, and the linked pairs of ids, packed as one 64-bit number each.
+Aligned = tuple[str, int, bytes]
 
 
 def byte_side(rank_file: str) -> Side:
@@ -59,7 +56,7 @@ def byte_side(rank_file: str) -> Side:
     bytes_of = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         bytes_of[rank] = token
-    return Side(lambda texts: [encoding.encode_ordinary(" " + text) for text in texts], bytes_of)
+    return Side(lambda text: encoding.encode_ordinary(" " + text), bytes_of)
 
 
 def piece_side(model_file: str) -> Side:
@@ -67,27 +64,35 @@ def piece_side(model_file: str) -> Side:
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces = [model.id_to_piece(i) for i in range(model.vocab_size())]
     bytes_of = [bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in enumerate(pieces)]
-    return Side(lambda texts: model.encode(texts, num_threads=1), bytes_of)
+    return Side(model.encode, bytes_of)
 
 
-def align_window(a: tuple[int, ...], b: tuple[int, ...], a_bytes: list[bytes], b_bytes: list[bytes]) -> Aligned:
+def align_window(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> Aligned:
     """Cut the ids of one window where tokens of both sides end, and link the tokens that share a byte."""
-    groups, pairs = [], []
-    i = j = from_i = from_j = 0
-    end_a, end_b = len(a_bytes[a[0]]), len(b_bytes[b[0]])
+    if len(a) == 1 or len(b) == 1:
+        return ",".join(map(str, a)) + "|" + ",".join(map(str, b)), 1, array("q", [x << 32 | y for x in a for y in b]).tobytes()
+    text, n_groups, pairs = "", 0, []
+    i = j = 0
+    x, y, ahead = a[0], b[0], a_sizes[a[0]] - b_sizes[b[0]]  # by how many bytes the first side's token ends later
+    of_a, of_b = str(x), str(y)
     while True:
-        pairs.append(a[i] << 32 | b[j])
-        step_a, step_b = end_a <= end_b, end_b <= end_a
-        i, j = i + step_a, j + step_b
-        if step_a and step_b:
-            groups.append(",".join(map(str, a[from_i:i])) + "|" + ",".join(map(str, b[from_j:j])))
-            from_i, from_j = i, j
+        pairs.append(x << 32 | y)
+        if ahead == 0:
+            text += f"{of_a}|{of_b}"
+            n_groups += 1
+            i, j = i + 1, j + 1
             if i == len(a):
-                return Aligned(";".join(groups), len(groups), pairs)
-        if step_a:
-            end_a += len(a_bytes[a[i]])
-        if step_b:
-            end_b += len(b_bytes[b[j]])
+                return text, n_groups, array("q", pairs).tobytes()
+            x, y = a[i], b[j]
+            text, of_a, of_b, ahead = text + ";", str(x), str(y), a_sizes[x] - b_sizes[y]
+        elif ahead < 0:
+            i += 1
+            x = a[i]
+            of_a, ahead = f"{of_a},{x}", ahead + a_sizes[x]
+        else:
+            j += 1
+            y = b[j]
+            of_b, ahead = f"{of_b},{y}", ahead - b_sizes[y]
 
 
 class Aligner:
@@ -95,19 +100,19 @@ class Aligner:
 
     def __init__(self, a: Side, b: Side) -> None:
         self.a, self.b = a, b
-        self.lengths = [np.array([len(token) for token in side.bytes_of]) for side in (a, b)]
+        self.sizes = [[len(token) for token in side.bytes_of] for side in (a, b)]
+        self.lengths = [np.array(sizes) for sizes in self.sizes]
         self.spaced = [np.array([token.startswith(b" ") for token in side.bytes_of]) for side in (a, b)]
-        self.windows: dict[tuple, Aligned] = {}
-
-    def window(self, key: tuple[tuple[int, ...], tuple[int, ...]]) -> Aligned:
-        """The alignment of a window's ids."""
-        found = self.windows.get(key)
-        if found is None:
-            found = align_window(*key, self.a.bytes_of, self.b.bytes_of)
-            if len(key[0]) + len(key[1]) <= LONGEST_KEPT:
-                if len(self.windows) >= KEPT_WINDOWS:
-                    self.windows.clear()
-                self.windows[key] = found
+        self.windows: dict[tuple[bytes, bytes], Aligned] = {}
+
+    def window(self, key: tuple[bytes, bytes]) -> Aligned:
+        """Align a new window by its ids, and keep it unless it is long."""
+        a, b = (memoryview(ids).cast("i").tolist() for ids in key)
+        found = align_window(a, b, *self.sizes)
+        if len(a) + len(b) <= LONGEST_KEPT:
+            if len(self.windows) >= KEPT_WINDOWS:
+                self.windows.clear()
+            self.windows[key] = found
         return found
 
     def align(self, text: str, a: list[int], b: list[int]) -> list[Aligned]:
@@ -115,17 +120,21 @@ class Aligner:
         whole = b" " + text.encode()
         if not text or any(b"".join(map(side.bytes_of.__getitem__, ids)) != whole for side, ids in ((self.a, a), (self.b, b))):
             return []
-        starts, cuts = [], []
+        starts, cuts, packed_ids = [], [], []
         for ids, lengths, spaced in zip((a, b), self.lengths, self.spaced):
-            packed = np.array(ids)
+            packed = np.array(ids, np.int32)
+            packed_ids.append(packed.tobytes())
             sizes = lengths[packed]
             cuts.append(np.flatnonzero(spaced[packed]))
             starts.append((np.cumsum(sizes) - sizes)[cuts[-1]])
         shared = [np.isin(starts[0], starts[1], assume_unique=True), np.isin(starts[1], starts[0], assume_unique=True)]
-        in_a, in_b = (cut[here].tolist() + [len(ids)] for cut, here, ids in zip(cuts, shared, (a, b)))
+        # Ids take four bytes each, and slices of bytes are found faster than tuples of numbers.
+        in_a, in_b = ((cut[here] * 4).tolist() + [len(ids)] for cut, here, ids in zip(cuts, shared, packed_ids))
         if in_a[0] or in_b[0]:
             in_a, in_b = [0, *in_a], [0, *in_b]
-        return [self.window((tuple(a[i:k]), tuple(b[j:m]))) for i, k, j, m in zip(in_a, in_a[1:], in_b, in_b[1:])]
+        (a, b), known = packed_ids, self.windows.get
+        keys = [(a[i:k], b[j:m]) for i, k, j, m in zip(in_a, in_a[1:], in_b, in_b[1:])]
+        return [known(key) or self.window(key) for key in keys]
 
 
 @lru_cache(maxsize=1)
@@ -136,16 +145,16 @@ def aligner(rank_file: str, model_file: str) -> Aligner:
 
 def chunk_row(own: Aligner, doc_ids: list, texts: list[str]) -> dict:
     """The alignment of some documents as one row of ``CHUNKS``."""
-    tokens = zip(own.a.encode(texts), own.b.encode(texts))
     row = {"doc_ids": doc_ids, "n_a": [], "n_b": [], "n_groups": [], "groups_sha256": []}
     pairs, sizes = [np.empty(0, np.int64)], []
-    for text, (a, b) in zip(texts, tokens):
+    for text in texts:
+        a, b = own.a.encode(text), own.b.encode(text)
         windows = own.align(text, a, b)
         row["n_a"].append(len(a) if windows else 0)
         row["n_b"].append(len(b) if windows else 0)
-        row["n_groups"].append(sum(w.n_groups for w in windows))
-        row["groups_sha256"].append(hashlib.sha256(";".join([w.groups for w in windows]).encode()).hexdigest() if windows else "")
-        pairs.append(np.array([pair for w in windows for pair in w.pairs], np.int64))
+        row["n_groups"].append(sum(n for _, n, _ in windows))
+        row["groups_sha256"].append(hashlib.sha256(";".join([groups for groups, _, _ in windows]).encode()).hexdigest() if windows else "")
+        pairs.append(np.frombuffer(b"".join([found for _, _, found in windows]), np.int64))
         sizes.append(len(pairs[-1]))
     known, place = np.unique(np.concatenate(pairs), return_inverse=True)
     links, times = np.unique(np.repeat(np.arange(len(texts)), sizes) * len(known) + place, return_counts=True)
