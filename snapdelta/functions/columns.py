@@ -79,7 +79,11 @@ def whole_number(text: str | Column) -> Column:
 
 def is_json_object(text: str | Column) -> Column:
     """Whether the whole text is one JSON object, with nothing after it."""
-    alone = F.json_array_length(F.concat(F.lit("["), col_(text), F.lit("]"))) == 1
+    # A parser stops at the end of a value.  So a mark is put behind the text, its own hash, which the text can't hold by
+    # chance.  Only if the text is one whole value is the mark the second of two.
+    mark = F.xxhash64(col_(text)).cast("string")
+    marked = F.concat(F.lit("["), col_(text), F.lit(',"'), mark, F.lit('"]'))
+    alone = (F.json_array_length(marked) == 2) & (F.get_json_object(marked, "$[1]") == mark)
     return F.coalesce(alone & F.json_object_keys(col_(text)).isNotNull(), F.lit(False))
 
 

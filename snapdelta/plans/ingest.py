@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
+from snapdelta.plans.series import CANONICAL_SNAPSHOTS_SQL
 from snapdelta.sinks.store import write_partitions, write_snapshot_store, write_table
 from snapdelta.sources import comments, masters, responses
 from snapdelta.sources.catalog import build_playlist_map as _playlist_map
 from snapdelta.sources.catalog import build_video_master as _video_master
+from snapdelta.sources.files import daily_records, read_videos_ndjson, write_stats_csv, write_videos_ndjson
 from snapdelta.sources.snapshots import SNAPSHOT_COLUMNS, canonical_snapshots, quarantined_rows
 from snapdelta.sources.tables import read_table
 
@@ -42,6 +43,18 @@ def write_canonical_store(spark: SparkSession, root: str, out_dir: str, view_nam
     return spark.table(view_name)
 
 
+def write_snapshots(spark: SparkSession, root: str, out_dir: str | None = None, copy_dir: str | None = None) -> DataFrame:
+    """The snapshot store as records of daily CSV files: the file, the video and the text of each record.
+
+    With ``out_dir`` every channel and day is written as ``<channel>/<channel>_video_statistics_<YYYYMMDD>.csv`` below it,
+    and below ``copy_dir`` again, if given.  ``sources.files.read_strict_csv`` reads the files back.
+    """
+    records = daily_records(canonical_snapshots(read_table(spark, root, "video_stats")))
+    for folder in filter(None, (out_dir, copy_dir)):
+        write_stats_csv(records, folder)
+    return records
+
+
 def load_master_documents(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Typed video records from valid master documents; invalid ones rejected whole.
 
@@ -58,6 +71,20 @@ def load_master_documents(spark: SparkSession, root: str, out_dir: str | None =
     return records
 
 
+def canonical_videos(spark: SparkSession, root: str, out_dir: str | None = None, view_name: str = "videos") -> DataFrame:
+    """The current video catalog, from the latest valid master refresh of every channel.
+
+    With ``out_dir`` the catalog is written there as newline-delimited JSON, read back and registered as a SQL view.
+    """
+    catalog = masters.current_catalog(masters.load_master_documents(read_table(spark, root, "master_docs")))
+    if out_dir is None:
+        return catalog
+    write_videos_ndjson(catalog, out_dir)
+    stored = read_videos_ndjson(spark, out_dir).select(*catalog.columns)
+    stored.createOrReplaceTempView(view_name)
+    return stored
+
+
 def catalog_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per channel, videos added and removed between its two latest master refreshes."""
     records = masters.load_master_documents(read_table(spark, root, "master_docs"))
@@ -170,3 +197,18 @@ SELECT comment_id, video_id, coalesce(parent_id, comment_id) AS thread_id, paren
   row_number() OVER (PARTITION BY video_id ORDER BY fetch_order, comment_id) AS comment_no
 FROM video_comments
 """
+
+CANONICAL_VIDEOS_SQL = "WITH r AS (" + LOAD_MASTER_DOCUMENTS_SQL + """),
+f AS (SELECT r.*, m.fetched_at, CAST(m.fetched_at + INTERVAL 9 HOUR AS DATE) AS refresh FROM r JOIN master_docs m USING (doc_id))
+SELECT channel, video_id, title, published_at, duration_sec, is_short, thumbnail_url, tags, available
+FROM f WHERE video_id IS NOT NULL AND refresh = (SELECT max(refresh) FROM f g WHERE g.channel = f.channel)
+QUALIFY row_number() OVER (PARTITION BY channel, video_id ORDER BY fetched_at DESC, doc_id DESC, pos DESC) = 1
+"""
+
+WRITE_SNAPSHOTS_SQL = "WITH c AS (" + CANONICAL_SNAPSHOTS_SQL + r"""),
+t AS (SELECT *, strftime(view_date, '%Y%m%d') AS day FROM c)
+SELECT channel || '/' || channel || '_video_statistics_' || day || '.csv' AS source_file, video_id,
+  array_to_string(list_transform([video_id, view_count::VARCHAR, like_count::VARCHAR, comment_count::VARCHAR, video_url, day, channel],
+    lambda x: CASE WHEN regexp_matches(x, '[,"\r\n]') THEN '"' || replace(x, '"', '""') || '"' ELSE coalesce(x, '') END), ',') AS record
+FROM t
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 from snapdelta.functions.columns import whole_number
 from snapdelta.operators import archive
 from snapdelta.operators.series import by_day
-from snapdelta.sinks.store import write_table, write_text_files
+from snapdelta.sinks.named_files import write_named_files
+from snapdelta.sinks.store import write_table
 from snapdelta.sources.archive import CURRENT_HEADER, MASTER_HEADER, file_headers, stats_file_parts, without_cr
 from snapdelta.sources.snapshots import COUNTERS, latest_rows
 from snapdelta.sources.tables import read_table
@@ -17,16 +20,22 @@ from snapdelta.sources.tables import read_table
 LONGEST_GAP_DAYS = 2
 
 
-def classify_files(legacy_files: DataFrame, lines: DataFrame, stored: DataFrame) -> DataFrame:
+def classify_files(legacy_files: DataFrame, lines: DataFrame, stored: DataFrame, channels: Sequence[str] | None = None,
+                   limit: int | None = None) -> DataFrame:
     """Every archive file that follows the name rule, with what the migration does to it.
 
     Returns path, source_file (its name in the store), channel, file_date, legacy (whether its lines lack the channel),
     last_content (its last line that is not empty) and action: ``write``, ``skip_existing`` for a day in ``stored`` (source_file),
-    ``skip_copy`` where a lower path gives the same file, ``skip_broken`` for another header or an empty file, ``unreadable`` where lines are missing.
+    ``skip_copy`` where a lower path gives the same file, ``skip_broken`` for another header or an empty file, ``unreadable`` where lines are missing.  Only files of ``channels`` are taken, if given, and of those the first ``limit``
+    by path.  Files that are then skipped count too, so a trial run that is repeated does not go on to further files.
     """
     named = (legacy_files.select("path", "size_bytes", *stats_file_parts("path"))
              .where((F.col("folder") == F.col("channel")) & (F.size(F.split("path", "/")) > 2))
              .select("path", "size_bytes", "channel", "file_date", F.concat_ws("/", "channel", "file_name").alias("source_file")))
+    if channels is not None:
+        named = named.where(F.col("channel").isin(*channels))
+    if limit is not None:
+        named = named.orderBy("path").limit(limit)
     content = lines.where(without_cr(F.col("line")) != "").groupBy("path").agg(F.max("line_no").alias("last_content"))
     files = (named.join(file_headers(lines).select("path", "header_line"), "path", "left").join(content, "path", "left")
              .join(stored.select("source_file", F.lit(True).alias("exists")).distinct(), "source_file", "left")
@@ -61,24 +70,28 @@ def _written_before(spark: SparkSession, out_dir: str) -> DataFrame:
         return spark.createDataFrame([], "source_file string")
 
 
-def apply_legacy_migration(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def apply_legacy_migration(spark: SparkSession, root: str, out_dir: str | None = None, channels: Sequence[str] | None = None,
+                           limit: int | None = None) -> DataFrame:
     """The lines of every archive file that moves into the current store, with the channel added.
 
-    With ``out_dir`` the files are written to ``<out_dir>/store``, their suspicious values to ``issues`` and the number of
+    ``channels`` and ``limit`` narrow the files, as for a trial.  With ``out_dir`` the files are written below
+    ``<out_dir>/store`` under their own names, their suspicious values, if there are any, to ``issues``, and the number of
     files and data rows of each action to ``report``.  ``written`` lists what all runs wrote, so a further run writes
     nothing.  Days that the store has are never replaced, and the archive stays as it is.
     """
     legacy_files, lines = read_table(spark, root, "legacy_files"), read_table(spark, root, "legacy_lines")
     stored = read_table(spark, root, "video_stats").select("source_file")
     if out_dir is None:
-        return converted_lines(classify_files(legacy_files, lines, stored), lines)
-    files = classify_files(legacy_files, lines, stored.union(_written_before(spark, out_dir)))
+        return converted_lines(classify_files(legacy_files, lines, stored, channels, limit), lines)
+    files = classify_files(legacy_files, lines, stored.union(_written_before(spark, out_dir)), channels, limit)
     write_table(files, f"{out_dir}/files")
     files = spark.read.parquet(f"{out_dir}/files")
     converted = converted_lines(files, lines)
-    write_text_files(converted.withColumnRenamed("source_file", "path"), f"{out_dir}/store")
+    write_named_files(converted.withColumnRenamed("source_file", "path"), f"{out_dir}/store")
     to_write = files.where("action = 'write'")
-    write_table(archive.legacy_row_issues(legacy_files.join(to_write, "path", "left_semi"), lines), f"{out_dir}/issues")
+    issues = archive.legacy_row_issues(legacy_files.join(to_write, "path", "left_semi"), lines)
+    if not issues.isEmpty():
+        write_table(issues, f"{out_dir}/issues")
     write_table(files.groupBy("action").agg(F.count("*").alias("files"), F.sum(F.coalesce(F.col("last_content") - 1, F.lit(0))).alias("data_rows")),
                 f"{out_dir}/report")
     to_write.select("source_file").write.mode("append").parquet(f"{out_dir}/written")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdelta.functions.columns import half_even, parse_yyyymmdd
-from snapdelta.operators import series
+from snapdelta.operators import series, surges
+from snapdelta.sinks.store import write_snapshot_store
 from snapdelta.sources.snapshots import SNAPSHOT_COLUMNS, raw_date_range, snapshot_days
 from snapdelta.sources.snapshots import canonical_snapshots as _canonical
 from snapdelta.sources.tables import read_table
@@ -55,11 +56,29 @@ def counter_diffs(spark: SparkSession, root: str) -> DataFrame:
     return series.add_counter_diffs(snapshots(spark, root)).select(*DIFF_COLUMNS)
 
 
-def gap_aware_diff(spark: SparkSession, root: str) -> DataFrame:
-    """Every snapshot with its view change and the days that change spans."""
+GAP_AWARE_VIEW = """CREATE OR REPLACE TEMPORARY VIEW {view} AS
+SELECT *, view_count - lag(view_count) OVER w AS view_diff, datediff(view_date, lag(view_date) OVER w) AS diff_days
+FROM parquet.`{store}` WINDOW w AS (PARTITION BY channel, video_id ORDER BY view_date)"""
+
+
+def gap_aware_diff(spark: SparkSession, root: str, out_dir: str | None = None, view_name: str = "video_statistics_diff") -> DataFrame:
+    """Every snapshot with its view change and the days that change spans.
+
+    With ``out_dir`` the snapshots are written to the store ``<out_dir>/store``, and ``view_name`` becomes a SQL view over it
+    that takes the differences whenever it is queried, so a day that is corrected in the store shows at once.
+    """
+    if out_dir is not None:
+        write_snapshot_store(snapshots(spark, root).select(*SNAPSHOT_COLUMNS), f"{out_dir}/store")
+        spark.sql(GAP_AWARE_VIEW.format(view=view_name, store=f"{out_dir}/store"))
+        return spark.table(view_name).select(*GAP_COLUMNS)
     return series.add_gap_aware_diff(snapshots(spark, root)).select(*GAP_COLUMNS)
 
 
+def surge_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every past surge of every video: when it began, peaked and ended, and how many views it brought."""
+    return surges.surge_history(snapshots(spark, root))
+
+
 def calendar_day_diff(spark: SparkSession, root: str) -> DataFrame:
     """Views gained since the previous calendar day (a missing day counts as 0)."""
     return series.add_calendar_day_diff(snapshots(spark, root)).select(
@@ -360,3 +379,18 @@ SELECT j.channel, j.video_id, j.view_date,
 FROM j LEFT JOIN act pa ON pa.channel = j.channel AND pa.video_id = j.video_id AND pa.view_date = j.pd
        LEFT JOIN act na ON na.channel = j.channel AND na.video_id = j.video_id AND na.view_date = j.nd
 """
+
+SURGE_HISTORY_SQL = "WITH c AS (" + CANONICAL_SNAPSHOTS_SQL + """),
+d AS (SELECT *, view_count - lag(view_count) OVER (PARTITION BY channel, video_id ORDER BY view_date) AS diff FROM c),
+u AS (SELECT channel, video_id, coalesce(median(diff) FILTER (diff > 0), 0) + 1 AS usual FROM d GROUP BY ALL),
+g AS (SELECT *, row_number() OVER w AS n, count(*) OVER (PARTITION BY channel, video_id) AS total,
+        view_count - max(view_count) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS gain,
+        view_date - lag(view_date) OVER w AS days
+      FROM c WHERE view_count IS NOT NULL WINDOW w AS (PARTITION BY channel, video_id ORDER BY view_date)),
+s AS (SELECT *, n - row_number() OVER (PARTITION BY channel, video_id ORDER BY n) AS run
+      FROM g JOIN u USING (channel, video_id) WHERE gain >= 5 * usual * days)
+SELECT channel, video_id, min(view_date) AS start_date, max(view_date) AS end_date, sum(gain)::BIGINT AS views_gained,
+  arg_max(view_date, (gain / days, -n)) AS peak_date, max(gain / days / usual) AS peak_score,
+  min(n) = 2 AS at_launch, max(n) = any_value(total) AS ongoing
+FROM s GROUP BY channel, video_id, run HAVING count(*) >= 2
+"""

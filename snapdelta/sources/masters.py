@@ -83,3 +83,17 @@ def catalog_changes(records: DataFrame) -> DataFrame:
         F.count_if(F.col("prev") & ~F.col("cur")).alias("deleted_videos"),
         F.count_if(F.col("cur") & F.col("short")).alias("shorts"),
     )
+
+
+def current_catalog(records: DataFrame) -> DataFrame:
+    """The videos of every channel's latest refresh, from the records of valid documents.
+
+    A day on which all documents are invalid is no refresh, so the catalog before it stays in force.  Of several records
+    of a video the one fetched last counts.
+    """
+    refreshed = records.withColumn("refresh", jst_date("fetched_at"))
+    latest = refreshed.groupBy("channel").agg(F.max("refresh").alias("refresh"))
+    fields = ["title", "published_at", "duration_sec", "is_short", "thumbnail_url", "tags", "available"]
+    last = F.max_by(F.struct(*fields), F.struct("fetched_at", "doc_id", "pos"))
+    return (refreshed.where("video_id is not null").join(latest, ["channel", "refresh"]).groupBy("channel", "video_id")
+            .agg(last.alias("last")).select("channel", "video_id", "last.*"))

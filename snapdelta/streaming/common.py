@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from snapdelta.session import checkpoint_root
+from snapdelta.session import checkpoint_root, progress_path
 
 
 def file_stream(spark: SparkSession, source: str, like: DataFrame, max_files_per_trigger: int | None) -> DataFrame:
@@ -59,3 +59,26 @@ def run_until_done(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
+
+
+def resumed_path(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder where a stream over ``source`` goes on from its last run, or a new one if it has to start again.
+
+    A file stream never reads a file twice.  So every run lists the files with size and time; if one that an earlier run
+    saw has changed or gone, as when a corrected table replaces the old one, all that was built from it is built anew.
+    """
+    base = progress_path(spark, purpose, source)
+    state = ["path", "length", "modificationTime"]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source).select(*state)
+    seen = read_or_none(spark, f"{base}/files")
+    run = 0
+    if seen is not None:
+        run = seen.agg(F.max("run")).first()[0]
+        seen = seen.where(F.col("run") == run).select(*state)
+        if seen.join(files, state, "left_anti").isEmpty():
+            files = files.join(seen, state, "left_anti")
+        else:
+            run += 1
+    if not files.isEmpty():
+        files.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{base}/files")
+    return f"{base}/{run}"

@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdelta.session import progress_path
 from snapdelta.sources.snapshots import SNAPSHOT_COLUMNS, SNAPSHOT_KEY, dated_rows
 from snapdelta.sources.tables import read_table
-from snapdelta.streaming.common import (file_stream, read_or_none, replace_partitions, run_until_done, table_stream,
-                                        write_epoch)
+from snapdelta.streaming.common import (file_stream, read_or_none, replace_partitions, resumed_path, run_until_done,
+                                        table_stream, write_epoch)
 
 STORE_COLUMNS = ["source_file"] + SNAPSHOT_COLUMNS
 
@@ -53,7 +52,7 @@ def stream_snapshot_store(spark: SparkSession, root: str, out_dir: str | None =
     ``<out_dir>/_checkpoint``; rerunning with the same ``out_dir`` resumes
     where the last run stopped.
     """
-    out_dir = out_dir or progress_path(spark, "snapshot-store", source_dir or root)
+    out_dir = out_dir or resumed_path(spark, "snapshot-store", source_dir or f"{root.rstrip('/')}/video_stats.parquet")
     like = read_table(spark, root, "video_stats") if source_dir is None else spark.read.parquet(source_dir)
     store, quarantine = f"{out_dir}/store", f"{out_dir}/quarantine"
     if source_dir is None:

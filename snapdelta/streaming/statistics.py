@@ -16,12 +16,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdelta.session import progress_path
 from snapdelta.sources import responses
 from snapdelta.sources.snapshots import SNAPSHOT_COLUMNS
 from snapdelta.sources.tables import read_table
-from snapdelta.streaming.common import (file_stream, read_or_none, replace_partitions, run_until_done, table_stream,
-                                        write_epoch)
+from snapdelta.streaming.common import (file_stream, read_or_none, replace_partitions, resumed_path, run_until_done,
+                                        table_stream, write_epoch)
 
 DAY = ["channel", "view_date"]
 
@@ -65,7 +64,7 @@ def responses_date(text: str | None) -> dt.date | None:
 def stream_ingest_statistics(spark: SparkSession, root: str, out_dir: str | None = None,
                              source_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the continuous ingestion over all landed responses, then return the snapshot rows."""
-    out_dir = out_dir or progress_path(spark, "statistics-stream", source_dir or root)
+    out_dir = out_dir or resumed_path(spark, "statistics-stream", source_dir or f"{root.rstrip('/')}/stat_responses.parquet")
     like = read_table(spark, root, "stat_responses") if source_dir is None else spark.read.parquet(source_dir)
     channels = read_table(spark, root, "channel_list").select("channel")
     if source_dir is None:

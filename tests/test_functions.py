@@ -70,7 +70,8 @@ def test_decimal_counters_are_cut_not_rounded(spark):
 
 def test_json_objects_must_stand_alone_and_hold_an_array(spark):
     cases = {'{"items": [1, 2]}': (True, 2), '{"items": []} more': (False, None), '{"items": "[]"}': (True, None), "[]": (False, None),
-             '{"items": [1]}, {"items": []}': (False, None), "<html>": (False, None), '{"other": 1}': (True, None)}
+             '{"items": [1]}, {"items": []}': (False, None), "<html>": (False, None), '{"items": []}]x': (False, None),
+             '{"items": []}, "~end~"]': (False, None), '{"other": 1}': (True, None)}
     got = spark.createDataFrame([(t,) for t in cases], "t string").select(
         "t", columns.is_json_object("t").alias("ok"), columns.json_array_size("t", "items").alias("n")).collect()
     assert {r.t: (r.ok, r.n if r.ok else None) for r in got} == cases

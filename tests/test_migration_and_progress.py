@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from snapdelta.plans import migration, progress
+from snapdelta.sources.files import read_strict_csv
 
 HEADER = "videoId,viewCount,likeCount,commentCount,videoURL,view_date"
 STATS = "source_file string, channel string, video_id string, view_count long, like_count long, comment_count long, video_url string, view_date string"
@@ -55,10 +56,29 @@ def test_second_migration_writes_nothing(spark, archive_root, tmp_path):
     report = {r.action: (r.files, r.data_rows) for r in spark.read.parquet(f"{out}/report").collect()}
     assert report == {"write": (2, 4), "skip_existing": (1, 1), "skip_copy": (1, 1), "skip_broken": (1, 1), "unreadable": (1, 0)}
     assert spark.read.parquet(f"{out}/issues").count() > 0
-    stored = sorted(r.value for r in spark.read.text(f"{out}/store").collect())
+    texts = spark.read.option("recursiveFileLookup", True)
+    stored = sorted(r.value for r in texts.text(f"{out}/store").collect())
     migration.apply_legacy_migration(spark, archive_root, out)
     assert {r.action for r in spark.read.parquet(f"{out}/report").collect()} == {"skip_existing", "skip_broken", "unreadable"}
-    assert sorted(r.value for r in spark.read.text(f"{out}/store").collect()) == stored
+    assert sorted(r.value for r in texts.text(f"{out}/store").collect()) == stored
+
+
+def test_limited_migration_counts_skipped_files_and_can_be_read_strictly(spark, archive_root, tmp_path):
+    out = str(tmp_path / "trial")
+    for written, skipped in ((1, 1), (0, 2)):  # the second trial does not go on to further files
+        migration.apply_legacy_migration(spark, archive_root, out, channels=["lan"], limit=2)
+        report = {r.action: r.files for r in spark.read.parquet(f"{out}/report").collect()}
+        assert (report.get("write", 0), report["skip_existing"]) == (written, skipped)
+    assert migration.apply_legacy_migration(spark, archive_root, channels=["han"]).count() == 0
+    clean = [("a/han/han_video_statistics_20250101.csv", [HEADER, "v1,10,1,1,u,20250101"])]
+    root = str(tmp_path / "clean")
+    save(spark, root, "legacy_files", [(clean[0][0], 10, dt.datetime(2026, 1, 1))], "path string, size_bytes long, modified_at timestamp")
+    save(spark, root, "legacy_lines", [(p, i, x) for p, lines in clean for i, x in enumerate(lines, 1)], "path string, line_no long, line string")
+    save(spark, root, "video_stats", [], STATS)
+    migration.apply_legacy_migration(spark, root, f"{root}/out")
+    row = read_strict_csv(spark, f"{root}/out/store").first()
+    assert (row.source_file, row.channel, row.video_id, row.view_count) == ("han/han_video_statistics_20250101.csv", "han", "v1", 10)
+    assert not (tmp_path / "clean/out/issues").exists()  # nothing suspicious, so no log
 
 
 def test_merged_store_is_reconciled_by_month(spark, archive_root):

@@ -12,6 +12,7 @@ CASES = [
     ("canonical_snapshots", series.canonical_snapshots, series.CANONICAL_SNAPSHOTS_SQL),
     ("counter_diffs", series.counter_diffs, series.COUNTER_DIFFS_SQL),
     ("gap_aware_diff", series.gap_aware_diff, series.GAP_AWARE_DIFF_SQL),
+    ("surge_history", series.surge_history, series.SURGE_HISTORY_SQL),
     ("calendar_day_diff", series.calendar_day_diff, series.CALENDAR_DAY_DIFF_SQL),
     ("diff_anomalies", series.diff_anomalies, series.DIFF_ANOMALIES_SQL),
     ("history_slice", series.history_slice, series.HISTORY_SLICE_SQL),
@@ -60,6 +61,8 @@ CASES += [
     ("ingest_daily_statistics", ingest.ingest_daily_statistics, ingest.INGEST_DAILY_STATISTICS_SQL),
     ("load_master_documents", ingest.load_master_documents, ingest.LOAD_MASTER_DOCUMENTS_SQL),
     ("catalog_changes", ingest.catalog_changes, ingest.CATALOG_CHANGES_SQL),
+    ("canonical_videos", ingest.canonical_videos, ingest.CANONICAL_VIDEOS_SQL),
+    ("write_snapshots", ingest.write_snapshots, ingest.WRITE_SNAPSHOTS_SQL),
     ("ingest_comments", ingest.ingest_comments, ingest.INGEST_COMMENTS_SQL),
     ("read_ranking_tsv", ranking.read_ranking_tsv, ranking.READ_RANKING_TSV_SQL),
     ("normalize_publish_dates", ranking.normalize_publish_dates, ranking.NORMALIZE_PUBLISH_DATES_SQL),

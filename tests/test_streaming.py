@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from snapdelta.plans import series
+from snapdelta.sinks.store import write_snapshot_store
 from snapdelta.sources import responses
 from snapdelta.sources.snapshots import SNAPSHOT_COLUMNS, canonical_snapshots
 from snapdelta.sources.tables import read_table
@@ -83,3 +85,31 @@ def test_streams_read_tables_stored_as_folders_and_resume(spark, tmp_path):
     ingested = responses.ingest_daily_statistics(read_table(spark, root, "stat_responses"))
     assert ingested.count() > 0
     assert same(stream_ingest_statistics(spark, root), ingested)
+
+
+def test_streams_start_again_when_a_table_is_rewritten(spark, tmp_path):
+    root = str(tmp_path / "landed")
+
+    def rewrite(name, change):
+        change(read_table(spark, data_dir("sf0.001"), name)).coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+
+    rewrite("channel_list", lambda df: df)
+    for change in (lambda df: df.limit(40), lambda df: df):  # a part first, then the corrected table in its place
+        rewrite("video_stats", change)
+        rewrite("stat_responses", change)
+        stats, answers = read_table(spark, root, "video_stats"), read_table(spark, root, "stat_responses")
+        assert same(canonical_snapshots(stats).select(*SNAPSHOT_COLUMNS), stream_snapshot_store(spark, root))
+        assert same(stream_ingest_statistics(spark, root), responses.ingest_daily_statistics(answers))
+
+
+def test_difference_view_shows_corrected_days(spark, tmp_path):
+    """Views of the store are made up here: a day that is replaced changes the differences of the next query."""
+    root, store = data_dir("sf0.001"), str(tmp_path / "jobs" / "store")
+    assert same(series.gap_aware_diff(spark, root), series.gap_aware_diff(spark, root, str(tmp_path / "jobs"), "store_diff"))
+    day = spark.table("store_diff").where("view_diff is not null").agg(F.max("view_date")).first()[0]
+    old = spark.table("store_diff").where(F.col("view_date") == day)
+    before = old.agg(F.sum("view_diff"), F.count("view_diff")).first()
+    corrected = old.select(*SNAPSHOT_COLUMNS).withColumn("view_count", F.col("view_count") + 1).checkpoint()
+    write_snapshot_store(corrected, store)
+    after = spark.table("store_diff").where(F.col("view_date") == day).agg(F.sum("view_diff"), F.count("view_diff")).first()
+    assert after[0] == before[0] + before[1] and after[1] == before[1]
