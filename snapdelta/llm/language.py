@@ -70,17 +70,17 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most ``per_language`` rows of each language, chosen by a hash of the row.
+    """Learn from at most ``per_language`` different texts of each language, chosen by a hash of ``text`` and ``lang``.
 
-    Rows without text or language teach nothing; without any others, every text is undetermined.
+    No other column has a say, so the same texts always give the same model.  Rows without text or language teach nothing; without any others, every text is undetermined.
     """
-    row = F.xxhash64(*[F.col(f"`{c}`") for c in labelled.columns])
-    known = labelled.where("text is not null and lang is not null").select("lang", "text", row.alias("row"))
+    known = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text", "lang").alias("row"))
     # Each language first shrinks to about twice the sample where its rows lie, so that no task gets all of them.
-    cuts = {lang: min(DRAWS, 2 * per_language * DRAWS // rows + 1) for lang, rows in known.groupBy("lang").count().collect()}
+    cuts = {lang: min(DRAWS, 2 * per_language * DRAWS // rows + 1) for lang, rows in known.groupBy("lang").agg(F.count_distinct("row")).collect()}
     if cuts:
         cut = F.create_map(*[F.lit(x) for pair in cuts.items() for x in pair])[F.col("lang")]
         known = known.where(F.pmod("row", F.lit(DRAWS)) < cut)
+    known = known.dropDuplicates(["lang", "row"])
     number = F.row_number().over(Window.partitionBy("lang").orderBy("row"))
     sample = known.withColumn("number", number).where(F.col("number") <= per_language).select("lang", "text")
 

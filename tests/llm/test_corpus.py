@@ -266,6 +266,15 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     assert os.listdir(root) == ["documents.parquet"]
 
 
+def test_languages_are_learned_from_text_and_label_only(spark, odd):
+    """Other columns, maps included, and repeated rows change neither the model nor what it predicts."""
+    rows = odd.union(spark.createDataFrame([(90 + i, sentence(i), "en" if i % 2 else "fr", "a", "b", "c") for i in range(20)], SCHEMA))
+    other = rows.union(rows).withColumns({"row": F.lit("z"), "doc_id": F.lit(1), "notes": F.create_map(F.lit("k"), F.lit("v"))})
+    models = [language.fit(docs, per_language=5) for docs in (rows, other)]
+    assert models[0].languages == models[1].languages == ["en", "fr"]
+    assert np.array_equal(models[0].weights, models[1].weights)
+
+
 def test_unlabelled_documents_with_letters_stay(spark, odd):
     unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.identify_language(spark, unlabelled, "")
