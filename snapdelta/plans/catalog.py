@@ -11,6 +11,7 @@ from snapdelta.operators.series import period_gains as _period_gains
 from snapdelta.plans import series
 from snapdelta.plans.series import coverage_check, snapshots
 from snapdelta.sinks.files import write_csv_report
+from snapdelta.sinks.store import write_partitions
 from snapdelta.sources import catalog
 from snapdelta.sources.tables import read_table
 
@@ -22,15 +23,23 @@ COHORT_COLUMNS = ["channel", "rank_no", "video_id", "title", "published_date", "
                   "thumbnail_url"]
 
 
-def build_video_master(spark: SparkSession, root: str) -> DataFrame:
-    """Typed video master: the latest fetched record per video."""
-    return catalog.build_video_master(read_table(spark, root, "uploads"))
+def _stored_by_channel(rows: DataFrame, out_dir: str | None) -> DataFrame:
+    if out_dir is not None:
+        write_partitions(rows, out_dir, ["channel"])
+    return rows
+
+
+def build_video_master(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Typed video master: the latest fetched record per video.
+
+    With ``out_dir`` it is written there by channel; channels that have no record this time keep their earlier ones.
+    """
+    return _stored_by_channel(catalog.build_video_master(read_table(spark, root, "uploads")), out_dir)
 
 
-def build_playlist_map(spark: SparkSession, root: str) -> DataFrame:
-    """Video-to-playlist map, one row per membership of a known playlist."""
-    return catalog.build_playlist_map(read_table(spark, root, "playlists"),
-                                      read_table(spark, root, "playlist_items"))
+def build_playlist_map(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Video-to-playlist map, one row per membership of a known playlist; written by channel to ``out_dir``, if given."""
+    return _stored_by_channel(catalog.build_playlist_map(read_table(spark, root, "playlists"), read_table(spark, root, "playlist_items")), out_dir)
 
 
 def attach_genres(spark: SparkSession, root: str, member_names: tuple[str, ...] = ()) -> DataFrame:

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapdelta.plans.series import CANONICAL_SNAPSHOTS_SQL
-from snapdelta.sinks.store import write_partitions, write_snapshot_store, write_table
+from snapdelta.sinks.store import write_partitions, write_table
 from snapdelta.sources import comments, masters, responses
-from snapdelta.sources.catalog import build_playlist_map as _playlist_map
-from snapdelta.sources.catalog import build_video_master as _video_master
 from snapdelta.sources.files import daily_records, read_videos_ndjson, write_stats_csv, write_videos_ndjson
-from snapdelta.sources.snapshots import SNAPSHOT_COLUMNS, canonical_snapshots, quarantined_rows
+from snapdelta.sources.snapshots import SNAPSHOT_COLUMNS, canonical_snapshots
 from snapdelta.sources.tables import read_table
 
 
@@ -31,18 +29,6 @@ def ingest_daily_statistics(spark: SparkSession, root: str, out_dir: str | None
     return rows
 
 
-def write_canonical_store(spark: SparkSession, root: str, out_dir: str, view_name: str = "video_statistics") -> DataFrame:
-    """Load the daily CSV rows into the canonical store and register it as a SQL view.
-
-    Rows without a usable date go to ``<out_dir>/quarantine``; the store is
-    partitioned by view_date and a rerun on the same input leaves it unchanged.
-    """
-    vs = read_table(spark, root, "video_stats")
-    write_table(quarantined_rows(vs), f"{out_dir}/quarantine")
-    write_snapshot_store(canonical_snapshots(vs).select(*SNAPSHOT_COLUMNS), f"{out_dir}/store", view_name)
-    return spark.table(view_name)
-
-
 def write_snapshots(spark: SparkSession, root: str, out_dir: str | None = None, copy_dir: str | None = None) -> DataFrame:
     """The snapshot store as records of daily CSV files: the file, the video and the text of each record.
 
@@ -100,19 +86,6 @@ def ingest_comments(spark: SparkSession, root: str, max_comments: int = 0, out_d
     return out
 
 
-def write_video_master(spark: SparkSession, root: str, out_dir: str) -> None:
-    """Store the video master per channel, replacing only the channels in the input."""
-    write_partitions(_video_master(read_table(spark, root, "uploads")), out_dir, ["channel"])
-
-
-def write_playlist_map(spark: SparkSession, root: str, out_dir: str) -> None:
-    """Store the playlist map per channel, replacing only the channels in the input."""
-    pm = _playlist_map(read_table(spark, root, "playlists"), read_table(spark, root, "playlist_items"))
-    write_partitions(pm, out_dir, ["channel"])
-
-
-
-
 # The same results stated as DuckDB SQL over the landed tables; the tests compare each plan with its statement.
 INGEST_DAILY_STATISTICS_SQL = r"""
 WITH r AS (SELECT *, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from snapdelta.functions.columns import half_even, parse_yyyymmdd
 from snapdelta.operators import series, surges
-from snapdelta.sinks.store import write_snapshot_store
-from snapdelta.sources.snapshots import SNAPSHOT_COLUMNS, raw_date_range, snapshot_days
+from snapdelta.sinks.store import write_snapshot_store, write_table
+from snapdelta.sources.snapshots import SNAPSHOT_COLUMNS, quarantined_rows, raw_date_range, snapshot_days
 from snapdelta.sources.snapshots import canonical_snapshots as _canonical
 from snapdelta.sources.tables import read_table
 
@@ -46,9 +46,18 @@ def days(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     return snapshot_days(read_table(spark, root, "video_stats"))
 
 
-def canonical_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """One row per channel, video and day, with channel and date filled from the path."""
-    return snapshots(spark, root).select(*SNAPSHOT_COLUMNS)
+def canonical_snapshots(spark: SparkSession, root: str, out_dir: str | None = None, view_name: str = "video_statistics") -> DataFrame:
+    """One row per channel, video and day, with channel and date filled from the path.
+
+    With ``out_dir`` rows without a usable date go to ``<out_dir>/quarantine`` and the others to ``<out_dir>/store``,
+    partitioned by view_date, which becomes the SQL view ``view_name``.  A rerun on the same input leaves both unchanged.
+    """
+    rows = snapshots(spark, root).select(*SNAPSHOT_COLUMNS)
+    if out_dir is None:
+        return rows
+    write_table(quarantined_rows(read_table(spark, root, "video_stats")), f"{out_dir}/quarantine")
+    write_snapshot_store(rows, f"{out_dir}/store", view_name)
+    return spark.table(view_name)
 
 
 def counter_diffs(spark: SparkSession, root: str) -> DataFrame:

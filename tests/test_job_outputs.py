@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapdelta.operators import archive as archive_ops
-from snapdelta.plans import archive, catalog, comments, daily, ingest, ranking
+from snapdelta.plans import archive, catalog, comments, daily, ingest, ranking, series
 from snapdelta.sources.ranking_input import typed_ranking_rows
 from snapdelta.sources.tables import read_table
 from tests.compare import _rows, spark_rows
@@ -24,8 +25,8 @@ def rows_of(df):
 
 def test_canonical_store_rerun_is_unchanged(spark, tmp_path):
     root, out = data_dir(ROOT), str(tmp_path / "store")
-    first = rows_of(ingest.write_canonical_store(spark, root, out, "video_statistics"))
-    second = rows_of(ingest.write_canonical_store(spark, root, out, "video_statistics"))
+    first = rows_of(series.canonical_snapshots(spark, root, out, "video_statistics"))
+    second = rows_of(series.canonical_snapshots(spark, root, out, "video_statistics"))
     assert first == second and len(first) > 0
     assert rows_of(spark.table("video_statistics")) == first
     assert os.path.isdir(os.path.join(out, "quarantine"))
@@ -121,7 +122,7 @@ def test_ranking_input_requires_columns(spark):
 
 def test_video_master_store_replaces_only_present_channels(spark, tmp_path):
     root, out = data_dir("sf0.01"), str(tmp_path / "master")
-    ingest.write_video_master(spark, root, out)
+    catalog.build_video_master(spark, root, out)
     channels = sorted(os.path.basename(p) for p in glob.glob(os.path.join(out, "channel=*")))
     uploads = read_table(spark, root, "uploads")
     one = uploads.where(F.col("channel") == uploads.first().channel)
@@ -133,8 +134,38 @@ def test_video_master_store_replaces_only_present_channels(spark, tmp_path):
 
 
 def test_snapshots_can_come_from_a_written_store(spark, tmp_path):
-    from snapdelta.plans import series
     root, out = data_dir(ROOT), str(tmp_path / "store")
-    ingest.write_canonical_store(spark, root, out, "video_statistics")
+    series.canonical_snapshots(spark, root, out, "video_statistics")
     assert rows_of(series.snapshots(spark, root, store=f"{out}/store")) == rows_of(series.snapshots(spark, root))
     assert rows_of(series.days(spark, root, f"{out}/store")) == rows_of(series.days(spark, root))
+
+
+def test_playlist_map_is_stored_by_channel(spark, tmp_path):
+    out = str(tmp_path / "map")
+    rows = catalog.build_playlist_map(spark, data_dir(ROOT), out)
+    assert rows_of(spark.read.parquet(out).select(*rows.columns)) == rows_of(rows)
+
+
+def test_rows_that_the_archive_reader_leaves_out_are_listed(spark, tmp_path):
+    """The archive is made up here: one bad date, and one file without lines."""
+    paths = [f"old/lan/lan_video_statistics_2025010{i}.csv" for i in (1, 2)]
+    lines = ["videoId,viewCount,likeCount,commentCount,videoURL,view_date", "v1,1,1,1,u,20250101", "v2,1,1,1,u,soon"]
+    for name, rows, schema in (("legacy_files", [(p, 10, dt.datetime(2026, 1, 1)) for p in paths], "path string, size_bytes long, modified_at timestamp"),
+                               ("legacy_lines", [(paths[0], i, x) for i, x in enumerate(lines, 1)], "path string, line_no long, line string")):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    read = archive.read_drifting_csv(spark, str(tmp_path), f"{tmp_path}/quarantine")
+    assert [r.video_id for r in read.collect()] == ["v1"]
+    listed = {(r.path, r.line_no, r.reason) for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()}
+    assert (paths[0], 3, "unparseable_view_date") in listed and {path for path, line, _ in listed if line is None} == {paths[1]}
+
+
+def test_aligned_files_keep_their_paths(spark, tmp_path):
+    root, out = data_dir(ROOT), str(tmp_path / "aligned")
+    aligned = archive.align_schema(spark, root, out)
+    expected = {}
+    for row in aligned.orderBy("path", "line_no").collect():
+        expected[row.path] = expected.get(row.path, "") + row.line + "\n"
+    for path, text in expected.items():
+        with open(f"{out}/files/{path}", encoding="utf-8", newline="") as file:
+            assert file.read() == text
+    assert expected and spark.read.parquet(f"{out}/changed").count() <= len(expected)
