@@ -31,7 +31,7 @@ from snapdelta.llm.bpe import WORDS
 from snapdelta.llm.staging import stage
 
 CHUNK_BYTES = 2 << 20
-KEPT_WINDOWS = 200_000
+KEPT_WINDOWS = 100_000
 LONGEST_KEPT = 32
 CHUNKS = ("doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, groups_sha256 array<string>, "
           "pairs array<long>, holders array<int>, link_ends array<int>, link_pairs array<int>, link_times array<int>")
@@ -104,14 +104,20 @@ class Aligner:
         self.lengths = [np.array(sizes) for sizes in self.sizes]
         self.spaced = [np.array([token.startswith(b" ") for token in side.bytes_of]) for side in (a, b)]
         self.windows: dict[tuple[bytes, bytes], Aligned] = {}
+        self.earlier: dict[tuple[bytes, bytes], Aligned] = {}
 
     def window(self, key: tuple[bytes, bytes]) -> Aligned:
-        """Align a new window by its ids, and keep it unless it is long."""
-        a, b = (memoryview(ids).cast("i").tolist() for ids in key)
-        found = align_window(a, b, *self.sizes)
-        if len(a) + len(b) <= LONGEST_KEPT:
+        """A window that is not among the latest ones: aligned anew by its ids, unless it was in use before.
+
+        When the latest windows are full, they become the earlier ones, and those before them go.
+        """
+        found = self.earlier.get(key)
+        if found is None:
+            a, b = memoryview(key[0]).cast("i").tolist(), memoryview(key[1]).cast("i").tolist()
+            found = align_window(a, b, *self.sizes)
+        if len(key[0]) + len(key[1]) <= 4 * LONGEST_KEPT:
             if len(self.windows) >= KEPT_WINDOWS:
-                self.windows.clear()
+                self.earlier, self.windows = self.windows, {}
             self.windows[key] = found
         return found
 
@@ -132,9 +138,9 @@ class Aligner:
         in_a, in_b = ((cut[here] * 4).tolist() + [len(ids)] for cut, here, ids in zip(cuts, shared, packed_ids))
         if in_a[0] or in_b[0]:
             in_a, in_b = [0, *in_a], [0, *in_b]
-        (a, b), known = packed_ids, self.windows.get
+        a, b = packed_ids
         keys = [(a[i:k], b[j:m]) for i, k, j, m in zip(in_a, in_a[1:], in_b, in_b[1:])]
-        return [known(key) or self.window(key) for key in keys]
+        return [self.windows.get(key) or self.window(key) for key in keys]
 
 
 @lru_cache(maxsize=1)
