@@ -88,6 +88,14 @@ def period_gains(snaps: DataFrame, start: str | dt.date, end: str | dt.date) ->
     )
 
 
+def monthly_totals(diffs: DataFrame) -> DataFrame:
+    """Per channel and month, how many snapshots, days and videos there are, and the sum of each counter's changes."""
+    month = F.date_format("view_date", "yyyy-MM").alias("month")
+    gains = [F.coalesce(F.sum(f"{c}_count_diff"), F.lit(0)).alias(f"{c}s_gained") for c in ("view", "like", "comment")]
+    return diffs.groupBy("channel", month).agg(F.count("*").alias("snapshots"), F.count_distinct("view_date").alias("days"),
+                                               F.count_distinct("video_id").alias("videos"), *gains)
+
+
 def baseline_increase(diffs: DataFrame) -> DataFrame:
     """Mean and exact median of a video's strictly positive view differences.
 

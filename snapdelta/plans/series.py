@@ -14,6 +14,8 @@ from snapdelta.sources.tables import read_table
 
 DIFF_COLUMNS = ["channel", "video_id", "view_date", "view_count", "like_count", "comment_count",
                 "view_count_diff", "like_count_diff", "comment_count_diff"]
+# Raw counters are kept for so many days.
+KEEP_DAYS = 30
 GAP_COLUMNS = SNAPSHOT_COLUMNS + ["view_diff", "diff_days"]
 
 
@@ -88,6 +90,25 @@ def surge_history(spark: SparkSession, root: str) -> DataFrame:
     return surges.surge_history(snapshots(spark, root))
 
 
+def retire_old_snapshots(spark: SparkSession, root: str, keep_days: int = KEEP_DAYS, out_dir: str | None = None) -> DataFrame:
+    """Monthly totals of the snapshots that are ``keep_days`` or more behind the latest day, so that those can go.
+
+    Changes are taken over the whole history, so the totals and the changes of the kept days add up to all growth.  With
+    ``out_dir`` the totals are written first, to ``totals``.  The kept days follow in ``store``, and each video's last
+    retired snapshot in ``carried``, from which the change across the cut is taken.  The store that was read stays as it is.
+    """
+    diffs = series.add_counter_diffs(snapshots(spark, root))
+    latest = days(spark, root).agg(F.max("view_date")).first()[0]
+    old = F.col("view_date") <= F.date_sub(F.lit(latest).cast("date"), keep_days)
+    totals = series.monthly_totals(diffs.where(old))
+    if out_dir is not None:
+        write_table(totals, f"{out_dir}/totals")
+        write_snapshot_store(diffs.where(~old).select(*SNAPSHOT_COLUMNS), f"{out_dir}/store")
+        last = F.max_by(F.struct(*SNAPSHOT_COLUMNS), "view_date").alias("last")
+        write_table(diffs.where(old).groupBy(*series.SERIES_KEY).agg(last).select("last.*"), f"{out_dir}/carried")
+    return totals
+
+
 def calendar_day_diff(spark: SparkSession, root: str) -> DataFrame:
     """Views gained since the previous calendar day (a missing day counts as 0)."""
     return series.add_calendar_day_diff(snapshots(spark, root)).select(
@@ -403,3 +424,10 @@ SELECT channel, video_id, min(view_date) AS start_date, max(view_date) AS end_da
   min(n) = 2 AS at_launch, max(n) = any_value(total) AS ongoing
 FROM s GROUP BY channel, video_id, run HAVING count(*) >= 2
 """
+
+RETIRE_OLD_SNAPSHOTS_SQL = "WITH d AS (" + COUNTER_DIFFS_SQL + """)
+SELECT channel, strftime(view_date, '%Y-%m') AS month, count(*) AS snapshots, count(DISTINCT view_date) AS days, count(DISTINCT video_id) AS videos,
+  coalesce(sum(view_count_diff), 0)::BIGINT AS views_gained, coalesce(sum(like_count_diff), 0)::BIGINT AS likes_gained,
+  coalesce(sum(comment_count_diff), 0)::BIGINT AS comments_gained
+FROM d WHERE view_date <= (SELECT max(view_date) FROM d) - 30 GROUP BY ALL
+"""

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapdelta.operators import archive as archive_ops
+from snapdelta.operators.series import add_counter_diffs
 from snapdelta.plans import archive, catalog, comments, daily, ingest, ranking, series
 from snapdelta.sources.ranking_input import typed_ranking_rows
 from snapdelta.sources.tables import read_table
@@ -169,3 +170,13 @@ def test_aligned_files_keep_their_paths(spark, tmp_path):
         with open(f"{out}/files/{path}", encoding="utf-8", newline="") as file:
             assert file.read() == text
     assert expected and spark.read.parquet(f"{out}/changed").count() <= len(expected)
+
+
+def test_retired_snapshots_lose_no_growth(spark, tmp_path):
+    root, out = data_dir(ROOT), str(tmp_path / "retired")
+    growth = lambda diffs: diffs.agg(F.sum("view_count_diff")).first()[0]
+    series.retire_old_snapshots(spark, root, out_dir=out)
+    kept, carried, totals = (spark.read.parquet(f"{out}/{name}") for name in ("store", "carried", "totals"))
+    assert kept.count() + totals.agg(F.sum("snapshots")).first()[0] == series.canonical_snapshots(spark, root).count()
+    since = add_counter_diffs(kept.unionByName(carried))
+    assert growth(since) + totals.agg(F.sum("views_gained")).first()[0] == growth(series.counter_diffs(spark, root))

@@ -12,6 +12,7 @@ CASES = [
     ("canonical_snapshots", series.canonical_snapshots, series.CANONICAL_SNAPSHOTS_SQL),
     ("counter_diffs", series.counter_diffs, series.COUNTER_DIFFS_SQL),
     ("gap_aware_diff", series.gap_aware_diff, series.GAP_AWARE_DIFF_SQL),
+    ("retire_old_snapshots", series.retire_old_snapshots, series.RETIRE_OLD_SNAPSHOTS_SQL),
     ("surge_history", series.surge_history, series.SURGE_HISTORY_SQL),
     ("calendar_day_diff", series.calendar_day_diff, series.CALENDAR_DAY_DIFF_SQL),
     ("diff_anomalies", series.diff_anomalies, series.DIFF_ANOMALIES_SQL),
