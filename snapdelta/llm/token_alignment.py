@@ -4,7 +4,7 @@ Both tokenizers encode the whole text first.  Then every place where both have a
 start it at the same byte, is an anchor.  Anchors split a document into windows, mostly of one word, whose alignment
 depends on nothing but the token ids in them.  Windows recur, so each is aligned once and then looked up by its ids.
 
-Documents are taken in chunks of bounded size.  A chunk lists each pair of linked tokens once, with the number of its
+Documents are taken in chunks of bounded size, and the new windows of a chunk are aligned together.  A chunk lists each pair of linked tokens once, with the number of its
 documents that hold it, so counts over the corpus, and their way back to the documents, take a row for each pair and
 chunk rather than for each pair and document.
 """
@@ -14,9 +14,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -45,7 +45,7 @@ class Side(NamedTuple):
 
 
 # An aligned window: its groups as text, their number, and the linked pairs of ids, packed as one 64-bit number each.
-Aligned = tuple[str, int, bytes]
+Aligned = tuple[bytes, int, bytes]
 
 
 def byte_side(rank_file: str) -> Side:
@@ -67,81 +67,81 @@ def piece_side(model_file: str) -> Side:
     return Side(model.encode, bytes_of)
 
 
-def align_window(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> Aligned:
-    """Cut the ids of one window where tokens of both sides end, and link the tokens that share a byte."""
-    if len(a) == 1 or len(b) == 1:
-        return ",".join(map(str, a)) + "|" + ",".join(map(str, b)), 1, array("q", [x << 32 | y for x in a for y in b]).tobytes()
-    text, n_groups, pairs = "", 0, []
-    i = j = 0
-    x, y, ahead = a[0], b[0], a_sizes[a[0]] - b_sizes[b[0]]  # by how many bytes the first side's token ends later
-    of_a, of_b = str(x), str(y)
-    while True:
-        pairs.append(x << 32 | y)
-        if ahead == 0:
-            text += f"{of_a}|{of_b}"
-            n_groups += 1
-            i, j = i + 1, j + 1
-            if i == len(a):
-                return text, n_groups, array("q", pairs).tobytes()
-            x, y = a[i], b[j]
-            text, of_a, of_b, ahead = text + ";", str(x), str(y), a_sizes[x] - b_sizes[y]
-        elif ahead < 0:
-            i += 1
-            x = a[i]
-            of_a, ahead = f"{of_a},{x}", ahead + a_sizes[x]
-        else:
-            j += 1
-            y = b[j]
-            of_b, ahead = f"{of_b},{y}", ahead - b_sizes[y]
-
-
 class Aligner:
-    """Aligns documents window by window and keeps the windows that it has seen."""
+    """Aligns documents window by window and keeps the windows that it has seen, by their packed ids.
+
+    In a window the ids of the first side come first, and those of the second are inverted, so they are below 0.
+    """
 
     def __init__(self, a: Side, b: Side) -> None:
         self.a, self.b = a, b
-        self.sizes = [[len(token) for token in side.bytes_of] for side in (a, b)]
-        self.lengths = [np.array(sizes) for sizes in self.sizes]
+        self.sizes = [np.array([len(token) for token in side.bytes_of]) for side in (a, b)]
         self.spaced = [np.array([token.startswith(b" ") for token in side.bytes_of]) for side in (a, b)]
-        self.windows: dict[tuple[bytes, bytes], Aligned] = {}
-        self.earlier: dict[tuple[bytes, bytes], Aligned] = {}
-
-    def window(self, key: tuple[bytes, bytes]) -> Aligned:
-        """A window that is not among the latest ones: aligned anew by its ids, unless it was in use before.
+        # How an id is written within a group and at its end, at twice the id and one further; the second side follows the first.
+        self.names = [b"%d%c" % (i, mark) for side, last in ((a, b"|"), (b, b";")) for i in range(len(side.bytes_of)) for mark in (b",", last)]
+        self.name_sizes = np.array([len(name) for name in self.names])
+        self.windows: dict[bytes, Aligned] = {}
+        self.earlier: dict[bytes, Aligned] = {}
+
+    def gives_back(self, text: str, b: list[int]) -> bool:
+        """Whether the second side's tokens are the bytes of a space and the text; those of a byte-level vocabulary always are."""
+        return b"".join(map(self.b.bytes_of.__getitem__, b)) == b" " + text.encode()
+
+    def cut(self, a: np.ndarray, b: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+        """The packed windows of texts in a row, and which token of the first side each one starts with."""
+        anchors = []
+        for ids, sizes, spaced in zip((a, b), self.sizes, self.spaced):
+            places = np.flatnonzero(spaced[ids])
+            anchors.append((places, (np.cumsum(sizes[ids]) - sizes[ids])[places]))
+        (of_a, at_a), (of_b, at_b) = anchors
+        _, in_a, in_b = np.intersect1d(at_a, at_b, assume_unique=True, return_indices=True)
+        of_a, of_b = of_a[in_a], of_b[in_b]
+        mixed = np.empty(len(a) + len(b), np.int32)
+        mixed[np.arange(len(a)) + np.repeat(of_b, np.diff(of_a, append=len(a)))] = a
+        mixed[np.arange(len(b)) + np.repeat(np.append(of_a[1:], len(a)), np.diff(of_b, append=len(b)))] = ~b
+        packed, cuts = mixed.tobytes(), (4 * (of_a + of_b)).tolist() + [4 * len(mixed)]
+        return [packed[i:k] for i, k in zip(cuts, cuts[1:])], of_a
+
+    def align_new(self, windows: list[bytes]) -> list[Aligned]:
+        """Cut the ids of each window where tokens of both sides end, and link the tokens that share a byte."""
+        ids = np.frombuffer(b"".join(windows), np.int32).astype(np.int64)
+        a, b = ids[ids >= 0], ~ids[ids < 0]
+        end_a, end_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+        # Between two neighbouring ends lies one token of each side, and no other place has the same two.
+        ends = np.union1d(end_a, end_b)
+        pairs = a[np.searchsorted(end_a, ends)] << 32 | b[np.searchsorted(end_b, ends)]
+        shared = np.intersect1d(end_a, end_b, assume_unique=True)
+        to_a, to_b = np.searchsorted(end_a, shared) + 1, np.searchsorted(end_b, shared) + 1  # how many tokens until a group ends
+        codes, last_a, last_b = np.empty(len(ids), np.int64), np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        last_a[to_a - 1], last_b[to_b - 1] = 1, 1
+        codes[np.arange(len(a)) + np.repeat(np.append(0, to_b[:-1]), np.diff(to_a, prepend=0))] = 2 * a + last_a
+        codes[np.arange(len(b)) + np.repeat(to_a, np.diff(to_b, prepend=0))] = 2 * (b + len(self.a.bytes_of)) + last_b
+        text, text_ends = b"".join(map(self.names.__getitem__, codes.tolist())), np.cumsum(self.name_sizes[codes])
+        tokens = np.cumsum([len(window) // 4 for window in windows])
+        window_ends = end_a[np.cumsum(ids >= 0)[tokens - 1] - 1]
+        groups = np.searchsorted(shared, window_ends, "right")
+        cuts = [[0, *of.tolist()] for of in (text_ends[tokens - 1], groups, 8 * np.searchsorted(ends, window_ends, "right"))]
+        texts, counts, links = (zip(of, of[1:]) for of in cuts)
+        linked = pairs.tobytes()
+        return [(text[i:k], n - m, linked[p:q]) for (i, k), (m, n), (p, q) in zip(texts, counts, links)]
+
+    def align(self, windows: list[bytes]) -> list[Aligned]:
+        """The alignment of every window.
 
         When the latest windows are full, they become the earlier ones, and those before them go.
         """
-        found = self.earlier.get(key)
-        if found is None:
-            a, b = memoryview(key[0]).cast("i").tolist(), memoryview(key[1]).cast("i").tolist()
-            found = align_window(a, b, *self.sizes)
-        if len(key[0]) + len(key[1]) <= 4 * LONGEST_KEPT:
-            if len(self.windows) >= KEPT_WINDOWS:
+        found = list(map(self.windows.get, windows))
+        missing = dict.fromkeys(window for window, known in zip(windows, found) if known is None)
+        if missing:
+            before = {window: known for window in missing if (known := self.earlier.get(window))}
+            new = [window for window in missing if window not in before]
+            missing = before | dict(zip(new, self.align_new(new))) if new else before
+            if len(self.windows) + len(missing) > KEPT_WINDOWS:
                 self.earlier, self.windows = self.windows, {}
-            self.windows[key] = found
+            self.windows.update((window, known) for window, known in missing.items() if len(window) <= 4 * LONGEST_KEPT)
+            found = [known or missing[window] for window, known in zip(windows, found)]
         return found
 
-    def align(self, text: str, a: list[int], b: list[int]) -> list[Aligned]:
-        """The windows of a text in order; none if the tokens of a side don't give its bytes again."""
-        whole = b" " + text.encode()
-        if not text or any(b"".join(map(side.bytes_of.__getitem__, ids)) != whole for side, ids in ((self.a, a), (self.b, b))):
-            return []
-        starts, cuts, packed_ids = [], [], []
-        for ids, lengths, spaced in zip((a, b), self.lengths, self.spaced):
-            packed = np.array(ids, np.int32)
-            packed_ids.append(packed.tobytes())
-            sizes = lengths[packed]
-            cuts.append(np.flatnonzero(spaced[packed]))
-            starts.append((np.cumsum(sizes) - sizes)[cuts[-1]])
-        shared = [np.isin(starts[0], starts[1], assume_unique=True), np.isin(starts[1], starts[0], assume_unique=True)]
-        # Ids take four bytes each, and slices of bytes are found faster than tuples of numbers.
-        in_a, in_b = ((cut[here] * 4).tolist() + [len(ids)] for cut, here, ids in zip(cuts, shared, packed_ids))
-        if in_a[0] or in_b[0]:
-            in_a, in_b = [0, *in_a], [0, *in_b]
-        a, b = packed_ids
-        keys = [(a[i:k], b[j:m]) for i, k, j, m in zip(in_a, in_a[1:], in_b, in_b[1:])]
-        return [self.windows.get(key) or self.window(key) for key in keys]
-
 
 @lru_cache(maxsize=1)
 def aligner(rank_file: str, model_file: str) -> Aligner:
@@ -151,23 +151,24 @@ def aligner(rank_file: str, model_file: str) -> Aligner:
 
 def chunk_row(own: Aligner, doc_ids: list, texts: list[str]) -> dict:
     """The alignment of some documents as one row of ``CHUNKS``."""
-    row = {"doc_ids": doc_ids, "n_a": [], "n_b": [], "n_groups": [], "groups_sha256": []}
-    pairs, sizes = [np.empty(0, np.int64)], []
-    for text in texts:
-        a, b = own.a.encode(text), own.b.encode(text)
-        windows = own.align(text, a, b)
-        row["n_a"].append(len(a) if windows else 0)
-        row["n_b"].append(len(b) if windows else 0)
-        row["n_groups"].append(sum(n for _, n, _ in windows))
-        row["groups_sha256"].append(hashlib.sha256(";".join([groups for groups, _, _ in windows]).encode()).hexdigest() if windows else "")
-        pairs.append(np.frombuffer(b"".join([found for _, _, found in windows]), np.int64))
-        sizes.append(len(pairs[-1]))
-    known, place = np.unique(np.concatenate(pairs), return_inverse=True)
-    links, times = np.unique(np.repeat(np.arange(len(texts)), sizes) * len(known) + place, return_counts=True)
+    tokens = [(own.a.encode(text), own.b.encode(text)) for text in texts]
+    tokens = [(a, b) if text and own.gives_back(text, b) else ([], []) for text, (a, b) in zip(texts, tokens)]
+    n_a, n_b = (np.array([len(ids) for ids in side]) for side in zip(*tokens))
+    all_a, all_b = (np.fromiter(chain.from_iterable(side), np.int64) for side in zip(*tokens))
+    windows, starts = own.cut(all_a, all_b)
+    # Every text starts with a space on both sides, so no window reaches into the next text.
+    cuts = [0, *np.searchsorted(starts, np.cumsum(n_a)).tolist()]
+    groups, counts, packed = zip(*own.align(windows)) if windows else ((), (), ())
+    texts_of = [b"".join(groups[i:k])[:-1] for i, k in zip(cuts, cuts[1:])]
+    sums = [np.diff(np.append(0, np.cumsum(of))[cuts]) for of in (np.array(counts, np.int64), np.array([len(p) // 8 for p in packed], np.int64))]
+    known, place = np.unique(np.frombuffer(b"".join(packed), np.int64), return_inverse=True)
+    links, times = np.unique(np.repeat(np.arange(len(texts)), sums[1]) * len(known) + place, return_counts=True)
     docs, held = np.divmod(links, max(1, len(known)))
-    return row | {"pairs": known, "holders": np.bincount(held, minlength=len(known)).astype(np.int32),
-                  "link_ends": np.searchsorted(docs, np.arange(len(texts)), "right").astype(np.int32),
-                  "link_pairs": held.astype(np.int32), "link_times": times.astype(np.int32)}
+    return {"doc_ids": doc_ids, "n_a": n_a, "n_b": n_b, "n_groups": sums[0],
+            "groups_sha256": [hashlib.sha256(text).hexdigest() if text else "" for text in texts_of],
+            "pairs": known, "holders": np.bincount(held, minlength=len(known)).astype(np.int32),
+            "link_ends": np.searchsorted(docs, np.arange(len(texts)), "right").astype(np.int32),
+            "link_pairs": held.astype(np.int32), "link_times": times.astype(np.int32)}
 
 
 def align_chunks(docs: DataFrame, rank_file: str, model_file: str) -> DataFrame:
@@ -224,7 +225,7 @@ def align_documents(docs: DataFrame, rank_file: str, model_file: str) -> DataFra
     Returns doc_id, the number of tokens of each side (n_a, n_b), of groups between shared ends (n_groups) and of linked
     tokens (n_links); how many links are the most usual of their first id (n_best, ties included); the sum over links of
     the number of documents that hold the same pair (count_sum); and a digest of the groups.  Texts that are null or
-    empty, or that a side cannot give back byte by byte, have zeros and an empty digest.  Each row is a document,
+    empty, or that the second side cannot give back byte by byte, have zeros and an empty digest.  Each row is a document,
     repeated ones too.  An empty table gives no rows.
     """
     chunks = stage(align_chunks(docs, rank_file, model_file).withColumn("chunk", F.monotonically_increasing_id()), "aligned-chunks")
