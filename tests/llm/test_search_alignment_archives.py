@@ -6,7 +6,6 @@ import base64
 import hashlib
 import math
 import os
-import random
 import re
 from collections import Counter, defaultdict
 
