@@ -235,6 +235,35 @@ def test_short_lines_of_several_documents_stay_once(spark):
     assert {r.doc_id: r.dropped_lines for r in template_lines.drop_template_lines(docs).collect()} == {0: [], 1: [2], 2: [0, 2], 3: [0]}
 
 
+def test_dropped_lines_match_brute_force(spark):
+    # Made up: lines of 4 to 40 tokens in several documents each, some with one word changed, and lines of one document only.
+    dice, texts = random.Random(11), [[] for _ in range(40)]
+    for seed in range(60):
+        line = sentence(1000 + seed, dice.randint(4, 40)).split()
+        for doc in dice.sample(range(40), dice.choice([1, 1, 2, 3, 5])):
+            changed = dice.randrange(2, len(line)) if len(line) >= 8 and dice.random() < 0.5 else -1
+            texts[doc].append(" ".join(f"new{doc}" if i == changed else w for i, w in enumerate(line)))
+    lines = [(doc, n, text.split()) for doc, text in enumerate(texts) for n, text in enumerate(text)]
+    wanted = {doc: [] for doc in range(40)}
+    for doc, n, line in lines:
+        alike = {d for d, _, x in lines if len(x) == len(line) and x[:2] == line[:2] and sum(a != b for a, b in zip(x, line)) <= (2 if len(line) >= 8 else 0)}
+        if doc != min(alike) and len(alike) >= (2 if len(line) >= template_lines.LEAST_TOKENS else 3):
+            wanted[doc].append(n)
+    docs = spark.createDataFrame([(doc, "\n".join(lines)) for doc, lines in enumerate(texts)], "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.dropped_lines for r in template_lines.drop_template_lines(docs).collect()}
+    assert sum(map(len, wanted.values())) > 40 and {d: found[d] for d in found if found[d]} == {d: w for d, w in wanted.items() if w}
+
+
+def test_lines_like_neither_end_of_a_subset_are_still_compared(spark):
+    # Made up: all lines share the sampled tokens of one subset, but only those of one kind are alike.
+    base = [chr(97 + i) for i in range(20)]
+    kinds = [[w if i in (0, 1, 2, 3, 8) else w + chr(97 + kind) for i, w in enumerate(base)] for kind in range(12)]
+    docs = spark.createDataFrame([(12 * copy + k, " ".join([*kind[:-1], "xyz"[copy]])) for copy in range(3) for k, kind in enumerate(kinds)],
+                                 "doc_id long, text string")
+    dropped = {r.doc_id for r in template_lines.drop_template_lines(docs).collect() if r.dropped_lines}
+    assert dropped == set(range(12, 36))
+
+
 def test_automaton_finds_the_longest_runs():
     automaton = licenses.NoticeAutomaton([("a", "w1 w2 w3 w1 w2 w4 w5"), ("b", "w2 w4 w3 w1 w2 w3 w5")])
     notices = [licenses.words_of(t) for t in ("w1 w2 w3 w1 w2 w4 w5", "w2 w4 w3 w1 w2 w3 w5")]
