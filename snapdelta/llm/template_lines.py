@@ -25,6 +25,8 @@ LEAST_TOKENS = 5
 LEAST_DOCUMENTS_WITH_SHORT_LINE = 3
 LEAST_TOKENS_WITH_OPEN_THIRD = 12
 LEAST_EQUAL = 0.8
+WAYS = 2
+FURTHER_TOKENS = 3
 NO_ID = (1 << 63) - 1
 # Of longer lines, a subset has three of six places in two of the thirds, so one leaves out any third: (third, place).
 SUBSETS = [[(0, 0), (0, 1), (1, 0)], [(0, 2), (1, 1), (1, 2)], [(1, 3), (1, 4), (2, 0)], [(1, 5), (2, 1), (2, 2)],
@@ -56,17 +58,30 @@ def have_one_template(a: Column, b: Column) -> Column:
         (F.size(a) >= LEAST_TOKENS_WITH_OPEN_THIRD) & (F.array_min(changed) >= LEADING) & (thirds[0] == thirds[1])))
 
 
+def deeper(crowded: DataFrame) -> DataFrame:
+    """Split crowded subsets by further tokens, in two ways, so that similar lines parted by one still meet in the other."""
+    ways = []
+    for way in range(WAYS):
+        places = [F.pmod(F.xxhash64("template", F.lit(way), F.lit(n)), F.size("codes")).cast("int") for n in range(FURTHER_TOKENS)]
+        ways.append(F.xxhash64("template", F.lit(way), *[F.get("codes", place) for place in places]))
+    return crowded.select("value", F.explode(F.array(*ways)).alias("template"))
+
+
 def similar_lines(lines: DataFrame) -> DataFrame:
     """Pairs of different lines with one template: node and root, with node > root.
 
     ``lines`` has value (a line's hash) and codes.  In each subset of tokens, all lines are compared with the least and
-    the greatest one.  Those that are like neither meet again without these two, until none is left.
+    the greatest one.  Those that are like neither go deeper into the tree, where more tokens tell them apart, until none
+    is left.  No subset is ever compared pair by pair.
     """
     met = lines.select("value", F.explode(line_templates(F.col("codes"))).alias("template"))
     found = []
     while True:
         ends = met.groupBy("template").agg(F.min("value").alias("low"), F.max("value").alias("high")).where("low != high")
         met = stage(met.join(ends, "template"), "met-lines")
+        if met.isEmpty():
+            return reduce(DataFrame.union, found).distinct() if found else met.select(F.col("value").alias("node"), F.col("low").alias("root"))
+        lines = stage(lines.join(met.select("value").distinct(), "value", "left_semi"), "met-codes")
         pairs = (met.select("value", F.explode(F.array("low", "high")).alias("other")).where("value != other")
                  .select(F.greatest("value", "other").alias("node"), F.least("value", "other").alias("root")).distinct())
         a, b = [lines.select(F.col("value").alias(end), F.col("codes").alias(f"{end}_codes")) for end in ("node", "root")]
@@ -74,12 +89,10 @@ def similar_lines(lines: DataFrame) -> DataFrame:
                       "similar-lines")
         found.append(alike)
         rest = met.where("value != low and value != high")
-        if rest.isEmpty():
-            return reduce(DataFrame.union, found).distinct()
         known = alike.select("node", "root").union(alike.select("root", "node")).toDF("value", "other")
         for end in ("low", "high"):
             rest = rest.join(known.withColumnRenamed("other", end), ["value", end], "left_anti")
-        met = rest.select("value", "template")
+        met = deeper(rest.select("value", "template").join(lines, "value"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
