@@ -11,7 +11,8 @@ from snapdelta.llm.staging import stage
 def _stars(edges: DataFrame, small: bool) -> DataFrame:
     """Link neighbours to the least one: of every node its greater ones, or (``small``) the rest and itself."""
     both = edges.select("node", "root") if small else edges.select("node", "root").union(edges.select("root", "node"))
-    least = both.groupBy("node").agg(F.min("root").alias("least"))
+    # Stored apart, so that the join can split the neighbours of one node over several tasks.
+    least = stage(both.groupBy("node").agg(F.min("root").alias("least")), "least-neighbours")
     linked = both.join(least, "node").select(F.col("root").alias("other"), F.least("least", "node").alias("least"), "node")
     if small:
         pairs = linked.select("other", "least").union(linked.select("node", "least"))
