@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdelta.functions.columns import half_even, parse_yyyymmdd
-from snapdelta.operators import series, surges
+from snapdelta.operators import forecast, series, surges
 from snapdelta.sinks.store import write_snapshot_store, write_table
 from snapdelta.sources.snapshots import SNAPSHOT_COLUMNS, quarantined_rows, raw_date_range, snapshot_days
 from snapdelta.sources.snapshots import canonical_snapshots as _canonical
@@ -90,6 +92,17 @@ def surge_history(spark: SparkSession, root: str) -> DataFrame:
     return surges.surge_history(snapshots(spark, root))
 
 
+def view_forecast(spark: SparkSession, root: str, horizon: int = forecast.HORIZON_DAYS) -> DataFrame:
+    """Every video's views ``horizon`` days after the latest day, and the same forecast made ``horizon`` days ago.
+
+    The older one stands beside what really came (``actual``), so its errors show how far the new one can be trusted.
+    """
+    snaps = snapshots(spark, root)
+    latest = snaps.where("view_count is not null").agg(F.max("view_date")).first()[0]
+    origins = [latest, latest - dt.timedelta(days=horizon)] if latest else []
+    return forecast.forecast_views(snaps, origins, horizon)
+
+
 def retire_old_snapshots(spark: SparkSession, root: str, keep_days: int = KEEP_DAYS, out_dir: str | None = None) -> DataFrame:
     """Monthly totals of the snapshots that are ``keep_days`` or more behind the latest day, so that those can go.
 
