@@ -10,7 +10,7 @@ from snapdelta.functions.columns import WATCH_URL_PREFIX
 from snapdelta.operators.numbering import number_rows
 from snapdelta.sources.archive import (
     CURRENT_HEADER, MASTER_COLUMNS, MASTER_HEADER, archive_files, data_lines, file_headers,
-    readable_files, split_fields)
+    readable_files, split_fields, without_cr)
 
 FILL_RULES = {"videoURL": "url_from_id", "view_date": "date_from_file_name"}
 
@@ -127,7 +127,7 @@ def file_kinds(legacy_files: DataFrame, lines: DataFrame) -> DataFrame:
     """
     files = archive_files(legacy_files).where("valid")
     h = file_headers(lines).select("path", "header_line")
-    nonblank = (lines.where(F.regexp_replace("line", "\r$", "") != "").groupBy("path")
+    nonblank = (lines.where(without_cr(F.col("line")) != "").groupBy("path")
                 .agg(F.count("*").alias("nonblank_lines")))
     j = files.join(h, "path", "left").join(nonblank, "path", "left")
     kind = (F.when(F.col("nonblank_lines").isNull(), F.lit("empty"))
@@ -145,7 +145,7 @@ def legacy_row_issues(legacy_files: DataFrame, lines: DataFrame) -> DataFrame:
     are not data.
     """
     files = file_kinds(legacy_files, lines).where(F.col("kind") == "legacy").select("path", "file_digits")
-    last_content = (lines.where(F.regexp_replace("line", "\r$", "") != "").groupBy("path")
+    last_content = (lines.where(without_cr(F.col("line")) != "").groupBy("path")
                     .agg(F.max("line_no").alias("last_content")))
     files = files.join(last_content, "path", "inner")
     body = data_lines(lines, files, ["file_digits", "last_content"]).where(
@@ -175,30 +175,3 @@ def legacy_issue_summary(issues: DataFrame) -> DataFrame:
         F.min("reason").alias("reason"), F.count("*").alias("issue_count"),
         F.min(F.struct("line_no", "seq", "value")).alias("f"),
     ).select("path", "column", "reason", "issue_count", F.col("f.value").alias("first_value"))
-
-
-def migration_plan(legacy_files: DataFrame, lines: DataFrame, target_paths: DataFrame,
-                   overwrite: bool = False) -> DataFrame:
-    """Dry run of moving legacy files into the current store layout, one row per file.
-
-    ``action`` is ``skip_broken`` for empty or wrong-header files,
-    ``skip_existing`` when the store already has the file's channel-day (unless
-    ``overwrite``), else ``write``; converted files pass through unchanged and
-    legacy ones gain the channel column.  ``rows`` counts data rows (trailing
-    blank lines excluded).  ``target_paths`` lists the store's files
-    (``path`` as '<channel>/<file name>').
-    """
-    kinds = file_kinds(legacy_files, lines)
-    last = (lines.where(F.regexp_replace("line", "\r$", "") != "").groupBy("path")
-            .agg((F.max("line_no") - 1).alias("rows")))
-    existing = (target_paths.select(F.element_at(F.split("path", "/"), -1).alias("file_name"))
-                .distinct().withColumn("exists", F.lit(True)))
-    j = (kinds.withColumn("file_name", F.element_at(F.split("path", "/"), -1))
-         .join(last, "path", "left").join(existing, "file_name", "left"))
-    broken = F.col("kind").isin("empty", "wrong_header")
-    exists = F.coalesce(F.col("exists"), F.lit(False))
-    action = (F.when(broken, F.lit("skip_broken"))
-              .when(exists & F.lit(not overwrite), F.lit("skip_existing"))
-              .otherwise(F.lit("write")))
-    return j.select("path", "channel", "file_date", "kind", exists.alias("exists_in_store"),
-                    F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"), action.alias("action"))

@@ -21,12 +21,12 @@ LONGEST_GAP_DAYS = 2
 
 
 def classify_files(legacy_files: DataFrame, lines: DataFrame, stored: DataFrame, channels: Sequence[str] | None = None,
-                   limit: int | None = None) -> DataFrame:
+                   limit: int | None = None, overwrite: bool = False) -> DataFrame:
     """Every archive file that follows the name rule, with what the migration does to it.
 
-    Returns path, source_file (its name in the store), channel, file_date, legacy (whether its lines lack the channel),
-    last_content (its last line that is not empty) and action: ``write``, ``skip_existing`` for a day in ``stored`` (source_file),
-    ``skip_copy`` where a lower path gives the same file, ``skip_broken`` for another header or an empty file, ``unreadable`` where lines are missing.  Only files of ``channels`` are taken, if given, and of those the first ``limit``
+    Returns path, source_file (its name in the store), channel, file_date, kind (by its header: ``legacy``, whose lines lack the
+    channel, ``converted``, ``wrong_header`` or ``empty``), legacy, last_content (its last line that is not empty), exists_in_store
+    and action: ``write``, ``skip_existing`` for a day in ``stored`` (source_file) unless ``overwrite``, ``skip_copy`` where a lower path gives the same file, ``skip_broken`` for another header or an empty file, ``unreadable`` where lines are missing.  Only files of ``channels`` are taken, if given, and of those the first ``limit``
     by path.  Files that are then skipped count too, so a trial run that is repeated does not go on to further files.
     """
     named = (legacy_files.select("path", "size_bytes", *stats_file_parts("path"))
@@ -42,10 +42,12 @@ def classify_files(legacy_files: DataFrame, lines: DataFrame, stored: DataFrame,
              .withColumn("convertible", F.coalesce(F.col("header_line").isin(MASTER_HEADER, CURRENT_HEADER), F.lit(False))))
     lowest = files.where("convertible").groupBy("source_file").agg(F.min("path").alias("lowest"))
     action = (F.when(F.col("header_line").isNull() & (F.col("size_bytes") > 0), "unreadable").when(~F.col("convertible"), "skip_broken")
-              .when(F.col("exists"), "skip_existing").when(F.col("path") != F.col("lowest"), "skip_copy").otherwise("write"))
+              .when(F.col("exists") & F.lit(not overwrite), "skip_existing").when(F.col("path") != F.col("lowest"), "skip_copy").otherwise("write"))
+    kind = (F.when(F.col("last_content").isNull(), "empty").when(F.col("header_line") == MASTER_HEADER, "legacy")
+            .when(F.col("header_line") == CURRENT_HEADER, "converted").otherwise("wrong_header"))
     return files.join(lowest, "source_file", "left").select(
-        "path", "source_file", "channel", "file_date", (F.col("header_line") == MASTER_HEADER).alias("legacy"), "last_content",
-        action.alias("action"))
+        "path", "source_file", "channel", "file_date", kind.alias("kind"), (F.col("header_line") == MASTER_HEADER).alias("legacy"), "last_content",
+        F.coalesce("exists", F.lit(False)).alias("exists_in_store"), action.alias("action"))
 
 
 def converted_lines(files: DataFrame, lines: DataFrame) -> DataFrame:

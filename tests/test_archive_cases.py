@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from snapdelta.operators import archive
+from snapdelta.plans.migration import classify_files
 from snapdelta.sources import archive as src
 
 HEADER = "videoId,viewCount,likeCount,commentCount,videoURL,view_date"
@@ -141,11 +142,11 @@ def test_migration_plan_actions(spark):
         "legacy_stats/lan/lan_video_statistics_20260920.csv": ["a,b,c"],
         "legacy_stats/lan/lan_video_statistics_20260921.csv": [],
     })
-    target = spark.createDataFrame([("lan/lan_video_statistics_20260919.csv",)], "path string")
-    got = {r.path[-12:]: (r.kind, r.rows, r.action) for r in archive.migration_plan(lf, ll, target).collect()}
-    assert got == {"20260918.csv": ("legacy", 2, "write"), "20260919.csv": ("legacy", 1, "skip_existing"),
-                   "20260920.csv": ("wrong_header", 0, "skip_broken"), "20260921.csv": ("empty", 0, "skip_broken")}
-    again = {r.path[-12:]: r.action for r in archive.migration_plan(lf, ll, target, overwrite=True).collect()}
+    target = spark.createDataFrame([("lan/lan_video_statistics_20260919.csv",)], "source_file string")
+    got = {r.path[-12:]: (r.kind, r.last_content, r.action) for r in classify_files(lf, ll, target).collect()}
+    assert got == {"20260918.csv": ("legacy", 3, "write"), "20260919.csv": ("legacy", 2, "skip_existing"),
+                   "20260920.csv": ("wrong_header", 1, "skip_broken"), "20260921.csv": ("empty", None, "skip_broken")}
+    again = {r.path[-12:]: r.action for r in classify_files(lf, ll, target, overwrite=True).collect()}
     assert again["20260919.csv"] == "write"
 
 
