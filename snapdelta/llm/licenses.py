@@ -34,6 +34,13 @@ NOTICES = [
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+            "distributed with this file, You can obtain one at"),
+    ("unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+                  "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, "
+                  "for any purpose, commercial or non-commercial, and by any means"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
@@ -155,14 +162,14 @@ def phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
     return places
 
 
-def scan(text: Column) -> Column:
-    """Licences in every whole text.
+def scan(text: Column, notices: list[tuple[str, str]] = NOTICES) -> Column:
+    """Licences in every whole text, by ``notices`` (label, text), which may be whole licences.
 
     A struct of n_words, n_base, first_word and last_word (places of the phrases), base_labels, labels (with those
     of covered notices), score (the best cover of a notice, 1 for a phrase, else 0) and spans of notices.  Null
     texts count as empty.
     """
-    automaton = NoticeAutomaton(NOTICES)
+    automaton = NoticeAutomaton(notices)
 
     def one(text: str | None) -> tuple:
         words = words_of(text or "")

@@ -287,6 +287,16 @@ def test_licences_of_texts(spark, odd, empty):
     assert empty.select(licenses.scan(F.col("text"))).count() == 0
 
 
+def test_licences_of_given_notices(spark):
+    own = "Members of the club may read this text but never sell it"  # made up for the test
+    texts = [f"x {own} y", *[f"intro {text}, end" for _, text in licenses.NOTICES]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known, given = [[r.labels for r in rows.orderBy("doc_id").select(licenses.scan(F.col("text"), n).labels.alias("labels")).collect()]
+                    for n in (licenses.NOTICES, [("club", own)])]
+    assert known == ["", *[label for label, _ in licenses.NOTICES]]
+    assert given[0] == "club" and "club" not in given[1:]
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     rows = [(i, sentence(i, 60), "en", "s", 1) for i in range(20)] + [(30, None, "en", "s", 0), (31, sentence(3, 60), "en", "s", 1)]
     root = str(tmp_path)
