@@ -31,6 +31,8 @@ from snapdelta.llm.bpe import WORDS
 from snapdelta.llm.staging import stage
 
 CHUNK_BYTES = 2 << 20
+# A chunk is one row of a few MB, and tasks hold so many of them at once, however large the corpus is.
+CHUNKS_AT_ONCE = 8
 KEPT_WINDOWS = 100_000
 LONGEST_KEPT = 32
 CHUNKS = ("doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, groups_sha256 array<string>, "
@@ -228,12 +230,13 @@ def align_documents(docs: DataFrame, rank_file: str, model_file: str) -> DataFra
     empty, or that the second side cannot give back byte by byte, have zeros and an empty digest.  Each row is a document,
     repeated ones too.  An empty table gives no rows.
     """
-    chunks = stage(align_chunks(docs, rank_file, model_file).withColumn("chunk", F.monotonically_increasing_id()), "aligned-chunks")
+    chunks = stage(align_chunks(docs, rank_file, model_file).withColumn("chunk", F.monotonically_increasing_id()), "aligned-chunks", CHUNKS_AT_ONCE)
+    parts = max(1, -(-chunks.count() // CHUNKS_AT_ONCE))
     places = chunks.select("chunk", F.posexplode("pairs").alias("place", "pair"))
-    known = places.join(count_pairs(chunks), "pair").groupBy("chunk").agg(F.collect_list(F.struct("place", "n", "best")).alias("known"))
+    known = places.join(count_pairs(chunks), "pair").repartition(parts, "chunk").groupBy("chunk").agg(F.collect_list(F.struct("place", "n", "best")).alias("known"))
     counts = known.select("chunk", F.col("known.place").alias("places"), F.col("known.n").alias("counts"), F.col("known.best").alias("best"))
     none = [F.coalesce(name, F.array().cast(kind)).alias(name) for name, kind in (("places", "array<int>"), ("counts", "array<long>"), ("best", "array<boolean>"))]
-    joined = chunks.join(counts, "chunk", "left").select("doc_ids", "n_a", "n_b", "n_groups", "groups_sha256", "link_ends", "link_pairs", "link_times", *none)
+    joined = chunks.repartition(parts, "chunk").join(counts, "chunk", "left").select("doc_ids", "n_a", "n_b", "n_groups", "groups_sha256", "link_ends", "link_pairs", "link_times", *none)
     return joined.mapInArrow(sum_links, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from snapdelta.llm import queries, ranked_search, token_alignment, warc
+from snapdelta.llm.staging import stage
 from tests.conftest import data_dir
 from tests.llm.test_corpus import SCHEMA, odd_rows, sentence
 
@@ -120,6 +121,19 @@ def test_alignment_matches_the_bytes_of_tokens(spark):
     assert token_alignment.align_documents(docs.limit(0), *files).count() == 0
 
 
+def test_alignment_tasks_hold_few_chunks(spark, monkeypatch):
+    monkeypatch.setattr(token_alignment, "CHUNK_BYTES", 1)
+    docs = spark.createDataFrame([(i, f"made up {i}") for i in range(40)], "doc_id long, text string")
+    aligned = token_alignment.align_documents(docs, *token_alignment.vocabulary_files(os.environ["TOKENIZER_DIR"]))
+    assert aligned.rdd.getNumPartitions() == 40 / token_alignment.CHUNKS_AT_ONCE
+    assert aligned.count() == 40
+
+
+def test_staged_files_hold_no_more_rows_than_asked(spark):
+    staged = stage(spark.range(20).coalesce(1), "rows", 8)
+    assert sorted(r["count"] for r in staged.groupBy(F.input_file_name()).count().collect()) == [4, 8, 8]
+
+
 def test_alignment_of_a_stored_table(spark):
     root = data_dir("sf0.001")
     rows = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").collect()
