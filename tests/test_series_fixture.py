@@ -163,3 +163,13 @@ def test_period_rows_keep_the_last_earlier_snapshot(spark):
     starts = spark.createDataFrame([("c", dt.date(2026, 1, 5))], "channel string, start date")
     kept = {(r.video_id, r.view_date.day) for r in series.since(snaps, starts).collect()}
     assert kept == {("a", 2), ("a", 5), ("a", 6), ("b", 6)}
+
+
+def test_load_counts_gather_no_distinct_videos(spark):
+    days = [("a", 1, 31), ("a", 2, 1), ("b", 1, 31), ("b", 1, 30), (None, 1, 31)]
+    snaps = spark.createDataFrame([("c", v, dt.date(2026, m, n)) for v, m, n in days], "channel string, video_id string, view_date date")
+    counts = series.load_counts(snaps)
+    assert {(r.grain, r.period): (r.rows, r.videos, r.latest_date) for r in counts.collect()} == {
+        ("day", "2026-01-30"): (1, 1, d("2026-01-30")), ("day", "2026-01-31"): (3, 2, d("2026-01-31")), ("day", "2026-02-01"): (1, 1, d("2026-02-01")),
+        ("month", "2026-01"): (4, 2, d("2026-01-31")), ("month", "2026-02"): (1, 1, d("2026-02-01")), ("all", "all"): (5, 2, d("2026-02-01"))}
+    assert "distinct" not in counts._jdf.queryExecution().optimizedPlan().toString()
