@@ -173,3 +173,12 @@ def test_load_counts_gather_no_distinct_videos(spark):
         ("day", "2026-01-30"): (1, 1, d("2026-01-30")), ("day", "2026-01-31"): (3, 2, d("2026-01-31")), ("day", "2026-02-01"): (1, 1, d("2026-02-01")),
         ("month", "2026-01"): (4, 2, d("2026-01-31")), ("month", "2026-02"): (1, 1, d("2026-02-01")), ("all", "all"): (5, 2, d("2026-02-01"))}
     assert "distinct" not in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_monthly_totals_count_each_day_once(spark):
+    days = [("a", 30, 1), ("a", 31, None), ("b", 31, 5), ("b", 1, 2)]
+    diffs = spark.createDataFrame([("c", v, dt.date(2026, 1, n), x, x, None) for v, n, x in days],
+                                  "channel string, video_id string, view_date date, view_count_diff long, like_count_diff long, comment_count_diff long")
+    totals = series.monthly_totals(diffs)
+    assert [tuple(r) for r in totals.collect()] == [("c", "2026-01", 4, 3, 2, 8, 8, 0)]
+    assert "Expand" not in totals._jdf.queryExecution().executedPlan().toString()
