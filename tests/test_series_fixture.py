@@ -19,7 +19,9 @@ from pyspark.sql.window import Window
 
 from snapdelta.operators import daily, series
 from snapdelta.operators.numbering import rank_rows
+from snapdelta.plans import series as plans
 from snapdelta.sources.snapshots import canonical_snapshots
+from tests.test_migration_and_progress import STATS, save
 
 DAYS = ["20260130", "20260131", "20260201", "20260202", "20260203"]
 VIEWS = {
@@ -165,6 +167,12 @@ def test_period_rows_keep_the_last_earlier_snapshot(spark):
     assert kept == {("a", 2), ("a", 5), ("a", 6), ("b", 6)}
 
 
+def test_one_sort_serves_the_snapshots_and_all_windows_over_them(spark, tmp_path):
+    save(spark, tmp_path, "video_stats", [("c/c_video_statistics_20260101.csv", "c", "a", 1, 1, 1, "u", "20260101")], STATS)
+    for query in (plans.canonical_snapshots, plans.counter_diffs, plans.interpolate_gaps, plans.monthly_gains, plans.period_gains):
+        assert query(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString().count(" Sort [") == 1
+
+
 def test_load_counts_gather_no_distinct_videos(spark):
     days = [("a", 1, 31), ("a", 2, 1), ("b", 1, 31), ("b", 1, 30), (None, 1, 31)]
     snaps = spark.createDataFrame([("c", v, dt.date(2026, m, n)) for v, m, n in days], "channel string, video_id string, view_date date")
